@@ -8,6 +8,7 @@ fresh folder under the checkpoint directory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs cut lineage with reliable "
-            "checkpoints and need a shared folder for them"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs cut lineage with reliable "
+                "checkpoints and need a shared folder for them"
+            )
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own is as reliable as the session itself.
+        configured = tempfile.mkdtemp(prefix="lattix-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -47,3 +52,19 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts for ``path``.
+
+    File stream sources list a directory; a table stored as one file is
+    named by a glob that matches exactly that file (its last character in
+    brackets), so the source lists its parent folder and picks only it.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        stripped = path.rstrip("/")
+        return f"{stripped[:-1]}[{stripped[-1]}]"
+    return path
