@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from lattix.functions.measures import information_gain, starting_weight
 from lattix.functions.patterns import constants, lowest_common_ancestor
-from lattix.operators.model import RUN, Q, Model, checked_broadcast, model_by_run, qcol
+from lattix.operators.model import PATS, RUN, Q, checked_broadcast, qcol, sql_name
 
 DEFAULT_SAMPLE = 100
 
@@ -92,13 +92,16 @@ def expand_to_ancestors(
     max_constants: int | None = None,
 ) -> DataFrame:
     """One row per (input row, ancestor); ancestor features under their own names."""
-    exploded = df.withColumn("_mask", F.explode(ancestor_masks(features, max_constants)))
-    anc = [
-        F.when(F.col("_mask").bitwiseAND(F.lit(1 << j)) != 0, qcol(f)).alias(f)
-        for j, f in enumerate(features)
-    ]
-    src = [qcol(f).alias(f"lca_{f}") for f in features] if keep_source else []
-    return exploded.select(*[qcol(c) for c in carry if c not in features], *src, *anc)
+    d = len(features)
+    null_bits = " + ".join(f"IF({sql_name(f)} IS NULL, {1 << j}, 0)" for j, f in enumerate(features))
+    keep = f"(m & ({null_bits})) = 0"
+    if max_constants is not None:
+        keep += f" AND bit_count(m) <= {int(max_constants)}"
+    masks = f"explode(filter(sequence(0, {(1 << d) - 1}), m -> {keep})) AS _mask"
+    exploded = df.selectExpr(*[sql_name(c) for c in df.columns], masks)
+    anc = [f"IF((_mask & {1 << j}) != 0, {sql_name(f)}, NULL) AS {sql_name(f)}" for j, f in enumerate(features)]
+    src = [f"{sql_name(f)} AS {sql_name('lca_' + f)}" for f in features] if keep_source else []
+    return exploded.selectExpr(*[sql_name(c) for c in carry if c not in features], *src, *anc)
 
 
 def lca_aggregate(
@@ -255,43 +258,35 @@ def score_candidates(
     return candidates_by_ancestors(estimated_cells, sample, features, sample_rows)
 
 
-def select_pattern(candidates: DataFrame, model: Model, feature_fields: Sequence[T.StructField]) -> DataFrame:
+def select_pattern(candidates: DataFrame, models: DataFrame, features: Sequence[str], runs: int) -> DataFrame:
     """Per run, the best candidate not already in that run's table.
 
-    Known patterns are excluded with a NULL-safe comparison against the
-    literal table (no join); the first candidate in selection order is the
-    minimum of one ordering struct per run, a map-side-combined aggregation.
-    The new id is the table's largest id plus one.
+    The (small) model table is joined on ``_run``; known patterns drop out by
+    a NULL-safe comparison with the run's own patterns, and the first
+    candidate in selection order is the minimum of one ordering struct per
+    run, a map-side-combined aggregation.  The new id is the table's largest
+    id plus one.
     """
-    features = [f.name for f in feature_fields]
-    known = model_by_run(model, feature_fields)
-    same = F.exists(
-        known, lambda p: reduce(lambda x, y: x & y, [p[f].eqNullSafe(qcol(f)) for f in features])
-    )
-    fresh = candidates.where(~F.coalesce(same, F.lit(False)))
-    order = F.struct(
-        (F.lit(0.0) - F.round(F.col("gain"), 6)).alias("_g"),
-        count_constants(features).alias("_c"),
-        *[qcol(f).alias(f"_f{j}") for j, f in enumerate(features)],
-        F.col("support"),
-        F.col("observation"),
-        F.col("gain"),
-        F.col("multiplier"),
+    joined = candidates.join(checked_broadcast(models, runs), RUN, "inner")
+    same = " AND ".join(f"k.{sql_name(f)} <=> {sql_name(f)}" for f in features)
+    constants_sql = " + ".join(f"IF({sql_name(f)} IS NULL, 0, 1)" for f in features)
+    fields = ", ".join(
+        [f"0.0D - round(gain, 6) AS _g", f"{constants_sql} AS _c"]
+        + [f"{sql_name(f)} AS _f{j}" for j, f in enumerate(features)]
+        + ["support", "observation", "gain", "multiplier"]
     )
-    best = fresh.groupBy(RUN).agg(F.min(order).alias("_best"))
-    next_id = F.element_at(
-        F.create_map(*[x for run, pats in sorted(model.items())
-                       for x in (F.lit(run), F.lit(max(p["id"] for p in pats) + 1))]),
-        F.col(RUN),
+    fresh = joined.where(F.expr(f"NOT exists({PATS}, k -> {same})"))
+    best = fresh.groupBy(RUN).agg(
+        F.expr(f"min(struct({fields}))").alias("_best"), F.first("_next_id").alias("id")
     )
-    return best.select(
-        F.col(RUN),
-        next_id.cast("int").alias("id"),
-        *[F.col("_best")[f"_f{j}"].alias(f) for j, f in enumerate(features)],
-        F.col("_best.support").alias("support"),
-        F.col("_best.observation").alias("observation"),
-        F.col("_best.gain").alias("gain"),
-        F.col("_best.multiplier").alias("multiplier"),
+    return best.selectExpr(
+        RUN,
+        "CAST(id AS INT) AS id",
+        *[f"_best._f{j} AS {sql_name(f)}" for j, f in enumerate(features)],
+        "_best.support AS support",
+        "_best.observation AS observation",
+        "_best.gain AS gain",
+        "_best.multiplier AS multiplier",
     )
 
 

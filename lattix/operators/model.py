@@ -97,19 +97,31 @@ def every_model(model: Model, feature_fields: Sequence[T.StructField]) -> Column
     )
 
 
-def _match_in_array(p: Column, features: Sequence[str]) -> Column:
-    conds = [F.coalesce(p[f] == qcol(f), p[f].isNull()) for f in features]
-    return reduce(lambda x, y: x & y, conds)
+def sql_name(name: str) -> str:
+    """A column or field name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _match_sql(var: str, features: Sequence[str]) -> str:
+    return " AND ".join(
+        f"coalesce({var}.{sql_name(f)} = {sql_name(f)}, {var}.{sql_name(f)} IS NULL)" for f in features
+    )
 
 
 def apply_model(df: DataFrame, pats: Column, features: Sequence[str]) -> DataFrame:
-    """Add ``_matched`` (ids of matching patterns, ascending), ``_s`` and ``_q``."""
-    matched = F.filter(pats, lambda p: _match_in_array(p, features))
-    out = df.withColumn("_mp", matched)
-    out = out.withColumn(S, F.aggregate(F.col("_mp"), F.lit(0.0), lambda acc, p: acc + p["w"]))
-    out = out.withColumn(MATCHED, F.transform(F.col("_mp"), lambda p: p["id"]))
-    out = out.withColumn(Q, estimate(F.col(S)))
-    return out.drop("_mp")
+    """Add ``_matched`` (ids of matching patterns, ascending), ``_s`` and ``_q``.
+
+    The expressions are written as SQL text so that building the plan costs
+    a few calls, however many features and patterns there are.
+    """
+    staged = df.withColumn("_mp_all", pats)
+    matched = f"filter(_mp_all, p -> {_match_sql('p', features)})"
+    with_mp = staged.selectExpr("*", f"{matched} AS _mp").drop("_mp_all")
+    return with_mp.selectExpr(
+        "*",
+        f"aggregate(_mp, CAST(0.0 AS DOUBLE), (acc, p) -> acc + p.w) AS {S}",
+        f"transform(_mp, p -> p.id) AS {MATCHED}",
+    ).selectExpr("*", f"1.0D / (1.0D + power(2.0D, -{S})) AS {Q}").drop("_mp")
 
 
 def estimate_by_run(df: DataFrame, model: Model, feature_fields: Sequence[T.StructField]) -> DataFrame:
@@ -117,6 +129,38 @@ def estimate_by_run(df: DataFrame, model: Model, feature_fields: Sequence[T.Stru
     return apply_model(df, model_by_run(model, feature_fields), [f.name for f in feature_fields])
 
 
+def model_table(spark, model: Model, feature_fields: Sequence[T.StructField]) -> DataFrame:
+    """The model as a small DataFrame: ``_run``, ``_pats`` and ``_next_id``.
+
+    Built with one transfer from the driver; its size is runs x patterns.
+    """
+    names = [f.name for f in feature_fields]
+    pat_type = pattern_struct_type(feature_fields)
+    data = []
+    for run, pats in sorted(model.items()):
+        ordered = sorted(pats, key=lambda p: p["id"])
+        data.append((run, [tuple([p["id"], *[p.get(n) for n in names], float(p["w"])]) for p in ordered],
+                     max(p["id"] for p in ordered) + 1))
+    schema = T.StructType(
+        [
+            T.StructField(RUN, T.IntegerType()),
+            T.StructField(PATS, T.ArrayType(pat_type)),
+            T.StructField("_next_id", T.IntegerType()),
+        ]
+    )
+    return spark.createDataFrame(data, schema)
+
+
+def with_model(df: DataFrame, models: DataFrame, runs: int) -> DataFrame:
+    """Attach each row's own table (an equi-join on ``_run``, broadcast by its bound)."""
+    return df.join(checked_broadcast(models.select(RUN, PATS), runs), RUN, "inner")
+
+
+def estimate_joined(df: DataFrame, models: DataFrame, runs: int, features: Sequence[str]) -> DataFrame:
+    """Estimate rows carrying ``_run`` under the model table."""
+    return apply_model(with_model(df, models, runs), F.col(PATS), features).drop(PATS)
+
+
 def estimate_every_run(df: DataFrame, model: Model, feature_fields: Sequence[T.StructField]) -> DataFrame:
     """One output row per (row, run): the row estimated under every table."""
     exploded = df.withColumn("_m", F.explode(every_model(model, feature_fields)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lattix.functions.hashing import seeded_uniform
 from lattix.operators import mining
-from lattix.operators.model import Q, RUN, estimate_by_run, qcol
+from lattix.operators.model import Q, RUN, estimate_by_run, model_table, qcol
 from lattix.plans.common import frame_cells, frame_fields, one_book, overall, valid_frames
 from lattix.schema import FEATURES
 from lattix.sources import tables
@@ -111,7 +111,7 @@ def select_pattern(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best candidate not in the root-only table, as pattern 1."""
     fields = frame_fields(spark, sf_dir)
     root = {0: [{"id": 0, **{f: None for f in FEATURES}, "w": 0.0}]}
-    chosen = mining.select_pattern(_root_candidates(spark, sf_dir), root, fields)
+    chosen = mining.select_pattern(_root_candidates(spark, sf_dir), model_table(spark, root, fields), FEATURES, 1)
     return chosen.select("id", *FEATURES, "support", "observation", "gain", "multiplier")
 
 
@@ -125,7 +125,7 @@ def mine_one(spark: SparkSession, sf_dir: str, book_id: int = 5) -> DataFrame:
     rows = rows.withColumn("p", F.col("target").cast("double")).withColumn("u", seeded_uniform(F.col("id"), SEED))
     sample = mining.residual_sample(estimate_by_run(rows, model, fields), SAMPLE)
     candidates = mining.score_candidates(cells, sample, FEATURES, SAMPLE)
-    chosen = mining.select_pattern(candidates, model, fields)
+    chosen = mining.select_pattern(candidates, model_table(spark, model, fields), FEATURES, 1)
     return chosen.select("id", *FEATURES, "support", "observation", "gain", "multiplier")
 
 

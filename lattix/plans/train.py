@@ -36,7 +36,7 @@ from lattix.operators.mining import (
     score_candidates,
     select_pattern,
 )
-from lattix.operators.model import Q, RUN, Model, estimate_by_run, qcol
+from lattix.operators.model import Q, RUN, Model, estimate_joined, model_table, qcol
 from lattix.session import persist
 
 # Runs are mapped to small integers on the driver; more than this many
@@ -227,8 +227,9 @@ def _restrict(df: DataFrame, active: Sequence[int], total: int) -> DataFrame:
 def fit_runs(prep: Prepared, states: dict[int, RunState], active: list[int], settings: Settings) -> dict:
     """Fit the weights of every active run; updates ``states`` in place."""
     model = _model(states, active)
+    models = model_table(prep.cells.sparkSession, model, prep.feature_fields)
     cells = _restrict(prep.cells, active, len(prep.runs))
-    est = estimate_by_run(cells, model, prep.feature_fields)
+    est = estimate_joined(cells, models, len(active), prep.features)
     fitted = fit_summary(signature_summary(est), model, settings.threshold, settings.max_steps)
     report = {}
     for row in fitted.collect():
@@ -251,20 +252,21 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     chosen patterns (one per run) reach the driver.
     """
     model = _model(states, active)
-    cells = estimate_by_run(_restrict(prep.cells, active, len(prep.runs)), model, prep.feature_fields)
+    models = model_table(prep.cells.sparkSession, model, prep.feature_fields)
+    cells = estimate_joined(_restrict(prep.cells, active, len(prep.runs)), models, len(active), prep.features)
     sample = None
     sample_rows = 0
     if settings.sample_size is not None:
-        sample = draw_sample(prep, model, active, settings.sample_size)
+        sample = draw_sample(prep, models, active, settings.sample_size)
         sample_rows = settings.sample_size * len(active)
     candidates = score_candidates(cells, sample, prep.features, sample_rows, settings.route)
-    chosen = select_pattern(candidates, model, prep.feature_fields).collect()
+    chosen = select_pattern(candidates, models, prep.features, len(active)).collect()
     return {r[RUN]: r.asDict() for r in chosen}
 
 
-def draw_sample(prep: Prepared, model: Model, active: list[int], size: int) -> DataFrame:
+def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int) -> DataFrame:
     """The residual sample of every active run, drawn from the reservoir."""
-    res = estimate_by_run(_restrict(prep.reservoir, active, len(prep.runs)), model, prep.feature_fields)
+    res = estimate_joined(_restrict(prep.reservoir, active, len(prep.runs)), models, len(active), prep.features)
     exact = F.abs(F.col("p") - F.col(Q)) == 0
     res = res.where(F.when(exact, F.col("_by") == "id").otherwise(F.col("_by") == "u"))
     return residual_sample(res, size).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
