@@ -208,3 +208,53 @@ def pattern_daily_drift(spark: SparkSession, sf_dir: str, book_id: int = 5) -> D
     return exp.groupBy("pattern_no", "day").agg(
         F.sum("rows").cast("long").alias("support"), F.sum("positives").cast("long").alias("positives")
     ).withColumn("rate", F.col("positives") / F.col("support").cast("double"))
+
+
+# Reference SQL (DuckDB) for the jobs above: every valid row (a row number
+# keeps repeated deliveries apart) against every stored pattern.
+
+_MATCH_SQL = " AND ".join(f"(b.{f} IS NULL OR b.{f} = v.{f})" for f in FEATURES)
+
+ROW_ESTIMATES_SQL = f"""
+WITH v AS (SELECT row_number() OVER () AS rid, * FROM room_frames WHERE target IN (0, 1)),
+s AS (
+  SELECT v.rid, b.book_id, any_value(v.target) AS target, any_value(v.home_id) AS home_id,
+         sum(b.weight) AS s
+  FROM v JOIN pattern_books b ON {_MATCH_SQL}
+  GROUP BY v.rid, b.book_id),
+q AS (SELECT *, 1.0 / (1.0 + pow(2.0, -s)) AS q FROM s)
+SELECT *, CASE WHEN target = q THEN 0.0
+               WHEN target = 1 THEN CASE WHEN q = 0 THEN 9.0 ELSE -log2(q) END
+               ELSE CASE WHEN q = 1 THEN 9.0 ELSE -log2(1 - q) END END AS loss
+FROM q
+"""
+
+TOTAL_DIVERGENCE_SQL = f"""
+SELECT book_id, count(*) AS rows, sum(loss) AS kl FROM ({ROW_ESTIMATES_SQL}) e GROUP BY book_id
+"""
+
+DIVERGENCE_BY_HOME_SQL = f"""
+SELECT book_id, home_id, count(*) AS rows, sum(target) AS positives, sum(loss) AS kl,
+       sum(loss) / count(*) AS kl_per_row
+FROM ({ROW_ESTIMATES_SQL}) e GROUP BY book_id, home_id
+"""
+
+PATTERN_FIT_SQL = f"""
+WITH e AS ({ROW_ESTIMATES_SQL}),
+v AS (SELECT row_number() OVER () AS rid, * FROM room_frames WHERE target IN (0, 1)),
+m AS (
+  SELECT b.book_id, b.pattern_no, count(v.rid) AS n, avg(v.target) AS p_mean, avg(e.q) AS q_mean
+  FROM pattern_books b
+  LEFT JOIN v ON {_MATCH_SQL}
+  LEFT JOIN e ON e.rid = v.rid AND e.book_id = b.book_id
+  GROUP BY b.book_id, b.pattern_no)
+SELECT book_id, pattern_no, n, p_mean, q_mean,
+  CASE WHEN n = 0 OR p_mean = q_mean THEN 0.0
+       WHEN p_mean = 0 THEN CASE WHEN q_mean = 1 THEN n ELSE -n * log2(1 - q_mean) END
+       WHEN p_mean = 1 THEN CASE WHEN q_mean = 0 THEN n ELSE -n * log2(q_mean) END
+       WHEN q_mean = 0 THEN n * (9 * p_mean + (1 - p_mean) * log2(1 - p_mean))
+       WHEN q_mean = 1 THEN n * (p_mean * log2(p_mean) + 9 * (1 - p_mean))
+       ELSE n * (p_mean * log2(p_mean / q_mean) + (1 - p_mean) * log2((1 - p_mean) / (1 - q_mean)))
+  END AS loss
+FROM m
+"""

@@ -129,3 +129,32 @@ def label_disagreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     exported = frames.where(F.col("target").isin(0, 1)).select("id", "target")
     j = exported.join(outcomes, "id", "inner")
     return j.where(F.col("target") != F.col("fn")).select("id", "target", "fn", "pred", "occupied")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+QUARANTINE_SQL = """
+SELECT id, home_id, target,
+       CASE WHEN id IS NULL OR home_id IS NULL OR slot_start IS NULL THEN 'null_key'
+            WHEN target IS NULL THEN 'null_outcome' ELSE 'bad_outcome' END AS reason
+FROM room_frames
+WHERE id IS NULL OR home_id IS NULL OR slot_start IS NULL OR target IS NULL OR target NOT IN (0, 1)
+"""
+
+CURRENT_LABELS_SQL = """
+SELECT frame_id, arg_max(label_id, (labeled_at, label_id)) AS label_id,
+       arg_max_null(occupied, (labeled_at, label_id)) AS occupied,
+       arg_max_null(source, (labeled_at, label_id)) AS source,
+       max(labeled_at) AS labeled_at, count(DISTINCT label_id) AS revisions
+FROM presence_labels GROUP BY frame_id
+"""
+
+ERROR_OUTCOMES_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (id) * FROM room_frames),
+c AS ({CURRENT_LABELS_SQL})
+SELECT f.id, f.pred, c.occupied,
+       CAST(f.pred = 1 AND c.occupied = 0 AS INTEGER) AS fp,
+       CAST(f.pred = 0 AND c.occupied = 1 AS INTEGER) AS fn
+FROM f JOIN c ON c.frame_id = f.id
+WHERE f.pred IN (0, 1) AND c.occupied IN (0, 1)
+"""

@@ -139,3 +139,25 @@ __all__ = [
     "incremental_cells_merge",
     "reduce",
 ]
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+DAILY_OUTCOME_RATES_SQL = """
+WITH f AS (SELECT DISTINCT ON (id) * FROM room_frames)
+SELECT CAST(timezone('UTC', slot_start) AS DATE) AS day, count(*) AS frames,
+       count(*) FILTER (WHERE target IN (0, 1)) AS valid,
+       count(*) FILTER (WHERE target = 1) AS positives,
+       CASE WHEN count(*) FILTER (WHERE target IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE target = 1) / count(*) FILTER (WHERE target IN (0, 1)) END AS rate,
+       count(*) FILTER (WHERE loaded_at > slot_start + INTERVAL 1 HOUR) AS late
+FROM f GROUP BY 1
+"""
+
+HOME_ERROR_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT ON (id) * FROM room_frames WHERE target IN (0, 1)),
+h AS (SELECT home_id, count(*) AS frames, sum(target) AS positives FROM f GROUP BY home_id)
+SELECT h.home_id, homes.region, homes.home_type, homes.plan, frames, positives,
+       positives / frames AS rate
+FROM h LEFT JOIN homes USING (home_id)
+"""

@@ -156,3 +156,32 @@ __all__ = [
     "append_pattern",
     "qcol",
 ]
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+ROOT_PATTERN_SQL = """
+SELECT 0 AS id, CAST(NULL AS INTEGER) AS room, CAST(NULL AS INTEGER) AS mode,
+       CAST(NULL AS INTEGER) AS light, CAST(NULL AS INTEGER) AS motion,
+       CAST(NULL AS INTEGER) AS door, CAST(NULL AS VARCHAR) AS firmware,
+       count(*) AS support, avg(target) AS observation, 0.0 AS multiplier,
+       0.0 AS gain, CAST(count(*) AS DOUBLE) AS kl
+FROM room_frames WHERE target IN (0, 1)
+"""
+
+BIND_OUTCOME_SQL = """
+SELECT id, room, mode, light, motion, door, firmware, CAST(target AS DOUBLE) AS p
+FROM room_frames WHERE target IN (0, 1)
+"""
+
+RESIDUAL_SAMPLE_SQL = """
+WITH v AS (SELECT * FROM room_frames WHERE target IN (0, 1)),
+r AS (SELECT avg(target) AS r FROM v),
+k AS (
+  SELECT v.id, room, mode, light, motion, door, firmware, target,
+         CAST(('0x' || substr(md5('0:' || CAST(v.id AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE) / 4294967296.0 AS u,
+         r.r AS q
+  FROM v, r)
+SELECT id, room, mode, light, motion, door, firmware, target, u, abs(target - q) / (1 - u) AS key
+FROM k ORDER BY key, id LIMIT 100
+"""
