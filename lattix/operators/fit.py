@@ -43,6 +43,7 @@ FIT_SCHEMA = T.StructType(
         T.StructField("p_mean", T.DoubleType()),
         T.StructField("q_mean", T.DoubleType()),
         T.StructField("kl", T.DoubleType()),
+        T.StructField("saturated", T.BooleanType()),
     ]
 )
 
@@ -130,7 +131,9 @@ def _fit_one(
         w[j] = w[j] + np_scaling_change(float(a[j]), float(b[j]))
         steps += 1
     kl = float(np_cell_loss(rows, positives, q).sum())
+    saturated = bool((((q == 1.0) & (positives > 0)) | ((q == 0.0) & (rows - positives > 0))).any())
     return {
+        "saturated": saturated,
         "id": ids,
         "weight": w,
         "steps": steps,
@@ -184,6 +187,7 @@ def fit_summary(
                 "p_mean": res["p_mean"],
                 "q_mean": res["q_mean"],
                 "kl": np.full(k, res["kl"]),
+                "saturated": np.full(k, res["saturated"], dtype=bool),
             }
         )
 

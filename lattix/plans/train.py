@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from lattix.operators.mining import (
     score_candidates,
     select_pattern,
 )
-from lattix.operators.model import Q, RUN, Model, estimate_joined, model_table, qcol
+from lattix.operators.model import BROADCAST_ROWS, Q, RUN, Model, estimate_joined, model_table, qcol, sql_name
 from lattix.session import persist
 
 # Runs are mapped to small integers on the driver; more than this many
@@ -67,6 +68,11 @@ class Prepared:
     feature_fields: list[T.StructField]
     runs: list = field(default_factory=lambda: [0])
     run_field: T.StructField | None = None
+    # Bound rows (``_run``, id, features, p, u), read again only in the rare
+    # round where an estimate equals an outcome exactly and the reservoir
+    # does not hold the id-ordered rows.
+    rows: DataFrame | None = None
+    by_id: bool = True
 
     @property
     def features(self) -> list[str]:
@@ -89,6 +95,77 @@ def _feature_fields(df: DataFrame, features: Sequence[str]) -> list[T.StructFiel
     return [T.StructField(f, by_name[f].dataType) for f in features]
 
 
+def _group_counts(cells: DataFrame, features: Sequence[str], partition: Sequence[str]) -> DataFrame:
+    """Rows per (partition, cell, outcome) group, from the cell table."""
+    per_outcome = F.explode(
+        F.array(
+            F.struct(F.lit(1.0).alias("p"), F.col("positives").alias("n")),
+            F.struct(F.lit(0.0).alias("p"), (F.col("rows") - F.col("positives")).alias("n")),
+        )
+    )
+    return (
+        cells.select(*[qcol(c) for c in partition], *[qcol(f) for f in features], per_outcome.alias("_g"))
+        .select("*", F.col("_g.p").alias("p"), F.col("_g.n").alias("n"))
+        .drop("_g")
+        .where(F.col("n") > 0)
+    )
+
+
+def _first_by_u(rows: DataFrame, keys: Sequence, size: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col("u").asc(), F.col("id").asc())
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
+
+
+def threshold_reservoir(
+    rows: DataFrame, cells: DataFrame, n_cells: int, features: Sequence[str], size: int,
+    partition: Sequence[str] = (RUN,), expected: float | None = None,
+) -> DataFrame:
+    """Per (partition, cell, outcome), the first ``size`` rows by (u, id).
+
+    u is uniform, so in a group of n rows the first ``size`` have u below
+    about size/n.  Each row is first tested against its group's threshold
+    (``size + 6 sqrt(size) + 20`` expected survivors, joined from the
+    broadcast cell counts), so only about that many rows per group reach the
+    shuffle instead of all of them.  A group that kept fewer than it needs,
+    which happens with negligible probability, is recomputed without the
+    threshold, so the result is always exact.  When the cell table is too
+    large to broadcast, the window runs on all rows.
+    """
+    keys = [*partition, *features, "p"]
+    key_cols = [qcol(k) for k in keys]
+    if 2 * n_cells > BROADCAST_ROWS:
+        return _first_by_u(rows, key_cols, size)
+    groups = _group_counts(cells, features, partition)
+    if expected is None:
+        expected = size + 6.0 * size**0.5 + 20.0
+    groups = groups.withColumn("_t", F.least(F.lit(1.0), F.lit(expected) / F.col("n")))
+    g = F.broadcast(groups).alias("g")
+    r = rows.alias("r")
+    on = reduce(lambda x, y: x & y, [F.col(f"r.{sql_name(k)}").eqNullSafe(F.col(f"g.{sql_name(k)}")) for k in keys])
+    kept = r.join(g, on, "inner").where(F.col("r.u") < F.col("g._t")).select("r.*")
+    first = persist(_first_by_u(kept, key_cols, size))
+    counts = first.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_k"))
+    c = counts.alias("c")
+    g2 = groups.alias("g")
+    on2 = reduce(lambda x, y: x & y, [F.col(f"g.{sql_name(k)}").eqNullSafe(F.col(f"c.{sql_name(k)}")) for k in keys])
+    short = (
+        g2.join(F.broadcast(c), on2, "left")
+        .where(F.coalesce(F.col("c._k"), F.lit(0)) < F.least(F.col("g.n"), F.lit(size)))
+        .select(*[F.col(f"g.{sql_name(k)}").alias(k) for k in keys])
+    )
+    missing = short.limit(BROADCAST_ROWS + 1).collect()
+    if not missing:
+        return first
+    redo_keys = rows.sparkSession.createDataFrame(missing, short.schema)
+    rk = F.broadcast(redo_keys).alias("k")
+    r2 = rows.alias("r")
+    on3 = reduce(lambda x, y: x & y, [F.col(f"r.{sql_name(k)}").eqNullSafe(F.col(f"k.{sql_name(k)}")) for k in keys])
+    redo = _first_by_u(r2.join(rk, on3, "left_semi"), key_cols, size)
+    f = first.alias("f")
+    on4 = reduce(lambda x, y: x & y, [F.col(f"f.{sql_name(k)}").eqNullSafe(F.col(f"k.{sql_name(k)}")) for k in keys])
+    return f.join(F.broadcast(redo_keys).alias("k"), on4, "left_anti").unionByName(redo)
+
+
 def _reservoir(rows: DataFrame, features: Sequence[str], size: int, partition: Sequence[str]) -> DataFrame:
     keys = [qcol(c) for c in partition] + [qcol(f) for f in features] + [F.col("p")]
     by_u = Window.partitionBy(*keys).orderBy(F.col("u").asc(), F.col("id").asc())
@@ -135,8 +212,9 @@ def prepare(
     cells = persist(run_cells(rows, features))
     reservoir = None
     if sample_size is not None:
-        reservoir = persist(_reservoir(rows, features, sample_size, [RUN]))
-    return Prepared(cells, reservoir, fields, runs, run_field)
+        n_cells = cells.count()
+        reservoir = persist(threshold_reservoir(rows, cells, n_cells, features, sample_size).withColumn("_by", F.lit("u")))
+    return Prepared(cells, reservoir, fields, runs, run_field, rows=rows, by_id=False)
 
 
 def prepare_cumulative(
@@ -207,6 +285,7 @@ class RunState:
     patterns: list[dict]
     kl: dict[int, float] = field(default_factory=dict)
     finished: bool = False
+    saturated: bool = False  # some estimate equals its rows' outcome exactly
 
 
 def _root(fields: Sequence[T.StructField]) -> dict:
@@ -241,6 +320,7 @@ def fit_runs(prep: Prepared, states: dict[int, RunState], active: list[int], set
                 p["observation"] = row["p_mean"]
         last = max(p["id"] for p in st.patterns)
         st.kl[last] = row["kl"]
+        st.saturated = bool(row["saturated"])
         report[row[RUN]] = (row["steps"], row["converged"])
     return report
 
@@ -257,18 +337,38 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     sample = None
     sample_rows = 0
     if settings.sample_size is not None:
-        sample = draw_sample(prep, models, active, settings.sample_size)
+        sample = draw_sample(prep, models, active, settings.sample_size,
+                             exact=any(states[r].saturated for r in active))
         sample_rows = settings.sample_size * len(active)
     candidates = score_candidates(cells, sample, prep.features, sample_rows, settings.route)
     chosen = select_pattern(candidates, models, prep.features, len(active)).collect()
     return {r[RUN]: r.asDict() for r in chosen}
 
 
-def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int) -> DataFrame:
-    """The residual sample of every active run, drawn from the reservoir."""
+def any_exact(prep: Prepared, models: DataFrame, active: list[int]) -> bool:
+    """Whether some cell's estimate equals the outcome of some of its rows."""
+    est = estimate_joined(_restrict(prep.cells, active, len(prep.runs)), models, len(active), prep.features)
+    hit = ((F.col(Q) == 1.0) & (F.col("positives") > 0)) | ((F.col(Q) == 0.0) & (F.col("rows") > F.col("positives")))
+    return bool(est.where(hit).limit(1).count())
+
+
+def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
+                exact: bool | None = None) -> DataFrame:
+    """The residual sample of every active run, drawn from the reservoir.
+
+    When some estimate equals its rows' outcome exactly (``exact``; found
+    from the cells when not given), those rows all have key 0 and are drawn
+    by id; if the reservoir does not keep id-ordered rows, that round scans
+    the bound rows instead.
+    """
+    if exact is None:
+        exact = any_exact(prep, models, active) if not prep.by_id else False
+    if exact and not prep.by_id:
+        rows = estimate_joined(_restrict(prep.rows, active, len(prep.runs)), models, len(active), prep.features)
+        return residual_sample(rows, size).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
     res = estimate_joined(_restrict(prep.reservoir, active, len(prep.runs)), models, len(active), prep.features)
-    exact = F.abs(F.col("p") - F.col(Q)) == 0
-    res = res.where(F.when(exact, F.col("_by") == "id").otherwise(F.col("_by") == "u"))
+    hit = F.abs(F.col("p") - F.col(Q)) == 0
+    res = res.where(F.when(hit, F.col("_by") == "id").otherwise(F.col("_by") == "u"))
     return residual_sample(res, size).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
 
 

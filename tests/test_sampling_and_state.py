@@ -117,3 +117,15 @@ def test_stream_cells_survive_a_restart(spark, sf_small):
     late = (F.unix_micros("loaded_at") - F.unix_micros("slot_start")) > 2 * 86_400_000_000
     expected = frames.where(F.col("target").isin(0, 1) & ~late).count()
     assert restarted.agg(F.sum("rows")).collect()[0][0] == expected
+
+
+@pytest.mark.parametrize("expected", [None, 3.0])
+def test_threshold_reservoir_is_exact(spark, data_dir, expected):
+    # expected=3 makes most thresholds too tight, so the exact fallback runs
+    bound = _bound(spark, os.path.join(data_dir, "sf0.01"))
+    rows = bound.withColumn(RUN, F.lit(0)).withColumn("u", seeded_uniform(F.col("id"), 0))
+    cells = rows.groupBy(RUN, *FEATURES).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("p").cast("long").alias("positives"))
+    got = T.threshold_reservoir(rows, cells, cells.count(), FEATURES, 5, expected=expected)
+    want = T._first_by_u(rows, [F.col(c) for c in [RUN, *FEATURES, "p"]], 5)
+    assert sorted(r["id"] for r in got.select("id").collect()) == sorted(r["id"] for r in want.select("id").collect())
