@@ -101,6 +101,7 @@ def explain_cumulative(
     features: Sequence[str] | None = None,
     id_col: str = "id",
     settings: Settings | None = None,
+    last_day=None,
 ) -> Explanation:
     """One explanation per day D over the rows whose ``day_col`` is on or before D."""
     settings = settings or Settings()
@@ -111,6 +112,6 @@ def explain_cumulative(
         qcol(id_col).alias("id"), *[qcol(f) for f in feats],
         qcol(outcome).cast("double").alias("p"), qcol(day_col),
     )
-    prep = prepare_cumulative(bound, feats, day_col, settings.sample_size, settings.seed)
+    prep = prepare_cumulative(bound, feats, day_col, settings.sample_size, settings.seed, last_day)
     states = train(prep, settings)
     return Explanation(prep, states, day_col)

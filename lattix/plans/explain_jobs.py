@@ -198,7 +198,8 @@ def explain_false_positives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_explanation_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's explanation over everything loaded so far, one dated partition per day."""
     frames = tables.frames(spark, sf_dir).withColumn("day", utc_date(F.col("loaded_at")))
-    model = explain_cumulative(frames, "day", "target", FEATURES)
+    last_day = frames.agg(F.max("day")).collect()[0][0]
+    model = explain_cumulative(frames, "day", "target", FEATURES, last_day=last_day)
     table = model.patterns.select("day", *TABLE_COLUMNS)
     path = f"{output_dir(spark, 'daily_refresh')}/tables"
     (

@@ -223,9 +223,13 @@ def prepare_cumulative(
     day_col: str,
     sample_size: int | None = DEFAULT_SAMPLE,
     seed: int = 0,
+    last_day=None,
 ) -> Prepared:
     """One run per calendar day D, over the rows whose ``day_col`` is on or before D.
 
+    Days run from the first day with rows to ``last_day`` (default: the last
+    day with rows); days after the last load repeat the last input.
+
     Cells and reservoirs are built per loading day first, then each is
     replayed into every later day and re-limited, so no row is copied.
     """
@@ -234,7 +238,7 @@ def prepare_cumulative(
     span = bound.agg(F.min(qcol(day_col)).alias("lo"), F.max(qcol(day_col)).alias("hi")).collect()[0]
     if span["lo"] is None:
         raise ValueError("no rows to explain")
-    first, last = span["lo"], span["hi"]
+    first, last = span["lo"], max(span["hi"], last_day) if last_day is not None else span["hi"]
     n_days = (last - first).days + 1
     if n_days > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} days")
@@ -248,9 +252,9 @@ def prepare_cumulative(
         *[qcol(f) for f in features],
         F.col("p").cast("double").alias("p"),
     ).withColumn("u", seeded_uniform(F.col("id"), seed))
-    daily = rows.groupBy("_load", *[qcol(f) for f in features]).agg(
+    daily = persist(rows.groupBy("_load", *[qcol(f) for f in features]).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("p").cast("long").alias("positives")
-    )
+    ))
     replay = F.explode(F.sequence(F.col("_load"), F.lit(n_days - 1)))
     cells = persist(
         daily.withColumn(RUN, replay)
@@ -259,21 +263,13 @@ def prepare_cumulative(
     )
     reservoir = None
     if sample_size is not None:
-        per_day = _reservoir(rows, features, sample_size, ["_load"])
+        per_day = threshold_reservoir(rows, daily, daily.count(), features, sample_size, partition=["_load"])
         replayed = per_day.withColumn(RUN, replay).drop("_load")
         keys = [F.col(RUN), *[qcol(f) for f in features], F.col("p")]
-        by_u = Window.partitionBy(*keys).orderBy(F.col("u").asc(), F.col("id").asc())
-        by_id = Window.partitionBy(*keys).orderBy(F.col("id").asc())
-        u_side = replayed.where(F.col("_by") == "u")
-        id_side = replayed.where(F.col("_by") == "id")
-        reservoir = persist(
-            u_side.withColumn("_r", F.row_number().over(by_u)).where(F.col("_r") <= sample_size).drop("_r")
-            .unionByName(
-                id_side.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= sample_size).drop("_r")
-            )
-        )
+        reservoir = persist(_first_by_u(replayed, keys, sample_size).withColumn("_by", F.lit("u")))
+    replayed_rows = rows.withColumn(RUN, replay).drop("_load")
     run_field = T.StructField(day_col, T.DateType())
-    return Prepared(cells, reservoir, fields, runs, run_field)
+    return Prepared(cells, reservoir, fields, runs, run_field, rows=replayed_rows, by_id=False)
 
 
 # --------------------------------------------------------------------------

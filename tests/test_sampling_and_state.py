@@ -129,3 +129,19 @@ def test_threshold_reservoir_is_exact(spark, data_dir, expected):
     got = T.threshold_reservoir(rows, cells, cells.count(), FEATURES, 5, expected=expected)
     want = T._first_by_u(rows, [F.col(c) for c in [RUN, *FEATURES, "p"]], 5)
     assert sorted(r["id"] for r in got.select("id").collect()) == sorted(r["id"] for r in want.select("id").collect())
+
+
+def test_last_day_of_refresh_equals_whole_table(spark, sf_small):
+    from lattix.functions.dates import utc_date
+    from lattix.plans.explain import explain_cumulative
+
+    frames = tables.frames(spark, sf_small).withColumn("day", utc_date(F.col("loaded_at")))
+    settings = T.Settings(rounds=3)
+    daily = explain_cumulative(frames, "day", "target", FEATURES, settings=settings).patterns
+    last = daily.agg(F.max("day")).collect()[0][0]
+    got = daily.where(F.col("day") == last).orderBy("id").collect()
+    whole = explain(frames, "target", FEATURES, settings=settings).patterns.orderBy("id").collect()
+    cols = ["id", *FEATURES, "support"]
+    assert [tuple(r[c] for c in cols) for r in got] == [tuple(r[c] for c in cols) for r in whole]
+    for a, b in zip(got, whole):
+        assert a["kl"] == pytest.approx(b["kl"], abs=1e-6)
