@@ -258,3 +258,69 @@ SELECT book_id, pattern_no, n, p_mean, q_mean,
   END AS loss
 FROM m
 """
+
+from lattix.plans import sql_text as _sql
+
+ESTIMATE_ROWS_SQL = f"""
+SELECT id, book_id, CAST(matched AS INTEGER) AS matched, s, q FROM ({_sql.estimates(_sql.ALL_ROWS)}) e
+"""
+
+PATTERN_MATCH_SQL = f"""
+SELECT v.id, b.book_id, b.pattern_no FROM ({_sql.ALL_ROWS}) v JOIN pattern_books b ON {_sql.match('b', 'v')}
+"""
+
+SIGNATURE_GROUPS_SQL = f"""
+WITH m AS (
+  SELECT v.rid, b.book_id, list(b.pattern_no ORDER BY b.pattern_no) AS signature, any_value(v.target) AS target
+  FROM ({_sql.VALID}) v JOIN pattern_books b ON {_sql.match('b', 'v')} GROUP BY v.rid, b.book_id)
+SELECT book_id, signature, count(*) AS rows, sum(target) AS positives FROM m GROUP BY book_id, signature
+"""
+
+PATTERN_OVERLAP_SQL = f"""
+SELECT a.book_id, a.pattern_no AS pattern_a, b.pattern_no AS pattern_b,
+       count(v.rid) AS rows_both, coalesce(sum(v.target), 0) AS positives_both
+FROM pattern_books a JOIN pattern_books b ON a.book_id = b.book_id AND a.pattern_no < b.pattern_no
+LEFT JOIN ({_sql.VALID}) v ON {_sql.match('a', 'v')} AND {_sql.match('b', 'v')}
+GROUP BY a.book_id, a.pattern_no, b.pattern_no
+"""
+
+PATTERN_COVERAGE_SQL = f"""
+WITH t AS (SELECT avg(target) AS r, sum(target) AS k FROM room_frames WHERE target IN (0, 1)),
+m AS (SELECT b.book_id, b.pattern_no, count(v.rid) AS support, coalesce(sum(v.target), 0) AS positives
+      FROM pattern_books b LEFT JOIN ({_sql.VALID}) v ON {_sql.match('b', 'v')} GROUP BY b.book_id, b.pattern_no)
+SELECT book_id, pattern_no, support, positives,
+       CASE WHEN support > 0 THEN positives / support END AS rate,
+       CASE WHEN support > 0 AND t.r > 0 THEN (positives / support) / t.r END AS lift,
+       CASE WHEN t.k > 0 THEN positives / t.k END AS positive_share
+FROM m, t
+"""
+
+WORST_EXPLAINED_ROWS_SQL = f"""
+WITH e AS (SELECT *, {_sql.row_loss('target', 'q')} AS loss FROM ({_sql.estimates()}) x),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY loss DESC, id) AS rank FROM e)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, id, target, q, loss FROM r WHERE rank <= 50
+"""
+
+DIVERGENCE_BY_PREFIX_SQL = f"""
+WITH ks AS (SELECT DISTINCT book_id, pattern_no AS k FROM pattern_books),
+s AS (SELECT ks.book_id, ks.k, v.rid, any_value(v.target) AS target, sum(b.weight) AS s
+      FROM ks JOIN pattern_books b ON b.book_id = ks.book_id AND b.pattern_no <= ks.k
+      JOIN ({_sql.VALID}) v ON {_sql.match('b', 'v')} GROUP BY ks.book_id, ks.k, v.rid),
+q AS (SELECT *, 1.0 / (1.0 + pow(2.0, -s)) AS q FROM s)
+SELECT book_id, CAST(k AS INTEGER) AS k, sum({_sql.row_loss('target', 'q')}) AS kl FROM q GROUP BY book_id, k
+"""
+
+SCALING_STEP_SQL = f"""
+WITH f AS ({PATTERN_FIT_SQL}),
+w AS (SELECT f.*, b.weight, row_number() OVER (PARTITION BY f.book_id ORDER BY f.loss DESC, f.pattern_no) AS o
+      FROM f JOIN pattern_books b USING (book_id, pattern_no) WHERE f.loss > 1)
+SELECT book_id, pattern_no, loss, p_mean, q_mean, weight + {_sql.step('p_mean', 'q_mean')} AS new_weight
+FROM w WHERE o = 1
+"""
+
+PATTERN_DAILY_DRIFT_SQL = f"""
+SELECT b.pattern_no, CAST(timezone('UTC', v.slot_start) AS DATE) AS day, count(*) AS support,
+       sum(v.target) AS positives, sum(v.target) / count(*) AS rate
+FROM ({_sql.VALID}) v JOIN pattern_books b ON b.book_id = 5 AND {_sql.match('b', 'v')}
+GROUP BY b.pattern_no, day
+"""

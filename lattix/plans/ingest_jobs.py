@@ -158,3 +158,20 @@ SELECT f.id, f.pred, c.occupied,
 FROM f JOIN c ON c.frame_id = f.id
 WHERE f.pred IN (0, 1) AND c.occupied IN (0, 1)
 """
+
+INGEST_SQL = """
+SELECT DISTINCT ON (id) * FROM room_frames
+WHERE id IS NOT NULL AND home_id IS NOT NULL AND slot_start IS NOT NULL AND target IN (0, 1)
+"""
+
+LABEL_DISAGREEMENT_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (id) id, target FROM room_frames WHERE target IN (0, 1)),
+o AS ({ERROR_OUTCOMES_SQL})
+SELECT f.id, f.target, o.fn, o.pred, o.occupied FROM f JOIN o USING (id) WHERE f.target <> o.fn
+"""
+
+PREPARE_EXPLAIN_INPUT_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (id) * FROM room_frames), o AS ({ERROR_OUTCOMES_SQL})
+SELECT o.id, f.room, f.mode, f.light, f.motion, f.door, f.firmware, h.region, h.home_type, o.fn AS target
+FROM o JOIN f USING (id) LEFT JOIN homes h ON h.home_id = f.home_id
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,7 +135,6 @@ __all__ = [
     "home_error_summary",
     "feature_null_profile",
     "incremental_cells_merge",
-    "reduce",
 ]
 
 
@@ -161,3 +158,9 @@ SELECT h.home_id, homes.region, homes.home_type, homes.plan, frames, positives,
        positives / frames AS rate
 FROM h LEFT JOIN homes USING (home_id)
 """
+
+FEATURE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS rows, count(*) - count({f.name}) AS nulls, "
+    f"(count(*) - count({f.name})) / count(*) AS share FROM room_frames"
+    for f in FRAMES.fields
+)

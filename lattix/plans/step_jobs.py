@@ -185,3 +185,42 @@ k AS (
 SELECT id, room, mode, light, motion, door, firmware, target, u, abs(target - q) / (1 - u) AS key
 FROM k ORDER BY key, id LIMIT 100
 """
+
+from lattix.plans import sql_text as _sql
+
+_SAMPLE_PATTERNS = f"""SELECT DISTINCT room, mode, light, motion, door, firmware
+FROM ({_sql.cube(_sql.SAMPLE)}) c"""
+
+_SCORED = f"""
+WITH r AS (SELECT avg(target) AS r FROM room_frames WHERE target IN (0, 1)),
+c AS (SELECT p.room, p.mode, p.light, p.motion, p.door, p.firmware, count(*) AS support,
+             avg(v.target) AS observation
+      FROM ({_SAMPLE_PATTERNS}) p JOIN ({_sql.VALID}) v ON {_sql.match('p', 'v')}
+      GROUP BY p.room, p.mode, p.light, p.motion, p.door, p.firmware)
+SELECT c.*, {_sql.loss('support', 'observation', 'r.r')} AS gain,
+       {_sql.start_weight('observation', 'r.r')} AS multiplier
+FROM c, r"""
+
+SCORE_CANDIDATES_SQL = f"SELECT * FROM ({_SCORED}) s"
+
+SELECT_PATTERN_SQL = f"""
+SELECT 1 AS id, room, mode, light, motion, door, firmware, support, observation, gain, multiplier
+FROM ({_SCORED}) s WHERE {_sql.constants()} > 0 ORDER BY {_sql.selection_order()} LIMIT 1
+"""
+
+LCA_AGGREGATE_SQL = f"""
+WITH s AS ({_sql.SAMPLE}), k AS ({_sql.ROOT_SAMPLE})
+SELECT {", ".join(f"CASE WHEN k.{f} = s.{f} THEN k.{f} END AS {f}" for f in FEATURES)},
+       count(*) AS pairs, CAST(sum(k.target) AS DOUBLE) AS sum_p, sum(k.q) AS sum_q
+FROM k, s GROUP BY ALL
+"""
+
+CANDIDATE_TOTALS_SQL = f"""
+WITH l AS ({LCA_AGGREGATE_SQL}),
+g AS (SELECT p.room, p.mode, p.light, p.motion, p.door, p.firmware,
+             sum(l.pairs) AS pairs, sum(l.sum_p) AS sum_p, sum(l.sum_q) AS sum_q
+      FROM ({_sql.cube("SELECT DISTINCT room, mode, light, motion, door, firmware, 0 AS target FROM (" + LCA_AGGREGATE_SQL + ") x")}) p
+      JOIN l ON {" AND ".join(f"(p.{f} IS NULL OR p.{f} = l.{f})" for f in FEATURES)}
+      GROUP BY p.room, p.mode, p.light, p.motion, p.door, p.firmware)
+SELECT * FROM g
+"""
