@@ -228,3 +228,57 @@ def stream_home_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 __all__ = ["MATCHED"]
+
+
+# Reference SQL (DuckDB) for the final results of the streams above.
+
+_ON_TIME_SQL = """SELECT * FROM room_frames
+WHERE target IN (0, 1) AND loaded_at <= slot_start + INTERVAL 2 DAY"""
+
+STREAM_FEATURE_CELLS_SQL = f"""
+SELECT room, mode, light, motion, door, firmware, count(*) AS rows, sum(target) AS positives
+FROM ({_ON_TIME_SQL}) v GROUP BY room, mode, light, motion, door, firmware
+"""
+
+_BOOK5_MATCH = " AND ".join(f"(b.{f} IS NULL OR b.{f} = v.{f})" for f in FEATURES)
+
+_BOOK5_ESTIMATES = f"""
+SELECT v.rid, any_value(v.id) AS id, any_value(v.slot_start) AS slot_start, any_value(v.target) AS target,
+       any_value(v.loaded_at) AS loaded_at, count(*) AS matched, 1.0 / (1.0 + pow(2.0, -sum(b.weight))) AS q
+FROM (SELECT row_number() OVER () AS rid, * FROM room_frames) v
+JOIN pattern_books b ON b.book_id = 5 AND {_BOOK5_MATCH}
+GROUP BY v.rid
+"""
+
+STREAM_SCORE_FRAMES_SQL = f"""
+SELECT id, slot_start, CAST(matched AS INTEGER) AS matched, q FROM ({_BOOK5_ESTIMATES}) e
+"""
+
+STREAM_DEDUPE_FRAMES_SQL = "SELECT DISTINCT ON (id) * FROM room_frames"
+
+STREAM_HOURLY_DIVERGENCE_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, slot_start) AS window_start, count(*) AS rows, sum(target) AS positives,
+       avg(q) AS mean_q,
+       sum(CASE WHEN target = q THEN 0.0
+                WHEN target = 1 THEN CASE WHEN q = 0 THEN 9.0 ELSE -log2(q) END
+                ELSE CASE WHEN q = 1 THEN 9.0 ELSE -log2(1 - q) END END) AS kl
+FROM ({_BOOK5_ESTIMATES}) e
+WHERE target IN (0, 1) AND loaded_at <= slot_start + INTERVAL 2 DAY
+GROUP BY 1
+"""
+
+STREAM_LABEL_UPSERT_SQL = """
+SELECT frame_id, arg_max(label_id, (labeled_at, label_id)) AS label_id,
+       arg_max_null(occupied, (labeled_at, label_id)) AS occupied,
+       arg_max_null(source, (labeled_at, label_id)) AS source,
+       max(labeled_at) AS labeled_at, count(DISTINCT label_id) AS revisions
+FROM presence_labels GROUP BY frame_id
+"""
+
+STREAM_HOME_ERROR_ALERTS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (id) * FROM ({_ON_TIME_SQL}) v),
+d AS (SELECT home_id, CAST(timezone('UTC', slot_start) AS DATE) AS day, count(*) AS frames,
+             sum(target) AS positives FROM f GROUP BY 1, 2)
+SELECT home_id, day, frames, positives, positives / frames AS rate FROM d
+WHERE frames >= 20 AND positives / frames >= 0.3
+"""
