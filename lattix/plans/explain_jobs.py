@@ -243,3 +243,28 @@ def save_explanation_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 __all__ = ["Explanation"]
+
+
+def diagnose_pipeline(
+    spark: SparkSession,
+    input_path: str,
+    out_dir: str,
+    outcome: str = "target",
+    name: str | None = None,
+    features: list[str] | None = None,
+    settings: Settings | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """From a header CSV of model errors to saved explanation tables.
+
+    The CSV is read with the frame export's declared column types (so
+    empty strings stay distinct from NULL and values compare natively),
+    the outcome is bound, the table is mined and fitted, and it is written
+    as Parquet ``patterns_<name>`` and one header CSV ordered by id.
+    """
+    from lattix.sources.text import read_csv
+
+    frames = read_csv(spark, input_path, FRAMES)
+    feats = features or FEATURES
+    model = explain(frames, outcome, feats, settings=settings)
+    model.save(out_dir, outcome if name is None else name)
+    return model.patterns.select("id", *feats, "support", "observation", "multiplier", "gain", "kl"), model.trace

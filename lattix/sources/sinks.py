@@ -33,6 +33,8 @@ def write_patterns_csv(df: DataFrame, out_dir: str, name: str, order_by: str = "
         .write.mode("overwrite")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

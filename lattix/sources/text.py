@@ -37,18 +37,48 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+NULL_MARK = "\\N"
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str = NULL_MARK
+) -> DataFrame:
     """Read a header CSV; every column a string unless a schema is given.
 
-    Empty strings stay empty strings (quoted in the file) and distinct from
-    NULL (an unquoted empty field).
+    NULL is written as ``null_value`` (``\\N`` by default), so an empty
+    field is an empty string, distinct from NULL.
     """
-    reader = spark.read.option("header", True).option("emptyValue", "").option("nullValue", None)
+    reader = (
+        spark.read.option("header", True)
+        .option("nullValue", null_value)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.csv(path)
 
 
+def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARK) -> None:
+    """Write a header CSV that :func:`read_csv` reads back unchanged.
+
+    NULLs are written as ``null_value`` and empty strings as empty fields;
+    white space is kept, quotes inside values are doubled and values may
+    span lines.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", null_value)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def bind_outcome(
     df: DataFrame,
     outcome: str = "target",

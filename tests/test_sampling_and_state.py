@@ -145,3 +145,16 @@ def test_last_day_of_refresh_equals_whole_table(spark, sf_small):
     assert [tuple(r[c] for c in cols) for r in got] == [tuple(r[c] for c in cols) for r in whole]
     for a, b in zip(got, whole):
         assert a["kl"] == pytest.approx(b["kl"], abs=1e-6)
+
+
+def test_csv_round_trip_keeps_text_and_nulls(spark, data_dir):
+    from lattix.schema import FRAMES
+    from lattix.sources.text import read_csv, write_csv
+
+    frames = tables.frames(spark, os.path.join(data_dir, "odd"))
+    path = os.path.join(tempfile.mkdtemp(prefix="lattix-csv-"), "frames")
+    write_csv(frames, path)
+    back = read_csv(spark, path, FRAMES)
+    assert back.count() == frames.count()
+    assert back.exceptAll(frames).count() == 0 and frames.exceptAll(back).count() == 0
+    assert back.where(F.col("firmware") == "").count() == frames.where(F.col("firmware") == "").count()
