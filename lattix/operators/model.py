@@ -1,11 +1,18 @@
 """Explanation tables as data, and applying them to rows.
 
 An explanation table is short by design (the root plus one pattern per
-mining round), so a model travels as a *literal* Column: per run (an
-independent table such as one saved book or one home type) an array of
-pattern structs ``(id, <features>, w)`` sorted by id.  Applying it is a pure
-projection with ``filter``/``aggregate`` over that array: no join, no
-shuffle, no Python on the rows.
+mining round).  Per run (an independent table such as one saved book or one
+home type) it is an array of pattern structs ``(id, <features>, w)`` sorted
+by id, and it reaches the rows in one of two ways:
+
+* as a small *model table* (``_run``, ``_pats``, ``_next_id``) built with one
+  transfer from the driver and joined on ``_run`` (broadcast; its size is
+  runs x patterns), used inside the training loop;
+* as a *literal* Column, used to apply fixed saved tables, including every
+  saved table to every row (an ``explode`` of the literal array).
+
+Either way, estimating a row is a projection with ``filter``/``aggregate``
+over the array: no shuffle and no Python on the rows.
 """
 
 from __future__ import annotations

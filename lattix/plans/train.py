@@ -40,6 +40,10 @@ from lattix.operators.mining import (
 from lattix.operators.model import BROADCAST_ROWS, Q, RUN, Model, estimate_joined, model_table, qcol, sql_name
 from lattix.session import persist
 
+# Groups whose thresholded reservoir came out short are redone exactly; this
+# many is already far beyond chance and means the thresholds do not fit.
+MAX_SHORT_GROUPS = 10_000
+
 # Runs are mapped to small integers on the driver; more than this many
 # independent tables in one call is a sign of a wrong run key.
 MAX_RUNS = 100_000
@@ -153,9 +157,13 @@ def threshold_reservoir(
         .where(F.coalesce(F.col("c._k"), F.lit(0)) < F.least(F.col("g.n"), F.lit(size)))
         .select(*[F.col(f"g.{sql_name(k)}").alias(k) for k in keys])
     )
-    missing = short.limit(BROADCAST_ROWS + 1).collect()
+    missing = short.limit(MAX_SHORT_GROUPS + 1).collect()
     if not missing:
         return first
+    if len(missing) > MAX_SHORT_GROUPS:
+        # Far more short groups than chance allows: the thresholds do not fit
+        # this data, so take the plain window over all rows.
+        return _first_by_u(rows, key_cols, size)
     redo_keys = rows.sparkSession.createDataFrame(missing, short.schema)
     rk = F.broadcast(redo_keys).alias("k")
     r2 = rows.alias("r")
