@@ -138,7 +138,7 @@ def threshold_reservoir(
     keys = [*partition, *features, "p"]
     key_cols = [qcol(k) for k in keys]
     if 2 * n_cells > BROADCAST_ROWS:
-        return _first_by_u(rows, key_cols, size)
+        return persist(_first_by_u(rows, key_cols, size))
     groups = _group_counts(cells, features, partition)
     if expected is None:
         expected = size + 6.0 * size**0.5 + 20.0
@@ -163,7 +163,7 @@ def threshold_reservoir(
     if len(missing) > MAX_SHORT_GROUPS:
         # Far more short groups than chance allows: the thresholds do not fit
         # this data, so take the plain window over all rows.
-        return _first_by_u(rows, key_cols, size)
+        return persist(_first_by_u(rows, key_cols, size))
     redo_keys = rows.sparkSession.createDataFrame(missing, short.schema)
     rk = F.broadcast(redo_keys).alias("k")
     r2 = rows.alias("r")
@@ -171,7 +171,7 @@ def threshold_reservoir(
     redo = _first_by_u(r2.join(rk, on3, "left_semi"), key_cols, size)
     f = first.alias("f")
     on4 = reduce(lambda x, y: x & y, [F.col(f"f.{sql_name(k)}").eqNullSafe(F.col(f"k.{sql_name(k)}")) for k in keys])
-    return f.join(F.broadcast(redo_keys).alias("k"), on4, "left_anti").unionByName(redo)
+    return persist(f.join(F.broadcast(redo_keys).alias("k"), on4, "left_anti").unionByName(redo))
 
 
 def _reservoir(rows: DataFrame, features: Sequence[str], size: int, partition: Sequence[str]) -> DataFrame:
@@ -221,7 +221,7 @@ def prepare(
     reservoir = None
     if sample_size is not None:
         n_cells = cells.count()
-        reservoir = persist(threshold_reservoir(rows, cells, n_cells, features, sample_size).withColumn("_by", F.lit("u")))
+        reservoir = threshold_reservoir(rows, cells, n_cells, features, sample_size).withColumn("_by", F.lit("u"))
     return Prepared(cells, reservoir, fields, runs, run_field, rows=rows, by_id=False)
 
 
@@ -274,7 +274,7 @@ def prepare_cumulative(
         per_day = threshold_reservoir(rows, daily, daily.count(), features, sample_size, partition=["_load"])
         replayed = per_day.withColumn(RUN, replay).drop("_load")
         keys = [F.col(RUN), *[qcol(f) for f in features], F.col("p")]
-        reservoir = persist(_first_by_u(replayed, keys, sample_size).withColumn("_by", F.lit("u")))
+        reservoir = persist(_first_by_u(replayed, keys, sample_size)).withColumn("_by", F.lit("u"))
     replayed_rows = rows.withColumn(RUN, replay).drop("_load")
     run_field = T.StructField(day_col, T.DateType())
     return Prepared(cells, reservoir, fields, runs, run_field, rows=replayed_rows, by_id=False)
