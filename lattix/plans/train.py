@@ -225,6 +225,52 @@ def prepare(
     return Prepared(cells, reservoir, fields, runs, run_field, rows=rows, by_id=False)
 
 
+def _expiry(size: int):
+    """Per (cell, outcome) group: the first day each row leaves the top ``size``.
+
+    Rows are taken in (u, id) order; a row stays among the first ``size`` of
+    every day until ``size`` rows ahead of it have been loaded, i.e. until
+    the ``size``-th smallest loading day among the rows ahead of it.
+    """
+
+    def run(pdf):
+        import heapq
+
+        import numpy as np
+
+        pdf = pdf.sort_values(["u", "id"], kind="stable")
+        ahead: list[int] = []  # max-heap (negated) of the smallest loading days ahead
+        end = np.empty(len(pdf), dtype=np.int64)
+        never = np.iinfo(np.int32).max
+        for i, load in enumerate(pdf["_load"].to_numpy()):
+            end[i] = -ahead[0] if len(ahead) == size else never
+            if len(ahead) < size:
+                heapq.heappush(ahead, -int(load))
+            elif load < -ahead[0]:
+                heapq.heapreplace(ahead, -int(load))
+        return pdf.assign(_end=end.astype(np.int32))
+
+    return run
+
+
+def replay_reservoir(per_day: DataFrame, features: Sequence[str], size: int, n_days: int) -> DataFrame:
+    """Per-day reservoirs (first ``size`` by u per day and group) of cumulative runs.
+
+    Each row of the per-loading-day reservoirs is emitted for exactly the
+    days on which it is among the first ``size`` of everything loaded so
+    far, so the output is the union of the per-day reservoirs and no larger.
+    A group holds at most ``size`` rows per loading day.
+    """
+    schema = T.StructType(list(per_day.schema.fields) + [T.StructField("_end", T.IntegerType())])
+    ended = per_day.groupBy(*[qcol(f) for f in features], F.col("p")).applyInPandas(_expiry(size), schema)
+    last = F.least(F.col("_end"), F.lit(n_days)) - 1
+    return (
+        ended.where(F.col("_end") > F.col("_load"))
+        .withColumn(RUN, F.explode(F.sequence(F.col("_load"), last)))
+        .drop("_load", "_end")
+    )
+
+
 def prepare_cumulative(
     bound: DataFrame,
     features: Sequence[str],
@@ -272,9 +318,7 @@ def prepare_cumulative(
     reservoir = None
     if sample_size is not None:
         per_day = threshold_reservoir(rows, daily, daily.count(), features, sample_size, partition=["_load"])
-        replayed = per_day.withColumn(RUN, replay).drop("_load")
-        keys = [F.col(RUN), *[qcol(f) for f in features], F.col("p")]
-        reservoir = persist(_first_by_u(replayed, keys, sample_size)).withColumn("_by", F.lit("u"))
+        reservoir = persist(replay_reservoir(per_day, features, sample_size, n_days)).withColumn("_by", F.lit("u"))
     replayed_rows = rows.withColumn(RUN, replay).drop("_load")
     run_field = T.StructField(day_col, T.DateType())
     return Prepared(cells, reservoir, fields, runs, run_field, rows=replayed_rows, by_id=False)

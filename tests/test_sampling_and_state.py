@@ -158,3 +158,22 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, data_dir):
     assert back.count() == frames.count()
     assert back.exceptAll(frames).count() == 0 and frames.exceptAll(back).count() == 0
     assert back.where(F.col("firmware") == "").count() == frames.where(F.col("firmware") == "").count()
+
+
+def test_replayed_reservoir_equals_per_day_first_rows(spark, sf_small):
+    from lattix.functions.dates import utc_date
+
+    frames = tables.frames(spark, sf_small).where(F.col("target").isin(0, 1))
+    first = frames.agg(F.min(utc_date(F.col("loaded_at")))).collect()[0][0]
+    rows = frames.select(
+        F.datediff(utc_date(F.col("loaded_at")), F.lit(first)).cast("int").alias("_load"),
+        "id", *FEATURES, F.col("target").cast("double").alias("p"),
+    ).withColumn("u", seeded_uniform(F.col("id"), 0))
+    n_days = rows.agg(F.max("_load")).collect()[0][0] + 1
+    keys = [F.col(c) for c in ["_load", *FEATURES, "p"]]
+    per_day = T._first_by_u(rows, keys, 3)
+    got = T.replay_reservoir(per_day, FEATURES, 3, n_days)
+    every_day = rows.withColumn(RUN, F.explode(F.sequence(F.col("_load"), F.lit(n_days - 1)))).drop("_load")
+    want = T._first_by_u(every_day, [F.col(c) for c in [RUN, *FEATURES, "p"]], 3)
+    key = lambda df: sorted((r[RUN], r["id"]) for r in df.select(RUN, "id").collect())
+    assert key(got) == key(want)
