@@ -91,14 +91,20 @@ def expand_to_ancestors(
     keep_source: bool = False,
     max_constants: int | None = None,
 ) -> DataFrame:
-    """One row per (input row, ancestor); ancestor features under their own names."""
+    """One row per (input row, ancestor); ancestor features under their own names.
+
+    The ``2^d`` bit masks are one constant array; masks that would keep a
+    NULL value as a constant (or more than ``max_constants`` constants) are
+    dropped by an ordinary, code-generated filter.
+    """
     d = len(features)
-    null_bits = " + ".join(f"IF({sql_name(f)} IS NULL, {1 << j}, 0)" for j, f in enumerate(features))
-    keep = f"(m & ({null_bits})) = 0"
+    masks = list(range(1 << d))
     if max_constants is not None:
-        keep += f" AND bit_count(m) <= {int(max_constants)}"
-    masks = f"explode(filter(sequence(0, {(1 << d) - 1}), m -> {keep})) AS _mask"
-    exploded = df.selectExpr(*[sql_name(c) for c in df.columns], masks)
+        masks = [m for m in masks if bin(m).count("1") <= max_constants]
+    null_bits = " + ".join(f"IF({sql_name(f)} IS NULL, {1 << j}, 0)" for j, f in enumerate(features))
+    exploded = df.selectExpr(
+        *[sql_name(c) for c in df.columns], f"explode(array({', '.join(map(str, masks))})) AS _mask"
+    ).where(F.expr(f"(_mask & ({null_bits})) = 0"))
     anc = [f"IF((_mask & {1 << j}) != 0, {sql_name(f)}, NULL) AS {sql_name(f)}" for j, f in enumerate(features)]
     src = [f"{sql_name(f)} AS {sql_name('lca_' + f)}" for f in features] if keep_source else []
     return exploded.selectExpr(*[sql_name(c) for c in carry if c not in features], *src, *anc)
