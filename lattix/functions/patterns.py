@@ -26,12 +26,6 @@ def matches(pattern: Sequence[Column], row: Sequence[Column]) -> Column:
     return reduce(lambda x, y: x & y, conds, F.lit(True))
 
 
-def literal_matches(values: dict, row: dict[str, Column]) -> Column:
-    """Match condition for a pattern given as Python values (None = wildcard)."""
-    conds = [row[f].eqNullSafe(F.lit(v)) for f, v in values.items() if v is not None]
-    return reduce(lambda x, y: x & y, conds, F.lit(True))
-
-
 def lowest_common_ancestor(a: Column, b: Column) -> Column:
     """Per feature: the shared value when both are equal and not NULL, else NULL."""
     return F.when(a == b, a)

@@ -24,7 +24,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lattix.functions.measures import information_gain, starting_weight
 from lattix.functions.patterns import constants, lowest_common_ancestor
@@ -33,11 +32,6 @@ from lattix.operators.model import PATS, RUN, Q, checked_broadcast, qcol, sql_na
 DEFAULT_SAMPLE = 100
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    conds = [left[f"`{c}`"].eqNullSafe(right[f"`{c}`"]) for c in cols]
-    return reduce(lambda x, y: x & y, conds)
-
-
 def sample_key(p: Column, q: Column, u: Column) -> Column:
     """Rows the estimate explains best get the smallest keys."""
     return F.abs(p - q) / (F.lit(1.0) - u)
@@ -62,28 +56,6 @@ def residual_sample(estimated_rows: DataFrame, size: int = DEFAULT_SAMPLE) -> Da
     return top_per_run(keyed, [F.col("key").asc(), F.col("id").asc()], size).drop("_rank")
 
 
-def ancestor_masks(features: Sequence[str], max_constants: int | None = None) -> Column:
-    """Bit masks of the ancestors of the current row's pattern.
-
-    Bit j set keeps feature j as a constant; a NULL value can only be a
-    wildcard, so masks with a bit on a NULL feature are skipped, and each
-    ancestor appears once.
-    """
-    d = len(features)
-    null_bits = reduce(
-        lambda x, y: x + y,
-        [F.when(qcol(f).isNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, f in enumerate(features)],
-    )
-
-    def keep(m: Column) -> Column:
-        ok = (m.bitwiseAND(null_bits)) == 0
-        if max_constants is not None:
-            ok = ok & (F.bit_count(m) <= max_constants)
-        return ok
-
-    return F.filter(F.sequence(F.lit(0), F.lit((1 << d) - 1)), keep)
-
-
 def expand_to_ancestors(
     df: DataFrame,
     features: Sequence[str],
@@ -201,22 +173,6 @@ def candidates_by_lca(
     return scored(exact, features)
 
 
-def ancestor_totals(
-    estimated_cells: DataFrame, features: Sequence[str], max_constants: int | None = None
-) -> DataFrame:
-    """Exact n, positives and summed estimate of every ancestor of every cell."""
-    cells = estimated_cells.select(
-        F.col(RUN), *[qcol(f) for f in features], "rows", "positives",
-        (F.col("rows") * F.col(Q)).alias("_rq"),
-    )
-    exp = expand_to_ancestors(cells, features, [RUN, "rows", "positives", "_rq"], max_constants=max_constants)
-    return exp.groupBy(RUN, *[qcol(f) for f in features]).agg(
-        F.sum("rows").cast("long").alias("n"),
-        F.sum("positives").cast("long").alias("positives"),
-        F.sum("_rq").alias("sum_q"),
-    )
-
-
 def candidates_by_ancestors(
     estimated_cells: DataFrame,
     sample: DataFrame | None,

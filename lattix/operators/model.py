@@ -18,14 +18,10 @@ over the array: no shuffle and no Python on the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lattix.functions.measures import estimate
-
 RUN = "_run"
 PATS = "_pats"
 S = "_s"

@@ -20,6 +20,7 @@ and, per round, the sample (``s`` rows per run) and the chosen patterns.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -174,17 +175,6 @@ def threshold_reservoir(
     return persist(f.join(F.broadcast(redo_keys).alias("k"), on4, "left_anti").unionByName(redo))
 
 
-def _reservoir(rows: DataFrame, features: Sequence[str], size: int, partition: Sequence[str]) -> DataFrame:
-    keys = [qcol(c) for c in partition] + [qcol(f) for f in features] + [F.col("p")]
-    by_u = Window.partitionBy(*keys).orderBy(F.col("u").asc(), F.col("id").asc())
-    by_id = Window.partitionBy(*keys).orderBy(F.col("id").asc())
-    first_u = rows.withColumn("_r", F.row_number().over(by_u)).where(F.col("_r") <= size)
-    first_id = rows.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= size)
-    return first_u.drop("_r").withColumn("_by", F.lit("u")).unionByName(
-        first_id.drop("_r").withColumn("_by", F.lit("id"))
-    )
-
-
 def prepare(
     bound: DataFrame,
     features: Sequence[str],
@@ -296,9 +286,7 @@ def prepare_cumulative(
     n_days = (last - first).days + 1
     if n_days > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} days")
-    import datetime as _dt
-
-    runs = [first + _dt.timedelta(days=i) for i in range(n_days)]
+    runs = [first + dt.timedelta(days=i) for i in range(n_days)]
     load = F.datediff(qcol(day_col), F.lit(first)).cast("int")
     rows = bound.select(
         load.alias("_load"),
