@@ -163,3 +163,63 @@ def explain(df: pd.DataFrame, features: list[str], rounds=9, s=100, threshold=1.
         out.append({"id": i, **dict(zip(features, pat)), "support": int(n), "observation": t.k[m].sum() / n,
                     "multiplier": w[i], "gain": gains[i], "kl": kl[i]})
     return out
+
+
+def fit_table(df: pd.DataFrame, features: list[str], patterns: list[tuple], weights: list[float],
+              threshold: float = 1.0, max_steps: int = 5000, outcome: str = "target"):
+    """Iterative scaling of a fixed pattern list; returns (weights, steps, converged, losses)."""
+    t = Table(df, features, outcome)
+    masks = [t.mask(p) for p in patterns]
+    w = list(weights)
+    steps = 0
+    while True:
+        total = sum(wj * m for wj, m in zip(w, masks))
+        with np.errstate(over="ignore"):
+            q = 1.0 / (1.0 + np.power(2.0, -np.asarray(total, float)))
+        stats = []
+        for m in masks:
+            n = t.n[m].sum()
+            a = t.k[m].sum() / n if n else 0.0
+            b = (t.n[m] * q[m]).sum() / n if n else 0.0
+            stats.append((loss(n, a, b), a, b))
+        best = max(range(len(masks)), key=lambda j: (stats[j][0] > threshold, stats[j][0], -j))
+        if stats[best][0] <= threshold:
+            return w, steps, True, [x[0] for x in stats]
+        if steps >= max_steps:
+            return w, steps, False, [x[0] for x in stats]
+        w[best] += step(stats[best][1], stats[best][2])
+        steps += 1
+
+
+def mine_once(df: pd.DataFrame, features: list[str], patterns: list[tuple], weights: list[float],
+              s: int = 100, seed: int = 0, outcome: str = "target"):
+    """One mining round under fixed weights: (pattern, support, gain, starting weight)."""
+    t = Table(df, features, outcome)
+    d = len(features)
+    masks = [t.mask(p) for p in patterns]
+    total = sum(wj * m for wj, m in zip(weights, masks))
+    with np.errstate(over="ignore"):
+        q = 1.0 / (1.0 + np.power(2.0, -np.asarray(total, float)))
+    cell_q = dict(zip(t.cells, q))
+    r = t.rows.copy()
+    r["q"] = [cell_q[c] for c in r["_cell"]]
+    r["u"] = [uniform(int(i), seed) for i in r["id"]]
+    r["key"] = (r["p"] - r["q"]).abs() / (1 - r["u"])
+    chosen = r.sort_values(["key", "id"], kind="stable").head(s)
+    cands = set()
+    for c in chosen["_cell"]:
+        idx = [j for j in range(d) if c[j] is not None]
+        for size in range(len(idx) + 1):
+            for keep in combinations(idx, size):
+                cands.add(tuple(c[j] if j in keep else None for j in range(d)))
+    best = None
+    for cand in cands - set(patterns):
+        m = t.mask(cand)
+        n = t.n[m].sum()
+        a = t.k[m].sum() / n
+        b = (t.n[m] * q[m]).sum() / n
+        order = (-round6(loss(n, a, b)), sum(v is not None for v in cand),
+                 tuple((v is not None, v if v is not None else 0) for v in cand))
+        if best is None or order < best[0]:
+            best = (order, cand, int(n), loss(n, a, b), start_weight(a, b))
+    return None if best is None else best[1:]
