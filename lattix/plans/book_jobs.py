@@ -23,8 +23,8 @@ def _book_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _estimated_cells(spark: SparkSession, sf_dir: str, keys=()):
-    cells = frame_cells(spark, sf_dir, keys)
+def _estimated_cells(spark: SparkSession, sf_dir: str, keys=(), cells: DataFrame | None = None):
+    cells = cells if cells is not None else frame_cells(spark, sf_dir, keys)
     return estimate_every_run(cells, saved_tables(spark, sf_dir), frame_fields(spark, sf_dir))
 
 
@@ -182,9 +182,9 @@ def pattern_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pattern_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stored pattern: support, rate, lift over the overall rate, share of positives."""
-    est = _estimated_cells(spark, sf_dir)
+    cells = frame_cells(spark, sf_dir, persisted=True)
+    est = _estimated_cells(spark, sf_dir, cells=cells)
     fitted = measure_fit(est, _book_patterns(spark, sf_dir))
-    cells = frame_cells(spark, sf_dir)
     tot = cells.agg(F.sum("rows").alias("n"), F.sum("positives").alias("k")).collect()[0]
     n_all, k_all = int(tot["n"] or 0), int(tot["k"] or 0)
     r = k_all / n_all if n_all else None

@@ -18,9 +18,14 @@ def valid_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valid_rows(tables.frames(spark, sf_dir))
 
 
-def frame_cells(spark: SparkSession, sf_dir: str, keys=()) -> DataFrame:
-    """Persisted cells of valid frames over the six features (plus ``keys``)."""
-    return persist(feature_cells(tables.frames(spark, sf_dir), FEATURES, "target", keys))
+def frame_cells(spark: SparkSession, sf_dir: str, keys=(), persisted: bool = False) -> DataFrame:
+    """Cells of valid frames over the six features (plus ``keys``).
+
+    Persisted (a reliable checkpoint) when the caller reads them more than
+    once; otherwise the aggregation stays part of the caller's plan.
+    """
+    cells = feature_cells(tables.frames(spark, sf_dir), FEATURES, "target", keys)
+    return persist(cells) if persisted else cells
 
 
 def frame_fields(spark: SparkSession, sf_dir: str) -> list[T.StructField]:

@@ -44,7 +44,7 @@ def root_pattern(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _root_state(spark: SparkSession, sf_dir: str):
-    cells = frame_cells(spark, sf_dir)
+    cells = frame_cells(spark, sf_dir, persisted=True)
     n, k = overall(cells)
     rate = k / n if n else 0.0
     est = cells.withColumn(RUN, F.lit(0)).withColumn(Q, F.lit(rate))
