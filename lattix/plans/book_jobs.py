@@ -324,3 +324,10 @@ SELECT b.pattern_no, CAST(timezone('UTC', v.slot_start) AS DATE) AS day, count(*
 FROM ({_sql.VALID}) v JOIN pattern_books b ON b.book_id = 5 AND {_sql.match('b', 'v')}
 GROUP BY b.pattern_no, day
 """
+
+APPLY_WEIGHT_UPDATE_SQL = f"""
+WITH s AS ({SCALING_STEP_SQL})
+SELECT b.entry_id, b.book_id, b.pattern_no, b.room, b.mode, b.light, b.motion, b.door, b.firmware,
+       coalesce(s.new_weight, b.weight) AS weight, b.note, s.p_mean AS observation
+FROM pattern_books b LEFT JOIN s USING (book_id, pattern_no)
+"""

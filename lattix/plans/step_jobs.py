@@ -224,3 +224,13 @@ g AS (SELECT p.room, p.mode, p.light, p.motion, p.door, p.firmware,
       GROUP BY p.room, p.mode, p.light, p.motion, p.door, p.firmware)
 SELECT * FROM g
 """
+
+_NULL_BITS = " + ".join(f"CASE WHEN l.{f} IS NULL THEN {1 << j} ELSE 0 END" for j, f in enumerate(FEATURES))
+
+EXPAND_ANCESTORS_SQL = f"""
+WITH l AS ({LCA_AGGREGATE_SQL}), m AS (SELECT range AS mask FROM range({1 << len(FEATURES)}))
+SELECT {", ".join(f"l.{f} AS lca_{f}" for f in FEATURES)},
+       {", ".join(f"CASE WHEN (m.mask & {1 << j}) <> 0 THEN l.{f} END AS {f}" for j, f in enumerate(FEATURES))},
+       l.pairs, l.sum_p, l.sum_q
+FROM l, m WHERE (m.mask & ({_NULL_BITS})) = 0
+"""
