@@ -245,7 +245,7 @@ def save_explanation_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 __all__ = ["Explanation"]
 
 
-def diagnose_pipeline(
+def explain_csv(
     spark: SparkSession,
     input_path: str,
     out_dir: str,
