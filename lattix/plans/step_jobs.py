@@ -60,7 +60,7 @@ def _keyed_rows(spark: SparkSession, sf_dir: str, q) -> DataFrame:
 
 def _root_sample(spark: SparkSession, sf_dir: str, rate: float) -> DataFrame:
     rows = _keyed_rows(spark, sf_dir, F.lit(rate))
-    return mining.residual_sample(rows, SAMPLE)
+    return mining.residual_sample(rows, SAMPLE, runs=1)
 
 
 def residual_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def mine_one(spark: SparkSession, sf_dir: str, book_id: int = 5) -> DataFrame:
     cells = estimate_by_run(frame_cells(spark, sf_dir).withColumn(RUN, F.lit(0)), model, fields)
     rows = valid_frames(spark, sf_dir).select("id", *FEATURES, "target").withColumn(RUN, F.lit(0))
     rows = rows.withColumn("p", F.col("target").cast("double")).withColumn("u", seeded_uniform(F.col("id"), SEED))
-    sample = mining.residual_sample(estimate_by_run(rows, model, fields), SAMPLE)
+    sample = mining.residual_sample(estimate_by_run(rows, model, fields), SAMPLE, runs=1)
     candidates = mining.score_candidates(cells, sample, FEATURES, SAMPLE)
     chosen = mining.select_pattern(candidates, model_table(spark, model, fields), FEATURES, 1)
     return chosen.select("id", *FEATURES, "support", "observation", "gain", "multiplier")

@@ -401,11 +401,11 @@ def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
         exact = any_exact(prep, models, active) if not prep.by_id else False
     if exact and not prep.by_id:
         rows = estimate_joined(_restrict(prep.rows, active, len(prep.runs)), models, len(active), prep.features)
-        return residual_sample(rows, size).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
+        return residual_sample(rows, size, len(active)).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
     res = estimate_joined(_restrict(prep.reservoir, active, len(prep.runs)), models, len(active), prep.features)
     hit = F.abs(F.col("p") - F.col(Q)) == 0
     res = res.where(F.when(hit, F.col("_by") == "id").otherwise(F.col("_by") == "u"))
-    return residual_sample(res, size).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
+    return residual_sample(res, size, len(active)).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
 
 
 def _state_rows(states: dict[int, RunState], fields: Sequence[T.StructField]) -> list[tuple]:
