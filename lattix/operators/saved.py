@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lattix.functions.measures import cell_loss, pattern_loss, row_loss, scaling_change
-from lattix.operators.model import MATCHED, Q, RUN, S, Model, estimate_every_run, qcol
+from lattix.operators.model import Q, RUN, Model, estimate_every_run, qcol
 from lattix.operators.fit import pattern_measures
 
 
@@ -75,13 +75,3 @@ def row_losses(est_rows: DataFrame, outcome: str = "target") -> DataFrame:
     """Per estimated row: its loss in bits."""
     return est_rows.withColumn("loss", row_loss(qcol(outcome).cast("double"), F.col(Q)))
 
-
-__all__ = [
-    "estimated_cells",
-    "divergence",
-    "pattern_fit",
-    "next_weights",
-    "row_losses",
-    "MATCHED",
-    "S",
-]

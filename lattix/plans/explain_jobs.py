@@ -11,7 +11,7 @@ from lattix.functions.dates import utc_date
 from lattix.functions.measures import cell_loss
 from lattix.operators.model import Q, RUN, estimate_by_run
 from lattix.plans.common import deduplicated_frames
-from lattix.plans.explain import Explanation, explain, explain_cumulative
+from lattix.plans.explain import explain, explain_cumulative
 from lattix.plans.ingest_jobs import _labels_now, error_outcomes, explain_input
 from lattix.plans.lattice_jobs import reading_edges
 from lattix.plans.train import Settings
@@ -242,9 +242,6 @@ def save_explanation_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.select("book_id", "id", *FEATURES, "multiplier")
 
 
-__all__ = ["Explanation"]
-
-
 def explain_csv(
     spark: SparkSession,
     input_path: str,

@@ -130,14 +130,6 @@ def incremental_cells_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest(spark, f"{path}/cells").select(*CELL_KEYS, "rows", "positives", "last_loaded")
 
 
-__all__ = [
-    "daily_outcome_rates",
-    "home_error_summary",
-    "feature_null_profile",
-    "incremental_cells_merge",
-]
-
-
 # Reference SQL (DuckDB) for the jobs above.
 
 DAILY_OUTCOME_RATES_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lattix.functions.hashing import seeded_uniform
 from lattix.operators import mining
-from lattix.operators.model import Q, RUN, estimate_by_run, model_table, qcol
+from lattix.operators.model import Q, RUN, estimate_by_run, model_table
 from lattix.plans.common import frame_cells, frame_fields, one_book, overall, valid_frames
 from lattix.schema import FEATURES
 from lattix.sources import tables
@@ -143,19 +143,6 @@ def append_pattern(spark: SparkSession, sf_dir: str, book_id: int = 5) -> DataFr
     return book.unionByName(mined)
 
 
-__all__ = [
-    "bind_outcome",
-    "root_pattern",
-    "residual_sample",
-    "lca_aggregate",
-    "expand_ancestors",
-    "candidate_totals",
-    "score_candidates",
-    "select_pattern",
-    "mine_pattern",
-    "append_pattern",
-    "qcol",
-]
 
 
 # Reference SQL (DuckDB) for the jobs above.

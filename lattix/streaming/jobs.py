@@ -227,9 +227,6 @@ def stream_home_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["MATCHED"]
-
-
 # Reference SQL (DuckDB) for the final results of the streams above.
 
 _ON_TIME_SQL = """SELECT * FROM room_frames
