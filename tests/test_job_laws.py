@@ -137,3 +137,24 @@ def test_home_type_tables_cover_their_groups(spark, sf_small, frames_pd):
     roots = per[per["id"] == 0]
     assert roots["support"].sum() == int(frames_pd["target"].isin([0, 1]).sum())
     assert per.groupby("home_type", dropna=False)["id"].max().le(9).all()
+
+
+def test_each_run_equals_a_separate_explanation(spark, sf_small):
+    from lattix.plans.explain import explain
+    from lattix.plans.train import Settings
+
+    frames = tables.frames(spark, sf_small)
+    homes = tables.homes(spark, sf_small).select("home_id", "home_type")
+    rows = frames.join(homes, "home_id", "left")
+    settings = Settings(rounds=3)
+    together = explain(rows, "target", FEATURES, run_col="home_type", settings=settings).patterns
+    groups = [r[0] for r in rows.select("home_type").distinct().collect()]
+    cols = ["id", *FEATURES, "support"]
+    for g in groups[:2]:
+        cond = F.col("home_type").isNull() if g is None else F.col("home_type") == g
+        alone = explain(rows.where(cond), "target", FEATURES, settings=settings).patterns.orderBy("id").collect()
+        got = together.where(cond).orderBy("id").collect()
+        assert [tuple(r[c] for c in cols) for r in got] == [tuple(r[c] for c in cols) for r in alone]
+        for a, b in zip(got, alone):
+            assert a["multiplier"] == pytest.approx(b["multiplier"], abs=1e-9)
+            assert a["kl"] == pytest.approx(b["kl"], abs=1e-6)
