@@ -47,15 +47,18 @@ def top_per_run(df: DataFrame, order: Sequence[Column], n: int, rank_col: str =
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def residual_sample(estimated_rows: DataFrame, size: int = DEFAULT_SAMPLE, runs: int | None = None) -> DataFrame:
+def residual_sample(
+    estimated_rows: DataFrame, size: int = DEFAULT_SAMPLE, runs: int | None = None, descending: bool = False
+) -> DataFrame:
     """The ``size`` rows per run with the smallest key, ties by smaller id.
 
     ``estimated_rows`` carries ``_run``, ``id``, ``p``, ``u`` and ``_q``.  With
     a single run the first rows are a plain top-k (each task keeps its first
-    ``size`` and one task merges them, no shuffle of rows).
+    ``size`` and one task merges them, no shuffle of rows).  ``descending``
+    takes the largest keys instead: the rows the estimate explains worst.
     """
     keyed = estimated_rows.withColumn("key", sample_key(F.col("p"), F.col(Q), F.col("u")))
-    order = [F.col("key").asc(), F.col("id").asc()]
+    order = [F.col("key").desc() if descending else F.col("key").asc(), F.col("id").asc()]
     if runs == 1:
         return keyed.orderBy(*order).limit(size)
     return top_per_run(keyed, order, size).drop("_rank")

@@ -9,13 +9,15 @@ number of runs, and every job works on two inputs prepared once:
 * ``reservoir``: per run, cell and outcome, the rows that can ever enter a
   residual sample.  Within one cell and outcome every row shares its
   estimate, so the sample key grows with the seeded uniform ``u`` (ties by
-  id) and only the first ``s`` rows by ``(u, id)`` can be drawn; when the
-  estimate equals the outcome exactly every key is 0 and the first ``s``
-  by id are drawn instead.  The reservoir keeps both, so sampling is exact
-  while each round reads at most ``4s`` rows per cell instead of all rows.
+  id) and only the first ``s`` rows by ``(u, id)`` can be drawn.  Each
+  group's rows are first tested against a threshold on ``u`` derived from
+  the group's size, so only about ``s + 6 sqrt(s) + 20`` rows per group are
+  shuffled, and a group that came out short is recomputed exactly.  In the
+  rare round where an estimate equals an outcome exactly (all keys 0, drawn
+  by id), the sample is taken from a scan of the rows instead.
 
 The driver keeps only the explanation tables themselves (runs x patterns)
-and, per round, the sample (``s`` rows per run) and the chosen patterns.
+and, per round, the chosen patterns (one per run).
 """
 
 from __future__ import annotations
@@ -62,6 +64,8 @@ class Settings:
     seed: int = 0
     max_steps: int = DEFAULT_MAX_STEPS
     route: str = "auto"  # candidate plan: "auto", "lca" or "ancestors"
+    min_gain: float | None = None  # stop a run when the best gain is smaller
+    prefer: str = "low"  # sample the best-explained rows ("low") or the worst ("high")
 
 
 @dataclass
@@ -374,7 +378,7 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     sample_rows = 0
     if settings.sample_size is not None:
         sample = draw_sample(prep, models, active, settings.sample_size,
-                             exact=any(states[r].saturated for r in active))
+                             exact=any(states[r].saturated for r in active), prefer=settings.prefer)
         sample_rows = settings.sample_size * len(active)
     candidates = score_candidates(cells, sample, prep.features, sample_rows, settings.route)
     chosen = select_pattern(candidates, models, prep.features, len(active)).collect()
@@ -389,7 +393,7 @@ def any_exact(prep: Prepared, models: DataFrame, active: list[int]) -> bool:
 
 
 def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
-                exact: bool | None = None) -> DataFrame:
+                exact: bool | None = None, prefer: str = "low") -> DataFrame:
     """The residual sample of every active run, drawn from the reservoir.
 
     When some estimate equals its rows' outcome exactly (``exact``; found
@@ -397,8 +401,17 @@ def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
     by id; if the reservoir does not keep id-ordered rows, that round scans
     the bound rows instead.
     """
+    if prefer not in ("low", "high"):
+        raise ValueError("prefer must be 'low' or 'high'")
     if exact is None:
         exact = any_exact(prep, models, active) if not prep.by_id else False
+    if prefer == "high":
+        # The largest keys come from the largest u; the reservoir keeps the
+        # smallest, so this preference scans the bound rows every round.
+        rows = estimate_joined(_restrict(prep.rows, active, len(prep.runs)), models, len(active), prep.features)
+        return residual_sample(rows, size, len(active), descending=True).select(
+            RUN, "id", *[qcol(f) for f in prep.features], "p"
+        )
     if exact and not prep.by_id:
         rows = estimate_joined(_restrict(prep.rows, active, len(prep.runs)), models, len(active), prep.features)
         return residual_sample(rows, size, len(active)).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
@@ -493,7 +506,7 @@ def train(
         chosen = mine_runs(prep, states, active, settings)
         for r in active:
             pick = chosen.get(r)
-            if pick is None:
+            if pick is None or (settings.min_gain is not None and pick["gain"] < settings.min_gain):
                 states[r].finished = True
                 continue
             states[r].patterns.append(

@@ -74,3 +74,35 @@ def test_empty_string_is_a_value(spark):
     got = model.patterns.where(F.col("id") == 1).collect()[0]
     assert got["fw"] in ("", "x")
     assert got["support"] == 10
+
+
+def test_min_gain_stops_a_run(spark):
+    rows = [(i, i % 3, i % 2, 1 if (i % 3 == 0 and i % 2 == 0) else 0) for i in range(120)]
+    df = spark.createDataFrame(rows, "id int, a int, b int, target int")
+    full = explain(df, "target", ["a", "b"], settings=Settings(rounds=4, sample_size=None)).patterns.collect()
+    gains = sorted(r["gain"] for r in full if r["id"] > 0)
+    cut = explain(df, "target", ["a", "b"],
+                  settings=Settings(rounds=4, sample_size=None, min_gain=gains[-1] - 1e-9)).patterns.collect()
+    assert len(cut) == 2
+
+
+def test_prefer_high_samples_the_worst_explained_rows(spark, sf_small):
+    from lattix.plans import train as T
+    from lattix.sources import tables
+    from lattix.schema import FEATURES
+    from lattix.operators.model import model_table
+    from brute import uniform
+
+    frames = tables.frames(spark, sf_small)
+    bound = frames.where(F.col("target").isin(0, 1)).select("id", *FEATURES, F.col("target").cast("double").alias("p"))
+    prep = T.prepare(bound, FEATURES, sample_size=10)
+    model = {0: [{"id": 0, **{f: None for f in FEATURES}, "w": -3.0}]}
+    models = model_table(spark, model, prep.feature_fields)
+    high = sorted(r["id"] for r in T.draw_sample(prep, models, [0], 10, prefer="high").collect())
+    pdf = bound.toPandas()
+    q = 1.0 / (1.0 + 2.0 ** 3.0)
+    pdf["key"] = [abs(p - q) / (1 - uniform(int(i))) for p, i in zip(pdf["p"], pdf["id"])]
+    want = sorted(pdf.sort_values(["key", "id"], ascending=[False, True]).head(10)["id"].tolist())
+    assert high == want
+    model_run = explain(frames, "target", FEATURES, settings=Settings(rounds=2, prefer="high"))
+    assert model_run.patterns.count() == 3
