@@ -51,9 +51,6 @@ MAX_SHORT_GROUPS = 10_000
 # independent tables in one call is a sign of a wrong run key.
 MAX_RUNS = 100_000
 
-OUTPUT_COLUMNS = ["id", "support", "observation", "multiplier", "gain", "kl"]
-
-
 @dataclass
 class Settings:
     """How an explanation table is built."""
@@ -78,10 +75,9 @@ class Prepared:
     runs: list = field(default_factory=lambda: [0])
     run_field: T.StructField | None = None
     # Bound rows (``_run``, id, features, p, u), read again only in the rare
-    # round where an estimate equals an outcome exactly and the reservoir
-    # does not hold the id-ordered rows.
+    # round where an estimate equals an outcome exactly, or when the sample
+    # prefers the worst-explained rows.
     rows: DataFrame | None = None
-    by_id: bool = True
 
     @property
     def features(self) -> list[str]:
@@ -212,11 +208,13 @@ def prepare(
         ).select(F.col(RUN), *cols)
     rows = rows.withColumn("u", seeded_uniform(F.col("id"), seed))
     cells = persist(run_cells(rows, features))
+    n_cells = cells.count()
+    if n_cells == 0:
+        raise ValueError("no rows with a 0/1 outcome to explain")
     reservoir = None
     if sample_size is not None:
-        n_cells = cells.count()
-        reservoir = threshold_reservoir(rows, cells, n_cells, features, sample_size).withColumn("_by", F.lit("u"))
-    return Prepared(cells, reservoir, fields, runs, run_field, rows=rows, by_id=False)
+        reservoir = threshold_reservoir(rows, cells, n_cells, features, sample_size)
+    return Prepared(cells, reservoir, fields, runs, run_field, rows=rows)
 
 
 def _expiry(size: int):
@@ -310,10 +308,10 @@ def prepare_cumulative(
     reservoir = None
     if sample_size is not None:
         per_day = threshold_reservoir(rows, daily, daily.count(), features, sample_size, partition=["_load"])
-        reservoir = persist(replay_reservoir(per_day, features, sample_size, n_days)).withColumn("_by", F.lit("u"))
+        reservoir = persist(replay_reservoir(per_day, features, sample_size, n_days))
     replayed_rows = rows.withColumn(RUN, replay).drop("_load")
     run_field = T.StructField(day_col, T.DateType())
-    return Prepared(cells, reservoir, fields, runs, run_field, rows=replayed_rows, by_id=False)
+    return Prepared(cells, reservoir, fields, runs, run_field, rows=replayed_rows)
 
 
 # --------------------------------------------------------------------------
@@ -398,13 +396,11 @@ def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
 
     When some estimate equals its rows' outcome exactly (``exact``; found
     from the cells when not given), those rows all have key 0 and are drawn
-    by id; if the reservoir does not keep id-ordered rows, that round scans
-    the bound rows instead.
+    by id, which the reservoir does not order by; that round scans the bound
+    rows instead.
     """
     if prefer not in ("low", "high"):
         raise ValueError("prefer must be 'low' or 'high'")
-    if exact is None:
-        exact = any_exact(prep, models, active) if not prep.by_id else False
     if prefer == "high":
         # The largest keys come from the largest u; the reservoir keeps the
         # smallest, so this preference scans the bound rows every round.
@@ -412,12 +408,12 @@ def draw_sample(prep: Prepared, models: DataFrame, active: list[int], size: int,
         return residual_sample(rows, size, len(active), descending=True).select(
             RUN, "id", *[qcol(f) for f in prep.features], "p"
         )
-    if exact and not prep.by_id:
+    if exact is None:
+        exact = any_exact(prep, models, active)
+    if exact:
         rows = estimate_joined(_restrict(prep.rows, active, len(prep.runs)), models, len(active), prep.features)
         return residual_sample(rows, size, len(active)).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
     res = estimate_joined(_restrict(prep.reservoir, active, len(prep.runs)), models, len(active), prep.features)
-    hit = F.abs(F.col("p") - F.col(Q)) == 0
-    res = res.where(F.when(hit, F.col("_by") == "id").otherwise(F.col("_by") == "u"))
     return residual_sample(res, size, len(active)).select(RUN, "id", *[qcol(f) for f in prep.features], "p")
 
 

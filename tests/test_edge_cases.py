@@ -106,3 +106,9 @@ def test_prefer_high_samples_the_worst_explained_rows(spark, sf_small):
     assert high == want
     model_run = explain(frames, "target", FEATURES, settings=Settings(rounds=2, prefer="high"))
     assert model_run.patterns.count() == 3
+
+
+def test_no_valid_rows_is_an_error(spark):
+    df = spark.createDataFrame([(1, 1, 2), (2, 2, None)], "id int, a int, target int")
+    with pytest.raises(ValueError):
+        explain(df, "target", ["a"])
