@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lattix.operators.model import MATCHED, Q, RUN, S, apply_model, model_by_run, qcol
+from lattix.operators.model import MATCHED, Q, RUN, S, estimate_by_run, qcol
 from lattix.plans.train import Prepared, RunState, Settings, patterns_frame, prepare, prepare_cumulative, trace_frame, train
 from lattix.sources.sinks import write_patterns_csv, write_patterns_parquet
 from lattix.schema import RESERVED
@@ -39,12 +40,29 @@ class Explanation:
     def model(self) -> dict[int, list[dict]]:
         return {r: st.patterns for r, st in self.states.items()}
 
-    def transform(self, df: DataFrame, run: int = 0) -> DataFrame:
-        """Add ``matched`` (ids of the run's patterns that match), ``s`` and ``q``."""
-        pats = model_by_run({run: self.states[run].patterns}, self.prep.feature_fields)
-        out = apply_model(df.withColumn(RUN, F.lit(run)), pats, self.prep.features)
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``matched`` (ids of matching patterns), ``s`` and ``q`` to every row.
+
+        With one table per value of a run column, each row is scored by the
+        table of its own value (rows whose value has no table get no
+        estimate); the tables travel as one literal map, so this is a
+        projection plus a broadcast join with the small value-to-table map.
+        """
+        fields = self.prep.feature_fields
+        model = self.model()
+        if self.run_name is None:
+            scored = estimate_by_run(df.withColumn(RUN, F.lit(0)), model, fields)
+        else:
+            spark = df.sparkSession
+            mapping = spark.createDataFrame(
+                [(i, v) for i, v in enumerate(self.prep.runs)],
+                T.StructType([T.StructField(RUN, T.IntegerType()),
+                              T.StructField("_value", self.prep.run_field.dataType)]),
+            )
+            keyed = df.join(F.broadcast(mapping), qcol(self.run_name).eqNullSafe(F.col("_value")), "left")
+            scored = estimate_by_run(keyed.drop("_value"), model, fields)
         return (
-            out.withColumnRenamed(MATCHED, "matched")
+            scored.withColumnRenamed(MATCHED, "matched")
             .withColumnRenamed(S, "s")
             .withColumnRenamed(Q, "q")
             .drop(RUN)

@@ -127,6 +127,12 @@ def stream_score_frames(spark: SparkSession, sf_dir: str, book_id: int = 5) -> D
 
 
 def hourly_stream(frames: DataFrame, model, fields) -> DataFrame:
+    """Hourly windows of on-time valid rows under a saved table.
+
+    The watermark (two days and an hour behind the latest slot seen) only
+    bounds the state: when rows arrive in loaded_at order, an on-time row's
+    slot is never older than that, so no on-time row is dropped.
+    """
     est = scored_stream(on_time(frames), model, fields).withColumn(
         "loss", row_loss(F.col("target").cast("double"), F.col(Q))
     )
@@ -202,6 +208,12 @@ MIN_RATE = 0.3
 
 
 def home_day_stream(frames: DataFrame) -> DataFrame:
+    """Per home and UTC day: distinct on-time valid frames and positives.
+
+    De-duplication keys on (id, slot_start) so the watermark can expire the
+    ids of old days; copies share slot_start, and with arrival in loaded_at
+    order the watermark never passes an on-time row's slot.
+    """
     ok = on_time(frames).withWatermark("slot_start", f"{LATE_AFTER_DAYS * 24 + 1} hours")
     once = ok.dropDuplicates(["id", "slot_start"])
     return once.groupBy("home_id", F.window("slot_start", "1 day")).agg(

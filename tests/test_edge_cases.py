@@ -112,3 +112,15 @@ def test_no_valid_rows_is_an_error(spark):
     df = spark.createDataFrame([(1, 1, 2), (2, 2, None)], "id int, a int, target int")
     with pytest.raises(ValueError):
         explain(df, "target", ["a"])
+
+
+def test_transform_scores_rows_with_their_own_table(spark):
+    rows = [(i, i % 2, i % 3, 1 if (i % 2 == 0) == (i % 3 == 0) else 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, grp int, a int, target int")
+    model = explain(df, "target", ["a"], run_col="grp", settings=Settings(rounds=2, sample_size=None))
+    scored = {r["id"]: r for r in model.transform(df).collect()}
+    for g in (0, 1):
+        alone = explain(df.where(F.col("grp") == g), "target", ["a"], settings=Settings(rounds=2, sample_size=None))
+        for r in alone.transform(df.where(F.col("grp") == g)).collect():
+            assert scored[r["id"]]["q"] == pytest.approx(r["q"], abs=1e-12)
+            assert scored[r["id"]]["matched"] == r["matched"]
