@@ -158,3 +158,25 @@ def test_each_run_equals_a_separate_explanation(spark, sf_small):
         for a, b in zip(got, alone):
             assert a["multiplier"] == pytest.approx(b["multiplier"], abs=1e-9)
             assert a["kl"] == pytest.approx(b["kl"], abs=1e-6)
+
+
+def test_scoring_and_holdout_laws(spark, sf_small, frames_pd):
+    import math
+
+    scored = explain_jobs.score_with_learned_table(spark, sf_small).toPandas()
+    assert len(scored) == len(frames_pd)
+    assert all(0 in list(m) for m in scored["matched"])
+    joined = scored.merge(frames_pd.drop_duplicates("id")[["id", *FEATURES]], on="id")
+    per_cell = joined.groupby([joined[f].astype(str) for f in FEATURES])["q"].nunique()
+    assert (per_cell == 1).all()
+
+    got = explain_jobs.holdout_divergence(spark, sf_small).collect()[0]
+    valid = frames_pd[frames_pd["target"].isin([0, 1])]
+    cut = pd.Timestamp("2026-05-01", tz="UTC")
+    train, test = valid[valid["slot_start"] < cut], valid[valid["slot_start"] >= cut]
+    assert got["train_rows"] == len(train) and got["test_rows"] == len(test)
+    r = train["target"].mean()
+    q = 1.0 / (1.0 + 2.0 ** (-math.log2(r / (1 - r))))
+    want = sum(-math.log2(q) if t == 1 else -math.log2(1 - q) for t in test["target"])
+    assert got["test_kl_root"] == pytest.approx(want, rel=1e-9)
+    assert got["test_kl"] < got["test_kl_root"] * 1.05
