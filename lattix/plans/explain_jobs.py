@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from lattix.plans.explain import explain, explain_cumulative
 from lattix.plans.ingest_jobs import _labels_now, error_outcomes, explain_input
 from lattix.plans.lattice_jobs import reading_edges
 from lattix.plans.train import Settings
-from lattix.schema import FEATURES, HOME_FEATURES, READINGS
+from lattix.schema import FEATURES, FRAMES, HOME_FEATURES, READINGS
 from lattix.session import output_dir, table_path
 from lattix.sources import tables
+from lattix.sources.sinks import write_patterns_csv, write_patterns_parquet
 from lattix.sources.tables import read_declared
-from lattix.schema import FRAMES
+from lattix.sources.text import read_csv
 
 TABLE_COLUMNS = ["id", *FEATURES, "support", "observation", "multiplier", "gain", "kl"]
 
@@ -145,8 +147,6 @@ def holdout_divergence(spark: SparkSession, sf_dir: str, split: dt.datetime = HO
     ).withColumn(RUN, F.lit(0))
     est = estimate_by_run(test, {0: states.patterns}, model.prep.feature_fields)
     r = root_obs if root_obs is not None else 0.0
-    import math
-
     root_w = math.log2(r / (1 - r)) if 0 < r < 1 else (-1100.0 if r == 0 else 1100.0)
     root_est = estimate_by_run(
         test, {0: [{"id": 0, **{f: None for f in FEATURES}, "w": root_w}]}, model.prep.feature_fields
@@ -222,8 +222,6 @@ def resume_explanation_run(spark: SparkSession, sf_dir: str, stop_after: int = 4
 
 def save_explanation_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each saved book written as patterns_book<b> (Parquet and one CSV), read back."""
-    from lattix.sources.sinks import write_patterns_csv, write_patterns_parquet
-
     out = output_dir(spark, "saved_books")
     books = tables.books(spark, sf_dir)
     ids = sorted(r[0] for r in books.select("book_id").distinct().collect())
@@ -258,8 +256,6 @@ def explain_csv(
     the outcome is bound, the table is mined and fitted, and it is written
     as Parquet ``patterns_<name>`` and one header CSV ordered by id.
     """
-    from lattix.sources.text import read_csv
-
     frames = read_csv(spark, input_path, FRAMES)
     feats = features or FEATURES
     model = explain(frames, outcome, feats, settings=settings)
