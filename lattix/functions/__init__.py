@@ -1,0 +1 @@
+"""Column expressions: pattern matching, information measures, hashing, UTC dates."""

@@ -1,0 +1 @@
+"""Typed table readers, the CSV source, sinks, snapshots and versioned tables."""
