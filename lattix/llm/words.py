@@ -63,9 +63,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word in ``raw``, and each text's first word number."""
-    inside = ~_SPACES[raw]
+def word_spans(
+    raw: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = _SPACES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word in ``raw``, and each text's first word number.
+
+    ``spaces`` tells for each of the 256 bytes whether it stands between words.
+    """
+    inside = ~spaces[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(raw)]
@@ -83,6 +88,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts, and each text's first word number."""
     raw, offsets = text_bytes(texts)
     starts, ends, first = word_spans(raw, offsets)
+    return span_hashes(raw, starts, ends), first
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the ascending spans of bytes."""
     out = np.empty(len(starts), np.uint64)
     values = _byte_values()
     at = 0
@@ -96,7 +106,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         s, e = starts[at:to] - low, ends[at:to] - low
         out[at:to] = (sums[e] - sums[s]) * down[s]
         at = to
-    return mix(out), first
+    return mix(out)
 
 
 def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
