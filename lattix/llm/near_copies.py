@@ -169,7 +169,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     similarity of 0.8 or more; a class is what links connect, named by its
     smallest id.  Returns ``key``, ``n_links`` and ``class_id``.  A text of
     fewer words has one shingle; null and empty texts are linked with nothing.
-    Equal sets of shingles are compared once.  Ids must not repeat.
+    Equal sets of shingles are compared once.  Rows that repeat an id get the same
+    class; a null id is in no class.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     signed = store(signatures(docs), "signatures")
@@ -182,7 +183,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     members = members.join(often, "band").join(sets.select("id", "values"), "id")
     likely = cells(members, "band", "id", SIGNATURE_CELL).mapInArrow(_likely_links, "a bigint, b bigint")
     groups = connected_components(likely)
-    texts = groups.join(sets.select("id", "copies"), "id").join(docs, "id")
+    texts = groups.join(sets.select("id", "copies"), "id").join(docs, "id").dropDuplicates(["id"])
     exact = cells(texts, "component", "id", TEXT_CELL).mapInArrow(_links, "a bigint, n_links bigint, b bigint")
     exact = store(exact, "near_links")
     classes = connected_components(exact.select("a", "b")).withColumnRenamed("component", "class_id")
@@ -194,7 +195,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("class_id", "id").alias("class_id"),
     ).filter("n_links > 0")
-    linked = signed.select("id", "set_a", "set_b").join(found, ["set_a", "set_b"]).select("id", "n_links", "class_id")
+    linked = signed.select("id", "set_a", "set_b").join(found, ["set_a", "set_b"]).dropDuplicates(["id"]).select("id", "n_links", "class_id")
     return docs.select("id").join(linked, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "id").alias("class_id")
     )
