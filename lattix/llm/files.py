@@ -31,6 +31,17 @@ def new_file(folder: str, suffix: str):
         yield name, out
 
 
+@contextmanager
+def named_file(name: str):
+    """A file that appears under its name once it is complete, in place of an earlier one."""
+    system, path = resolve(name)
+    system.create_dir(os.path.dirname(path), recursive=True)
+    part = f"{path}.{uuid.uuid4().hex}"
+    with system.open_output_stream(part, compression=None) as out:
+        yield out
+    system.move(part, path)
+
+
 def open_file(name: str):
     """A stored file for reading at any position."""
     system, path = resolve(name)
