@@ -8,8 +8,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from lattix.plans.train import Prepared, RunState, Settings, patterns_frame, pre
 from lattix.sources.sinks import write_patterns_csv, write_patterns_parquet
 from lattix.schema import RESERVED
 
+#: Columns of an explanation table beside its features.
+TABLE_MEASURES = ("id", "support", "observation", "multiplier", "gain", "kl")
+
 
 @dataclass
 class Explanation:
@@ -28,10 +32,12 @@ class Explanation:
     prep: Prepared
     states: dict[int, RunState]
     run_name: str | None = None
+    #: The features' own names; the tables are built under neutral ones, so any name will do.
+    names: dict[str, str] = field(default_factory=dict)
 
     @property
     def patterns(self) -> DataFrame:
-        return patterns_frame(self.prep, self.states, self.run_name)
+        return patterns_frame(self.prep, self.states, self.run_name).withColumnsRenamed(self.names)
 
     @property
     def trace(self) -> DataFrame:
@@ -50,6 +56,7 @@ class Explanation:
         """
         fields = self.prep.feature_fields
         model = self.model()
+        df = df.withColumns({alias: qcol(name) for alias, name in self.names.items()})
         if self.run_name is None:
             scored = estimate_by_run(df.withColumn(RUN, F.lit(0)), model, fields)
         else:
@@ -65,7 +72,7 @@ class Explanation:
             scored.withColumnRenamed(MATCHED, "matched")
             .withColumnRenamed(S, "s")
             .withColumnRenamed(Q, "q")
-            .drop(RUN)
+            .drop(RUN, *self.names)
         )
 
     def save(self, out_dir: str, name: str) -> None:
@@ -75,6 +82,22 @@ class Explanation:
         write_patterns_csv(table, out_dir, name)
 
 
+def _aliases(df: DataFrame, features: Sequence[str], run_col: str | None, outputs: Sequence[str]) -> dict[str, str]:
+    """A neutral name for each feature, none of which is a column of ``df``."""
+    missing = [f for f in features if f not in df.columns]
+    if missing:
+        raise ValueError(f"unknown feature columns: {missing}")
+    if len(set(features)) != len(features):
+        raise ValueError("a feature is listed twice")
+    clash = sorted(set(features) & {*outputs, *([run_col] if run_col else [])})
+    if clash:
+        raise ValueError(f"feature names clash with output columns: {clash}")
+    stem = "feature"
+    while any(c.startswith(stem) for c in df.columns):
+        stem += "x"
+    return {f"{stem}{i}": f for i, f in enumerate(features)}
+
+
 def explain(
     df: DataFrame,
     outcome: str = "target",
@@ -89,7 +112,8 @@ def explain(
     """Mine, fit and return explanation tables of ``outcome`` over ``features``.
 
     Rows whose outcome is not 0 or 1 are set aside (or rejected when
-    ``drop_invalid`` is False).  With ``run_col`` one table is built per
+    ``drop_invalid`` is False).  Saved state below ``state_dir`` is taken up
+    only by a run of the same input, outcome, features and settings.  With ``run_col`` one table is built per
     value of that column, all in the same Spark jobs.
     """
     settings = settings or Settings()
@@ -101,15 +125,31 @@ def explain(
         bad = df.where(~qcol(outcome).isin(0, 1) | qcol(outcome).isNull()).limit(1).count()
         if bad:
             raise ValueError(f"outcome {outcome!r} holds values other than 0 and 1")
+    names = _aliases(df, feats, run_col, TABLE_MEASURES)
     bound = df.where(qcol(outcome).isin(0, 1)).select(
         qcol(id_col).alias("id"),
-        *[qcol(f) for f in feats],
+        *[qcol(f).alias(alias) for alias, f in names.items()],
         qcol(outcome).cast("double").alias("p"),
         *([qcol(run_col)] if run_col else []),
     )
-    prep = prepare(bound, feats, run_col, settings.sample_size, settings.seed)
+    prep = prepare(bound, list(names), run_col, settings.sample_size, settings.seed)
+    if state_dir is not None:
+        state_dir = f"{state_dir.rstrip('/')}/{fingerprint(prep, names, outcome, settings)}"
     states = train(prep, settings, state_dir, stop_after_round)
-    return Explanation(prep, states, run_col)
+    return Explanation(prep, states, run_col, names)
+
+
+def fingerprint(prep: Prepared, names: dict[str, str], outcome: str, settings: Settings) -> str:
+    """Names what a run's saved state was made from: input, outcome, features and settings.
+
+    How many rounds are asked for is left out, so a finished run can go on.
+    """
+    asked = {k: v for k, v in asdict(settings).items() if k != "rounds"}
+    parts = [sorted(names.items()), outcome, asked, [str(r) for r in prep.runs]]
+    for table in filter(None, (prep.cells, prep.reservoir)):
+        rows = F.xxhash64(*[qcol(c) for c in table.columns], *[qcol(c).isNull() for c in table.columns])
+        parts.append(str(table.agg(F.count(F.lit(1)), F.sum(rows.cast("decimal(38,0)"))).collect()[0]))
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 def explain_cumulative(

@@ -7,10 +7,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lattix.functions.dates import utc_date
 from lattix.functions.measures import cell_loss
-from lattix.operators.model import Q, RUN, estimate_by_run
 from lattix.plans.common import deduplicated_frames
 from lattix.plans.explain import explain, explain_cumulative
 from lattix.plans.ingest_jobs import _labels_now, error_outcomes, explain_input
@@ -144,16 +144,13 @@ def holdout_divergence(spark: SparkSession, sf_dir: str, split: dt.datetime = HO
     train_kl = states.kl[last]
     test = frames.where(~early).groupBy(*FEATURES).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("target").cast("long").alias("positives")
-    ).withColumn(RUN, F.lit(0))
-    est = estimate_by_run(test, {0: states.patterns}, model.prep.feature_fields)
+    )
+    est = model.transform(test)
     r = root_obs if root_obs is not None else 0.0
-    root_w = math.log2(r / (1 - r)) if 0 < r < 1 else (-1100.0 if r == 0 else 1100.0)
-    root_est = estimate_by_run(
-        test, {0: [{"id": 0, **{f: None for f in FEATURES}, "w": root_w}]}, model.prep.feature_fields
-    ).select(cell_loss(F.col("rows"), F.col("positives"), F.col(Q)).alias("root_loss"))
+    root_est = test.select(cell_loss(F.col("rows"), F.col("positives"), F.lit(float(r))).alias("root_loss"))
     test_kl = est.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("test_rows"),
-        F.coalesce(F.sum(cell_loss(F.col("rows"), F.col("positives"), F.col(Q))), F.lit(0.0)).alias("test_kl"),
+        F.coalesce(F.sum(cell_loss(F.col("rows"), F.col("positives"), F.col("q"))), F.lit(0.0)).alias("test_kl"),
     )
     root_kl = root_est.agg(F.coalesce(F.sum("root_loss"), F.lit(0.0)).alias("test_kl_root"))
     tk = test_kl.collect()[0]
@@ -201,7 +198,7 @@ def daily_explanation_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     last_day = frames.agg(F.max("day")).collect()[0][0]
     model = explain_cumulative(frames, "day", "target", FEATURES, last_day=last_day)
     table = model.patterns.select("day", *TABLE_COLUMNS)
-    path = f"{output_dir(spark, 'daily_refresh')}/tables"
+    path = f"{output_dir(spark, 'daily_refresh', sf_dir)}/tables"
     (
         table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -213,7 +210,7 @@ def daily_explanation_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resume_explanation_run(spark: SparkSession, sf_dir: str, stop_after: int = 4) -> DataFrame:
     """An explanation stopped after a round and resumed from its saved state."""
-    state = f"{output_dir(spark, 'resume')}/state"
+    state = f"{output_dir(spark, 'resume', sf_dir)}/state"
     frames = tables.frames(spark, sf_dir)
     explain(frames, "target", FEATURES, state_dir=state, stop_after_round=stop_after)
     model = explain(frames, "target", FEATURES, state_dir=state)
@@ -248,16 +245,20 @@ def explain_csv(
     name: str | None = None,
     features: list[str] | None = None,
     settings: Settings | None = None,
+    schema: T.StructType | None = None,
+    id_col: str = "id",
 ) -> tuple[DataFrame, DataFrame]:
     """From a header CSV of model errors to saved explanation tables.
 
-    The CSV is read with the frame export's declared column types (so
-    empty strings stay distinct from NULL and values compare natively),
-    the outcome is bound, the table is mined and fitted, and it is written
-    as Parquet ``patterns_<name>`` and one header CSV ordered by id.
+    The file has the row's id, the outcome and any features; columns are bound
+    by their header names, in any order.  Features are all other columns unless
+    named.  With a ``schema`` its columns are read with their types; without
+    one, types are taken from the values, such as whole numbers.  The table is written as Parquet ``patterns_<name>`` and one header CSV
+    ordered by id.
     """
-    frames = read_csv(spark, input_path, FRAMES)
-    feats = features or FEATURES
-    model = explain(frames, outcome, feats, settings=settings)
+    frames = read_csv(spark, input_path, schema, infer=schema is None)
+    if schema is None:
+        features = features or [c for c in frames.columns if c not in (id_col, outcome)]
+    model = explain(frames, outcome, features, id_col, settings=settings)
     model.save(out_dir, outcome if name is None else name)
-    return model.patterns.select("id", *feats, "support", "observation", "multiplier", "gain", "kl"), model.trace
+    return model.patterns, model.trace

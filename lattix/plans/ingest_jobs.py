@@ -53,13 +53,13 @@ def ingest(spark: SparkSession, sf_dir: str, out: str) -> tuple[str, str]:
 
 def ingest_room_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean frame table: valid rows, one per id, every column as stored."""
-    clean_dir, _ = ingest(spark, sf_dir, output_dir(spark, "ingest"))
+    clean_dir, _ = ingest(spark, sf_dir, output_dir(spark, "ingest", sf_dir))
     return spark.read.parquet(clean_dir)
 
 
 def quarantine_room_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rejected frame row with the first reason that applies."""
-    _, quarantine_dir = ingest(spark, sf_dir, output_dir(spark, "ingest"))
+    _, quarantine_dir = ingest(spark, sf_dir, output_dir(spark, "ingest", sf_dir))
     return spark.read.parquet(quarantine_dir)
 
 
@@ -75,7 +75,7 @@ def parquet_snapshot(spark: SparkSession, sf_dir: str, name: str = "frames") ->
 
 def merge_presence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current label per frame, merged into a persisted table."""
-    path = clean_path(output_dir(spark, "labels"), "current_labels")
+    path = clean_path(output_dir(spark, "labels", sf_dir), "current_labels")
     merge_into(spark, path, tables.labels(spark, sf_dir))
     return current_labels(spark, path)
 
@@ -95,7 +95,7 @@ def error_outcomes(frames: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _labels_now(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = clean_path(output_dir(spark, "labels"), "current_labels")
+    path = clean_path(output_dir(spark, "labels", sf_dir), "current_labels")
     merge_into(spark, path, tables.labels(spark, sf_dir))
     return current_labels(spark, path)
 
@@ -117,7 +117,7 @@ def prepare_explain_input(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The explain-ready table, written (replacing the previous one) and read back."""
     frames = deduplicated_frames(spark, sf_dir)
     rows = explain_input(frames, error_outcomes(frames, _labels_now(spark, sf_dir)), tables.homes(spark, sf_dir))
-    path = clean_path(output_dir(spark, "explain_input"), "fn_input")
+    path = clean_path(output_dir(spark, "explain_input", sf_dir), "fn_input")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

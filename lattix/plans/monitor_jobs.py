@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lattix.functions.dates import hours, micros_between, utc_date
 from lattix.plans.common import deduplicated_frames
 from lattix.schema import FEATURES, FRAMES
-from lattix.session import output_dir
+from lattix.session import output_dir, persist
 from lattix.sources import tables
 from lattix.sources.versioned import latest, write_next
 
@@ -87,47 +86,48 @@ def batch_cells(frames: DataFrame, batch_col: str) -> DataFrame:
 def merge_cells(spark: SparkSession, path: str, batches: DataFrame) -> int:
     """Upsert batches of cells into the persisted cell table.
 
-    Batches already recorded in the table's ledger are skipped, so merging
-    a batch again changes nothing.  Cells equal on all features (NULL-safe)
-    add their counts; new cells are inserted.
+    The table's rows are its cells and, with a ``batch`` and no counts, the
+    batches merged so far.  Both are written as one version, so a merge that
+    fails changes nothing and a repeated one is recognised.  Cells equal on all
+    features (NULL-safe) add their counts; new cells are inserted.
     """
-    cells_path, ledger_path = f"{path}/cells", f"{path}/ledger"
-    ledger = latest(spark, ledger_path)
+    current = latest(spark, path)
     incoming = batches
-    if ledger is not None:
-        incoming = batches.join(F.broadcast(ledger), "batch", "left_anti")
-    new_ids = incoming.select("batch").distinct()
-    current = latest(spark, cells_path)
-    combined = incoming.drop("batch")
     if current is not None:
-        combined = current.unionByName(combined)
-    merged = combined.groupBy(*CELL_KEYS).agg(
+        merged_before = current.where(F.col("batch").isNotNull()).select("batch")
+        incoming = batches.join(merged_before, "batch", "left_anti")
+    recorded = incoming.select("batch").distinct()
+    cells = incoming.drop("batch")
+    if current is not None:
+        recorded = recorded.unionByName(merged_before)
+        cells = cells.unionByName(current.where(F.col("batch").isNull()).drop("batch"))
+    cells = cells.groupBy(*CELL_KEYS).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("positives").cast("long").alias("positives"),
         F.max("last_loaded").alias("last_loaded"),
     )
-    write_next(merged, cells_path)
-    new_ledger = new_ids if ledger is None else ledger.unionByName(new_ids).distinct()
-    return write_next(new_ledger, ledger_path)
+    return write_next(cells.unionByName(recorded, allowMissingColumns=True), path)
+
+
+def merged_cells(spark: SparkSession, path: str) -> DataFrame | None:
+    """The persisted cells: features, rows, positives and last_loaded."""
+    table = latest(spark, path)
+    return None if table is None else table.where(F.col("batch").isNull()).select(*CELL_KEYS, "rows", "positives", "last_loaded")
 
 
 def incremental_cells_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily batches (by loaded_at date) merged into a persisted cell table."""
-    path = output_dir(spark, "incremental_cells")
+    """Daily batches (by loaded_at date) merged in date order into a persisted cell table.
+
+    All days' cells come from one pass over the frames.
+    """
+    path = output_dir(spark, "incremental_cells", sf_dir)
     frames = tables.frames(spark, sf_dir).withColumn("_day", utc_date(F.col("loaded_at")))
-    cells = batch_cells(frames, "_day")
+    cells = persist(batch_cells(frames, "_day"))
     days = sorted(r[0] for r in cells.select("batch").distinct().collect())
-    if not days:
-        return spark.createDataFrame([], T.StructType(
-            [f for f in FRAMES.fields if f.name in CELL_KEYS]
-            + [T.StructField("rows", T.LongType()), T.StructField("positives", T.LongType()),
-               T.StructField("last_loaded", T.TimestampType())]))
-    half = days[len(days) // 2]
-    merge_cells(spark, path, cells.where(F.col("batch") < F.lit(half)))
-    merge_cells(spark, path, cells.where(F.col("batch") >= F.lit(half)))
-    # A repeated delivery of the last batch is recognised and skipped.
-    merge_cells(spark, path, cells.where(F.col("batch") == F.lit(days[-1])))
-    return latest(spark, f"{path}/cells").select(*CELL_KEYS, "rows", "positives", "last_loaded")
+    for day in days:
+        merge_cells(spark, path, cells.where(F.col("batch") == F.lit(day)))
+    table = merged_cells(spark, path)
+    return cells.select(*CELL_KEYS, "rows", "positives", "last_loaded") if table is None else table
 
 
 # Reference SQL (DuckDB) for the jobs above.

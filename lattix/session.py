@@ -8,6 +8,7 @@ fresh folder under the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,11 +43,16 @@ def persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Folder for a job's written tables."""
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Folder for a job's written tables.
+
+    A job that merges into its earlier output names its ``source``, the input
+    folder, so that what came from other inputs is never merged in.
+    """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if base:
-        return f"{base.rstrip('/')}/{job}"
+        of = f"-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}" if source else ""
+        return f"{base.rstrip('/')}/{job}{of}"
     return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 

@@ -28,6 +28,9 @@ from lattix.sources.versioned import latest, write_next
 
 LATE_AFTER_DAYS = 2
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def frame_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(FRAMES)
@@ -60,7 +63,12 @@ def upsert_latest(spark: SparkSession, path: str, changed: DataFrame, keys: Sequ
 
 def run_to_end(stream: DataFrame, checkpoint: str, sink: str | None = None,
                batch_fn=None, mode: str = "append") -> None:
-    """Process everything available, then stop."""
+    """Process everything available, then stop.
+
+    State that grows with the stream, such as the ids seen, is kept in RocksDB:
+    on the executors' disks and in the checkpoint, not in their memory.
+    """
+    stream.sparkSession.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     if batch_fn is not None:
         q = w.foreachBatch(batch_fn).start()
@@ -95,7 +103,7 @@ def run_cell_stream(spark: SparkSession, source: str, base: str, max_files: int
 
 def stream_feature_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cells maintained continuously from the frame stream, late rows ignored."""
-    return run_cell_stream(spark, table_path(sf_dir, "room_frames"), output_dir(spark, "stream_cells"))
+    return run_cell_stream(spark, table_path(sf_dir, "room_frames"), output_dir(spark, "stream_cells", sf_dir))
 
 
 # --------------------------------------------------------------------------
@@ -117,7 +125,7 @@ def stream_score_frames(spark: SparkSession, sf_dir: str, book_id: int = 5) -> D
     """Every arriving frame with its matched-pattern count and estimate."""
     fields = feature_fields_of(tables.frames(spark, sf_dir), FEATURES)
     model = _book_model(spark, sf_dir, book_id)
-    base = output_dir(spark, "stream_score")
+    base = output_dir(spark, "stream_score", sf_dir)
     src = frame_stream(spark, table_path(sf_dir, "room_frames"))
     out = scored_stream(src, model, fields).select(
         "id", "slot_start", F.size(F.col(MATCHED)).cast("int").alias("matched"), F.col(Q).alias("q")
@@ -129,16 +137,14 @@ def stream_score_frames(spark: SparkSession, sf_dir: str, book_id: int = 5) -> D
 def hourly_stream(frames: DataFrame, model, fields) -> DataFrame:
     """Hourly windows of on-time valid rows under a saved table.
 
-    The watermark (two days and an hour behind the latest slot seen) only
-    bounds the state: when rows arrive in loaded_at order, an on-time row's
-    slot is never older than that, so no on-time row is dropped.
+    Lateness is a property of each row, so rows may arrive in any order and
+    there is no watermark; the state is one row per hour.
     """
     est = scored_stream(on_time(frames), model, fields).withColumn(
         "loss", row_loss(F.col("target").cast("double"), F.col(Q))
     )
     return (
-        est.withWatermark("slot_start", f"{LATE_AFTER_DAYS * 24 + 1} hours")
-        .groupBy(F.window("slot_start", "1 hour"))
+        est.groupBy(F.window("slot_start", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("target").cast("long").alias("positives"),
@@ -153,7 +159,7 @@ def stream_hourly_divergence(spark: SparkSession, sf_dir: str, book_id: int = 5)
     """Per hour of slot_start: rows, positives, mean estimate and divergence."""
     fields = feature_fields_of(tables.frames(spark, sf_dir), FEATURES)
     model = _book_model(spark, sf_dir, book_id)
-    base = output_dir(spark, "stream_hourly")
+    base = output_dir(spark, "stream_hourly", sf_dir)
     table = f"{base}/hours"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -178,7 +184,7 @@ def stream_dedupe_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     The ids seen so far live in the query's state store (checkpointed), so
     the guarantee holds across restarts.
     """
-    base = output_dir(spark, "stream_dedupe")
+    base = output_dir(spark, "stream_dedupe", sf_dir)
     src = frame_stream(spark, table_path(sf_dir, "room_frames")).dropDuplicates(["id"])
     run_to_end(src, f"{base}/checkpoint", sink=f"{base}/frames")
     return spark.read.schema(FRAMES).parquet(f"{base}/frames")
@@ -200,7 +206,7 @@ def run_label_stream(spark: SparkSession, source: str, base: str) -> DataFrame:
 
 def stream_label_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label revisions from a stream merged into the current-labels table per batch."""
-    return run_label_stream(spark, table_path(sf_dir, "presence_labels"), output_dir(spark, "stream_labels"))
+    return run_label_stream(spark, table_path(sf_dir, "presence_labels"), output_dir(spark, "stream_labels", sf_dir))
 
 
 MIN_FRAMES = 20
@@ -210,12 +216,10 @@ MIN_RATE = 0.3
 def home_day_stream(frames: DataFrame) -> DataFrame:
     """Per home and UTC day: distinct on-time valid frames and positives.
 
-    De-duplication keys on (id, slot_start) so the watermark can expire the
-    ids of old days; copies share slot_start, and with arrival in loaded_at
-    order the watermark never passes an on-time row's slot.
+    Rows and their copies may arrive in any order, so the ids seen stay in the
+    state store, on disk (:func:`run_to_end`).
     """
-    ok = on_time(frames).withWatermark("slot_start", f"{LATE_AFTER_DAYS * 24 + 1} hours")
-    once = ok.dropDuplicates(["id", "slot_start"])
+    once = on_time(frames).dropDuplicates(["id"])
     return once.groupBy("home_id", F.window("slot_start", "1 day")).agg(
         F.count(F.lit(1)).alias("frames"), F.sum("target").cast("long").alias("positives")
     ).select("home_id", F.to_date(utc_hour_start(F.col("window.start"))).alias("_d"),
@@ -224,7 +228,7 @@ def home_day_stream(frames: DataFrame) -> DataFrame:
 
 def stream_home_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Home-days with at least 20 distinct frames and a false-negative rate of 0.3 or more."""
-    base = output_dir(spark, "stream_alerts")
+    base = output_dir(spark, "stream_alerts", sf_dir)
     table = f"{base}/home_days"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
