@@ -216,12 +216,13 @@ def score_candidates(
     features: Sequence[str],
     sample_rows: int = 0,
     route: str = "auto",
+    runs: int = 1,
 ) -> DataFrame:
-    """Exact scores of the candidate patterns, by the cheaper route."""
+    """Exact scores of the candidate patterns, by the route that is cheaper for each run."""
     if sample is None:
         return candidates_by_ancestors(estimated_cells, None, features)
     if route == "auto":
-        per_run = max(1, sample_rows)
+        per_run = max(1, sample_rows // max(1, runs))
         route = "ancestors" if (1 << len(features)) <= per_run else "lca"
     if route == "lca":
         return candidates_by_lca(estimated_cells, sample, features, sample_rows)

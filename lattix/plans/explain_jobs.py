@@ -81,13 +81,23 @@ def explain_all_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.patterns.select(*TABLE_COLUMNS)
 
 
-def explain_per_home_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A separate false-negative explanation per home type (NULL type is its own group)."""
+def _explain_by(spark: SparkSession, sf_dir: str, attribute: str) -> DataFrame:
+    """A separate false-negative explanation per value of a home attribute (NULL is a group too)."""
     frames = tables.frames(spark, sf_dir)
-    homes = tables.homes(spark, sf_dir).select("home_id", "home_type")
+    homes = tables.homes(spark, sf_dir).select("home_id", attribute)
     rows = frames.join(homes, "home_id", "left")
-    model = explain(rows, "target", FEATURES, run_col="home_type")
-    return model.patterns.select("home_type", *TABLE_COLUMNS)
+    model = explain(rows, "target", FEATURES, run_col=attribute)
+    return model.patterns.select(attribute, *TABLE_COLUMNS)
+
+
+def explain_per_home_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the model misses occupancy, for each type of home."""
+    return _explain_by(spark, sf_dir, "home_type")
+
+
+def explain_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the model misses occupancy, for each region."""
+    return _explain_by(spark, sf_dir, "region")
 
 
 READING_BINS = [f"{r}_bin" for r in READINGS]
@@ -173,7 +183,7 @@ def explain_labelled_false_negatives(spark: SparkSession, sf_dir: str) -> DataFr
     out = output_dir(spark, "explain_labelled_fn")
     frames = deduplicated_frames(spark, sf_dir)
     labels = _labels_now(spark, sf_dir)
-    rows = explain_input(frames, error_outcomes(frames, labels), tables.homes(spark, sf_dir))
+    rows = explain_input(frames, labels, tables.homes(spark, sf_dir))
     rows.write.mode("overwrite").parquet(f"{out}/explain_input")
     ready = spark.read.parquet(f"{out}/explain_input")
     feats = [*FEATURES, *HOME_FEATURES]
@@ -185,8 +195,7 @@ def explain_labelled_false_negatives(spark: SparkSession, sf_dir: str) -> DataFr
 def explain_false_positives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the model raises false positives, from outcomes derived from labels."""
     frames = deduplicated_frames(spark, sf_dir)
-    outcomes = error_outcomes(frames, _labels_now(spark, sf_dir)).select("id", "fp")
-    rows = outcomes.join(frames.select("id", *FEATURES), "id", "inner")
+    rows = error_outcomes(frames, _labels_now(spark, sf_dir), FEATURES)
     model = explain(rows, "fp", FEATURES)
     model.save(output_dir(spark, "explain_fp"), "fp")
     return model.patterns.select(*TABLE_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,10 +82,13 @@ def merge_presence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_labels(spark, path)
 
 
-def error_outcomes(frames: DataFrame, labels: DataFrame) -> DataFrame:
-    """fp/fn per frame from its prediction and its current label (both 0 or 1)."""
+def error_outcomes(frames: DataFrame, labels: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """fp/fn per frame from its prediction and its current label (both 0 or 1).
+
+    ``carried`` names frame columns to keep, so that no later step joins the frames again.
+    """
     lab = labels.where(F.col("occupied").isin(0, 1)).select(F.col("frame_id").alias("id"), "occupied")
-    fr = frames.where(F.col("pred").isin(0, 1)).select("id", "pred")
+    fr = frames.where(F.col("pred").isin(0, 1)).select("id", "pred", *carried)
     j = fr.join(lab, "id", "inner")
     return j.select(
         "id",
@@ -91,6 +96,7 @@ def error_outcomes(frames: DataFrame, labels: DataFrame) -> DataFrame:
         "occupied",
         ((F.col("pred") == 1) & (F.col("occupied") == 0)).cast("int").alias("fp"),
         ((F.col("pred") == 0) & (F.col("occupied") == 1)).cast("int").alias("fn"),
+        *carried,
     )
 
 
@@ -105,18 +111,18 @@ def derive_error_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return error_outcomes(deduplicated_frames(spark, sf_dir), _labels_now(spark, sf_dir))
 
 
-def explain_input(frames: DataFrame, outcomes: DataFrame, homes: DataFrame) -> DataFrame:
+def explain_input(frames: DataFrame, labels: DataFrame, homes: DataFrame) -> DataFrame:
     """One row per labelled frame: features, home attributes, target = fn."""
-    feats = frames.select("id", "home_id", *FEATURES)
+    outcomes = error_outcomes(frames, labels, ["home_id", *FEATURES])
     h = homes.select("home_id", "region", "home_type")
-    rows = outcomes.select("id", "fn").join(feats, "id", "inner").join(h, "home_id", "left")
+    rows = outcomes.join(h, "home_id", "left")
     return rows.select("id", *FEATURES, "region", "home_type", F.col("fn").cast("int").alias("target"))
 
 
 def prepare_explain_input(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The explain-ready table, written (replacing the previous one) and read back."""
     frames = deduplicated_frames(spark, sf_dir)
-    rows = explain_input(frames, error_outcomes(frames, _labels_now(spark, sf_dir)), tables.homes(spark, sf_dir))
+    rows = explain_input(frames, _labels_now(spark, sf_dir), tables.homes(spark, sf_dir))
     path = clean_path(output_dir(spark, "explain_input", sf_dir), "fn_input")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -125,9 +131,8 @@ def prepare_explain_input(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_disagreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Frames whose exported flag differs from the flag derived from their label."""
     frames = deduplicated_frames(spark, sf_dir)
-    outcomes = error_outcomes(frames, _labels_now(spark, sf_dir))
-    exported = frames.where(F.col("target").isin(0, 1)).select("id", "target")
-    j = exported.join(outcomes, "id", "inner")
+    exported = frames.where(F.col("target").isin(0, 1))
+    j = error_outcomes(exported, _labels_now(spark, sf_dir), ["target"])
     return j.where(F.col("target") != F.col("fn")).select("id", "target", "fn", "pred", "occupied")
 
 

@@ -15,6 +15,7 @@ from lattix.operators import mining
 from lattix.operators.model import Q, RUN, estimate_by_run, model_table
 from lattix.plans.common import frame_cells, frame_fields, one_book, overall, valid_frames
 from lattix.schema import FEATURES
+from lattix.session import persist
 from lattix.sources import tables
 from lattix.sources.text import bind_outcome as bind
 
@@ -98,7 +99,7 @@ def candidate_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _root_candidates(spark: SparkSession, sf_dir: str):
     _, est, rate = _root_state(spark, sf_dir)
-    sample = _root_sample(spark, sf_dir, rate)
+    sample = persist(_root_sample(spark, sf_dir, rate))  # read by both sides of the scores
     return mining.candidates_by_lca(est, sample, FEATURES, SAMPLE)
 
 

@@ -40,13 +40,9 @@ from lattix.operators.mining import (
     score_candidates,
     select_pattern,
 )
-from lattix.operators.model import BROADCAST_ROWS, Q, RUN, Model, estimate_joined, model_table, qcol, sql_name
+from lattix.operators.model import Q, RUN, Model, checked_broadcast, estimate_joined, model_table, qcol, sql_name
 from lattix.session import persist
 
-# Groups whose thresholded reservoir came out short are redone exactly; this
-# many is already far beyond chance and means the thresholds do not fit.
-MAX_SHORT_GROUPS = 10_000
-
 # Runs are mapped to small integers on the driver; more than this many
 # independent tables in one call is a sign of a wrong run key.
 MAX_RUNS = 100_000
@@ -116,6 +112,13 @@ def _group_counts(cells: DataFrame, features: Sequence[str], partition: Sequence
     )
 
 
+def keep_partial_top(spark: SparkSession, size: int) -> None:
+    """Let tasks keep only their first ``size`` rows of each group before a shuffle, however many that is."""
+    limit = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(limit)) < size:
+        spark.conf.set(limit, size)
+
+
 def _first_by_u(rows: DataFrame, keys: Sequence, size: int) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("u").asc(), F.col("id").asc())
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
@@ -133,18 +136,17 @@ def threshold_reservoir(
     broadcast cell counts), so only about that many rows per group reach the
     shuffle instead of all of them.  A group that kept fewer than it needs,
     which happens with negligible probability, is recomputed without the
-    threshold, so the result is always exact.  When the cell table is too
-    large to broadcast, the window runs on all rows.
+    threshold, so the result is always exact.  A cell table too large to
+    broadcast is joined by the plan that the optimizer picks.
     """
+    keep_partial_top(rows.sparkSession, size)
     keys = [*partition, *features, "p"]
     key_cols = [qcol(k) for k in keys]
-    if 2 * n_cells > BROADCAST_ROWS:
-        return persist(_first_by_u(rows, key_cols, size))
     groups = _group_counts(cells, features, partition)
     if expected is None:
         expected = size + 6.0 * size**0.5 + 20.0
     groups = groups.withColumn("_t", F.least(F.lit(1.0), F.lit(expected) / F.col("n")))
-    g = F.broadcast(groups).alias("g")
+    g = checked_broadcast(groups, 2 * n_cells).alias("g")
     r = rows.alias("r")
     on = reduce(lambda x, y: x & y, [F.col(f"r.{sql_name(k)}").eqNullSafe(F.col(f"g.{sql_name(k)}")) for k in keys])
     kept = r.join(g, on, "inner").where(F.col("r.u") < F.col("g._t")).select("r.*")
@@ -154,25 +156,20 @@ def threshold_reservoir(
     g2 = groups.alias("g")
     on2 = reduce(lambda x, y: x & y, [F.col(f"g.{sql_name(k)}").eqNullSafe(F.col(f"c.{sql_name(k)}")) for k in keys])
     short = (
-        g2.join(F.broadcast(c), on2, "left")
+        g2.join(checked_broadcast(c, 2 * n_cells), on2, "left")
         .where(F.coalesce(F.col("c._k"), F.lit(0)) < F.least(F.col("g.n"), F.lit(size)))
         .select(*[F.col(f"g.{sql_name(k)}").alias(k) for k in keys])
     )
-    missing = short.limit(MAX_SHORT_GROUPS + 1).collect()
-    if not missing:
+    redo_keys = persist(short)
+    if redo_keys.isEmpty():
         return first
-    if len(missing) > MAX_SHORT_GROUPS:
-        # Far more short groups than chance allows: the thresholds do not fit
-        # this data, so take the plain window over all rows.
-        return persist(_first_by_u(rows, key_cols, size))
-    redo_keys = rows.sparkSession.createDataFrame(missing, short.schema)
-    rk = F.broadcast(redo_keys).alias("k")
+    rk = redo_keys.alias("k")
     r2 = rows.alias("r")
     on3 = reduce(lambda x, y: x & y, [F.col(f"r.{sql_name(k)}").eqNullSafe(F.col(f"k.{sql_name(k)}")) for k in keys])
     redo = _first_by_u(r2.join(rk, on3, "left_semi"), key_cols, size)
     f = first.alias("f")
     on4 = reduce(lambda x, y: x & y, [F.col(f"f.{sql_name(k)}").eqNullSafe(F.col(f"k.{sql_name(k)}")) for k in keys])
-    return persist(f.join(F.broadcast(redo_keys).alias("k"), on4, "left_anti").unionByName(redo))
+    return persist(f.join(redo_keys.alias("k"), on4, "left_anti").unionByName(redo))
 
 
 def prepare(
@@ -195,6 +192,8 @@ def prepare(
         rows = bound.select(F.lit(0).cast("int").alias(RUN), *cols)
     else:
         run_field = next(f for f in bound.schema.fields if f.name == run_col)
+        # Often the result of a join: written once, narrow, and read by every step below.
+        bound = persist(bound)
         values = [r[0] for r in bound.select(qcol(run_col)).distinct().limit(MAX_RUNS + 1).collect()]
         if len(values) > MAX_RUNS:
             raise ValueError(f"more than {MAX_RUNS} runs")
@@ -378,7 +377,7 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
         sample = draw_sample(prep, models, active, settings.sample_size,
                              exact=any(states[r].saturated for r in active), prefer=settings.prefer)
         sample_rows = settings.sample_size * len(active)
-    candidates = score_candidates(cells, sample, prep.features, sample_rows, settings.route)
+    candidates = score_candidates(cells, sample, prep.features, sample_rows, settings.route, len(active))
     chosen = select_pattern(candidates, models, prep.features, len(active)).collect()
     return {r[RUN]: r.asDict() for r in chosen}
 

@@ -31,7 +31,7 @@ def _timestamp_text(c: Column) -> Column:
 def _double_text(c: Column) -> Column:
     """The shortest decimal form that reads back to the same number, never with an exponent."""
     short = c.cast("string")
-    digits = F.regexp_replace(F.regexp_replace(short, "E.*$", ""), "[-.]|\\.0$", "")
+    digits = F.regexp_replace(F.regexp_replace(short, "E.*$", ""), "\\.0$|[-.]", "")
     power = F.regexp_extract(short, "E(-?[0-9]+)$", 1)
     power = F.when(power != "", power).otherwise("0").cast("int")
     sign = F.when(short.startswith("-"), F.lit("-")).otherwise(F.lit(""))
