@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 _TWO_32 = 4294967296.0
 
 
-def seeded_uniform(id_col: Column, seed: int = 0) -> Column:
+def seeded_uniform(id_col: Column, seed: int | Column = 0) -> Column:
     """u in [0, 1): first 8 hex digits of md5('<seed>:<id>') over 2^32.
 
     Equal ids get equal numbers, so copies of a row always agree.
     """
-    text = F.concat(F.lit(f"{seed}:"), id_col.cast("string"))
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    text = F.concat(seed.cast("string"), F.lit(":"), id_col.cast("string"))
     head = F.substring(F.md5(text), 1, 8)
     return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(_TWO_32)

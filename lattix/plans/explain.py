@@ -108,13 +108,15 @@ def explain(
     state_dir: str | None = None,
     stop_after_round: int | None = None,
     drop_invalid: bool = True,
+    seed_by_run: bool = False,
 ) -> Explanation:
     """Mine, fit and return explanation tables of ``outcome`` over ``features``.
 
     Rows whose outcome is not 0 or 1 are set aside (or rejected when
     ``drop_invalid`` is False).  Saved state below ``state_dir`` is taken up
     only by a run of the same input, outcome, features and settings.  With ``run_col`` one table is built per
-    value of that column, all in the same Spark jobs.
+    value of that column, all in the same Spark jobs; with ``seed_by_run`` the
+    n-th value's samples are drawn with seed n (from 0).
     """
     settings = settings or Settings()
     if features is None:
@@ -132,7 +134,8 @@ def explain(
         qcol(outcome).cast("double").alias("p"),
         *([qcol(run_col)] if run_col else []),
     )
-    prep = prepare(bound, list(names), run_col, settings.sample_size, settings.seed)
+    seed = F.col(RUN) if seed_by_run else settings.seed
+    prep = prepare(bound, list(names), run_col, settings.sample_size, seed)
     if state_dir is not None:
         state_dir = f"{state_dir.rstrip('/')}/{fingerprint(prep, names, outcome, settings)}"
     states = train(prep, settings, state_dir, stop_after_round)

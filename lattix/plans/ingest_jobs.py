@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lattix.functions.dates import utc_date
 from lattix.operators.labels import current_labels, merge_into
 from lattix.plans.common import deduplicated_frames
 from lattix.schema import FEATURES
-from lattix.session import output_dir
+from lattix.session import output_dir, persist
 from lattix.sources import tables
 from lattix.sources.sinks import snapshot
-from lattix.sources.text import as_text
+from lattix.sources.text import as_text, read_csv, write_csv
+from lattix.sources.versioned import latest, write_next
 
 KEYS = ["id", "home_id", "slot_start"]
 
@@ -70,6 +72,45 @@ def read_frames_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return as_text(tables.frames(spark, sf_dir))
 
 
+def firmware_version(firmware: F.Column) -> F.Column:
+    """One spelling for texts that differ by case or by white space at either end."""
+    return F.lower(F.regexp_replace(firmware, "(?U)^[\\s\u00a0]+|[\\s\u00a0]+$", ""))
+
+
+def extend_codes(spark: SparkSession, path: str, seen: DataFrame) -> DataFrame:
+    """The persisted dictionary (version, code) with new versions added.
+
+    ``seen`` has each version and the ``day`` on which it was first loaded; new
+    versions get the next free codes by day, then text.  Codes never change.
+    """
+    known = latest(spark, path)
+    if known is not None:
+        seen = seen.join(known, "version", "left_anti")
+    first = 0 if known is None else (known.agg(F.max("code")).first()[0] + 1)
+    # One row for each firmware version, few at any number of frames.
+    number = F.row_number().over(Window.orderBy("day", "version")) - 1
+    new = persist(seen.select("version", (number + first).cast("int").alias("code")))
+    if known is not None and new.isEmpty():
+        return known
+    write_next(new if known is None else known.unionByName(new), path)
+    return latest(spark, path)
+
+
+def encode_frame_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid frames with whole-number features only, written as a header CSV and read back."""
+    out = output_dir(spark, "coded_frames", sf_dir)
+    frames = tables.frames(spark, sf_dir).where(F.col("target").isin(0, 1))
+    frames = frames.withColumn("version", firmware_version(F.col("firmware")))
+    seen = frames.where(F.col("version").isNotNull()).groupBy("version").agg(F.min(utc_date(F.col("loaded_at"))).alias("day"))
+    codes = extend_codes(spark, clean_path(out, "firmware_codes"), seen)
+    coded = frames.dropDuplicates(["id"]).join(codes, "version", "left").select(
+        "id", *[F.col("code").alias(f) if f == "firmware" else F.col(f) for f in FEATURES], "target"
+    )
+    path = clean_path(out, "frames_csv")
+    write_csv(coded, path)
+    return read_csv(spark, path, coded.schema)
+
+
 def parquet_snapshot(spark: SparkSession, sf_dir: str, name: str = "frames") -> DataFrame:
     """The frame export saved as a named snapshot and read back."""
     return snapshot(tables.frames(spark, sf_dir), output_dir(spark, "snapshots"), name)

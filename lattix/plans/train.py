@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,7 +177,7 @@ def prepare(
     features: Sequence[str],
     run_col: str | None = None,
     sample_size: int | None = DEFAULT_SAMPLE,
-    seed: int = 0,
+    seed: int | Column = 0,
 ) -> Prepared:
     """Persist cells and sample reservoir of bound rows ``(id, features, p)``.
 
@@ -323,6 +323,7 @@ class RunState:
     kl: dict[int, float] = field(default_factory=dict)
     finished: bool = False
     saturated: bool = False  # some estimate equals its rows' outcome exactly
+    fitted: dict[int, list[dict]] = field(default_factory=dict)  # the table as fitted after each pattern
 
 
 def _root(fields: Sequence[T.StructField]) -> dict:
@@ -359,6 +360,8 @@ def fit_runs(prep: Prepared, states: dict[int, RunState], active: list[int], set
         st.kl[last] = row["kl"]
         st.saturated = bool(row["saturated"])
         report[row[RUN]] = (row["steps"], row["converged"])
+    for r in report:
+        states[r].fitted[max(p["id"] for p in states[r].patterns)] = [dict(p) for p in states[r].patterns]
     return report
 
 
@@ -480,12 +483,17 @@ def train(
     settings: Settings | None = None,
     state_dir: str | None = None,
     stop_after_round: int | None = None,
+    initial: dict[int, RunState] | None = None,
 ) -> dict[int, RunState]:
-    """Run the whole explanation for every run; resumable from ``state_dir``."""
+    """Run the whole explanation for every run; resumable from ``state_dir``.
+
+    Runs begin with their root alone, or with the tables in ``initial``.
+    """
     settings = settings or Settings()
     spark = prep.cells.sparkSession
     all_runs = list(range(len(prep.runs)))
     states = {r: RunState(patterns=[_root(prep.feature_fields)]) for r in all_runs}
+    states.update(initial or {})
     start = 1
     if state_dir is not None:
         loaded = load_state(spark, state_dir, prep.feature_fields)
