@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pairs compared at a time.
-PAIRS = 1 << 20
+PAIRS = 1 << 18
 _CELL = ["_key", "_i", "_j"]
 
 
@@ -89,16 +89,20 @@ def pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield left, right
 
 
-def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``n`` rows the first row that it reaches over the given links."""
-    label = np.arange(n)
+def join(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``label`` (for each row the first one that it reaches) after more links."""
+    open_ = label[left] != label[right]
+    left, right = left[open_], right[open_]
     while len(left):
-        least = np.minimum(label[left], label[right])
-        np.minimum.at(label, label[left], least)
-        np.minimum.at(label, label[right], least)
-        label = label[label]
+        a, b = label[left], label[right]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
         open_ = label[left] != label[right]
         left, right = left[open_], right[open_]
-    while (label != label[label]).any():
-        label = label[label]
     return label
+
+
+def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that it reaches over the given links."""
+    return join(np.arange(n), left, right)

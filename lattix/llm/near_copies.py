@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattix.llm.batches import by_bytes
-from lattix.llm.blocks import bounds, cells, pairs, roots, whole_cells
+from lattix.llm.blocks import bounds, cells, join, pairs, roots, whole_cells
 from lattix.llm.components import connected_components
 from lattix.llm.tables import store
 from lattix.llm.words import mix, ngram_hashes, word_hashes
@@ -110,7 +110,8 @@ def _likely_links(batches):
     least = least_matches()
     for table in whole_cells(batches):
         values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-        ids, found = table.column("id").to_numpy(), []
+        ids = table.column("id").to_numpy()
+        root = np.arange(len(ids))
         for left, right in pairs(table):
             same = np.zeros(len(left), np.int32)
             for step, most in enumerate(least):
@@ -118,8 +119,7 @@ def _likely_links(batches):
                 same += (values[left, part] == values[right, part]).sum(1, dtype=np.int32)
                 go = same >= most
                 left, right, same = left[go], right[go], same[go]
-            found.append((left, right))
-        root = roots(len(ids), *(np.concatenate(x) for x in zip(*found)))
+            root = join(root, left, right)
         linked = np.flatnonzero(root != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
