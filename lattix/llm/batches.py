@@ -30,3 +30,5 @@ def by_bytes(batch: pa.RecordBatch, columns: list[str], limit: int = BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    # Workers wait for their next task with what they hold now.
+    pa.default_memory_pool().release_unused()

@@ -62,6 +62,7 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         last = tuple(k[-1] for k in keys)
     if kept:
         yield pa.Table.from_batches(kept).combine_chunks()
+    pa.default_memory_pool().release_unused()
 
 
 def bounds(table: pa.Table) -> np.ndarray:

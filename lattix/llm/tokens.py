@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 from lattix.llm.batches import text_array
 
-#: Pieces that a worker remembers; beyond them it starts afresh.
-REMEMBERED = 800_000
+#: Pieces that a worker remembers; beyond them it keeps those of its latest texts.
+REMEMBERED = 400_000
 
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -73,8 +73,6 @@ class Encoder:
         """The pieces' ids one after another, and how many each has."""
         coded = pieces.dictionary_encode()
         distinct, known = coded.dictionary.to_pylist(), self._known
-        if len(known) > REMEMBERED:
-            known.clear()
         new = [p for p in distinct if p not in known]
         easy = [p for p in new if _WORD.match(p)]
         for at in range(0, len(easy), _JOINED):
@@ -84,6 +82,8 @@ class Encoder:
         for piece, made in zip(hard, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             known[piece] = np.array(made.ids, np.uint32).tobytes()
         stored = [known[p] for p in distinct]
+        if len(known) > REMEMBERED:
+            self._known = dict(zip(distinct, stored))
         ids = np.frombuffer(b"".join(stored), np.uint32)
         lengths = np.fromiter(map(len, stored), np.int64, len(stored)) // 4
         codes = coded.indices.to_numpy()
