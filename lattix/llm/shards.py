@@ -50,9 +50,10 @@ class WaveletMatrix:
             ones = (row & row.dtype.type(1 << (digits - 1 - k))) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[k, : len(packed)] = packed
-            low = row[~ones]
+            # Taking by position is several times faster than by mask.
+            low = row.take(np.flatnonzero(~ones))
             zeros.append(len(low))
-            row = np.concatenate([low, row[ones]])
+            row = np.concatenate([low, row.take(np.flatnonzero(ones))])
         sums = _ONES[planes].reshape(digits, -1, BLOCK).sum(2, dtype=np.uint32) if width else np.zeros((digits, 0))
         counts = np.zeros((digits, width // BLOCK + 1), np.uint32)
         np.cumsum(sums, axis=1, out=counts[:, 1:])
@@ -65,8 +66,8 @@ class WaveletMatrix:
         for k in range(digits - 1, -1, -1):
             ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").view(bool)
             above = np.empty_like(row)
-            above[~ones] = row[: self.zeros[k]]
-            above[ones] = row[self.zeros[k] :] | row.dtype.type(1 << (digits - 1 - k))
+            above[np.flatnonzero(~ones)] = row[: self.zeros[k]]
+            above[np.flatnonzero(ones)] = row[self.zeros[k] :] | row.dtype.type(1 << (digits - 1 - k))
             row = above
         return row
 
