@@ -27,7 +27,7 @@ from lattix.llm.ranges import default_parts
 from lattix.llm.words import mix, word_hashes
 from lattix.session import output_dir, table_path
 
-ORDER = 2
+ORDER = 3
 #: Tokens that a task counts at once before it sends the sums on.
 COUNTED = 5_000_000
 #: Words are told apart by 48 bits; the first two numbers stand for a text's begin and end.

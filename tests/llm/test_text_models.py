@@ -76,6 +76,13 @@ def test_language_model_counts_and_gain(spark, documents, tmp_path):
     assert score > 0.95 * base
 
 
+def test_words_further_back_count(spark, tmp_path):
+    texts = ["x b c", "y b d"] * 5
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path))
+    right, wrong = (model.score_tokens(pa.array([t]))[0]["score"][2] for t in ("x b c", "x b d"))
+    assert right > wrong + 0.1
+
+
 def test_language_model_of_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(empty, str(tmp_path))
