@@ -6,23 +6,29 @@ sources at once in their target proportions, begins and ends that block.
 Serving the earliest deadline among the released blocks meets every deadline,
 so at no point of the mix is a source a whole block ahead or behind.
 
-With whole-number shares the ideal mix repeats: after each period every source
-has read exactly its share.  A source that runs out leaves its time to the
-others.  So there are at most two kinds of period for each source and one
-more, each is scheduled once, and every block finds its own place from them.
+Times are exact for any weights.  A source that runs out leaves its time to the
+others.  The schedule is made on the driver from one row for each source, in
+one step for each block; documents then find the turn of their block by a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from bisect import bisect_right
+from fractions import Fraction
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattix.llm.ranges import default_parts
 from lattix.llm.tables import store
 from lattix.session import table_path
 
-#: Characters in a block, and blocks in a period of all sources (about).
-BLOCK_CHARS, PERIOD = 100_000, 100
+#: Characters in a block.
+BLOCK_CHARS = 100_000
 
 
 def source_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
@@ -60,95 +66,70 @@ def source_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     )
 
 
-def target_shares(sources: DataFrame, weights: dict[str, float] | None, period: int) -> DataFrame:
-    """source, blocks and its share: blocks in each period, one at least.
+def target_weights(blocks: dict[str, int], weights: dict[str, float] | None) -> dict[str, float]:
+    """The weight of each source, given its number of blocks.
 
     Sources without a weight in ``weights`` get that of the least one.  With no
     weights, a source counts by the square root of its volume, so that small
     ones are heard more often than their volume alone would have them.
     """
     if weights:
-        known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        weight = F.coalesce(F.try_element_at(known, F.col("source")), F.lit(min(weights.values())))
-    else:
-        weight = F.sqrt("blocks")
-    sources = sources.withColumn("weight", weight.cast("double"))
-    every = Window.partitionBy(F.lit(0))  # one row for each source
-    share = F.greatest(F.round(period * F.col("weight") / F.sum("weight").over(every)), F.lit(1))
-    return sources.select("source", "blocks", share.cast("bigint").alias("share"))
-
-
-def _schedule(mix: Column, counts: Column) -> Column:
-    """The sources' numbers in the order in which a period reads ``counts`` blocks of them.
-
-    Times are exact: source i ends its j-th block when all have read
-    ``sum(min(counts, j * share / share_i))`` blocks.
-    """
-
-    def time(j: Column, share: Column) -> Column:
-        read = F.zip_with(counts, mix, lambda c, m: F.least(c * share, j * m.share))
-        return F.aggregate(read, F.lit(0).cast("bigint"), lambda a, x: a + x)
-
-    def window(j: Column, share: Column) -> Column:
-        release, deadline = F.floor(time(j, share) / share), F.ceil(time(j + 1, share) / share)
-        return F.struct(release.cast("bigint").alias("release"), deadline.cast("bigint").alias("deadline"))
-
-    windows = F.zip_with(
-        counts,
-        mix,
-        lambda c, m: F.when(c > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), c - 1), lambda j: window(j, m.share))),
-    )
-    slots = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    start = F.struct(
-        windows.alias("windows"),
-        F.transform(counts, lambda c: F.lit(0)).alias("read"),
-        F.array().cast("array<int>").alias("order"),
-    )
-
-    def step(state: Column, slot: Column) -> Column:
-        due = F.zip_with(state.windows, state.read, lambda w, r: F.get(w, r))
-        due = F.transform(due, lambda w, i: F.when(w.release <= slot, F.struct(w.deadline.alias("deadline"), i.alias("i"))))
-        chosen = F.array_min(due).i
-        return F.struct(
-            state.windows.alias("windows"),
-            F.transform(state.read, lambda r, i: F.when(i == chosen, r + 1).otherwise(r)).alias("read"),
-            F.concat(state.order, F.array(chosen)).alias("order"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(0).cast("bigint"), slots - 1), start, step, lambda s: s.order)
+        least = min(weights.values())
+        return {source: weights.get(source, least) for source in blocks}
+    return {source: math.sqrt(n) for source, n in blocks.items()}
 
 
-def period_places(shares: DataFrame) -> DataFrame:
-    """For each source, the kinds of period with the places of its blocks in them.
+def schedule(blocks: list[int], weights: list[float]) -> list[np.ndarray]:
+    """For each source, the turns at which the mix reads its blocks.
 
-    ``kinds`` holds, in order, the first period of each kind, the blocks read
-    before it, the blocks in each such period and the source's slots there.
+    Sources of weight 0 are read after all others, in equal shares.
     """
-    mix = shares.agg(F.array_sort(F.collect_list(F.struct("source", "blocks", "share"))).alias("mix"))
-    full = F.transform("mix", lambda m: F.floor(m.blocks / m.share).cast("bigint"))
-    changes = F.array_distinct(F.concat(F.array(F.lit(0).cast("bigint")), full, F.transform(full, lambda u: u + 1)))
-    kinds = mix.select("mix", F.explode(changes).alias("first"))
-
-    def read(periods: Column) -> Column:
-        return F.transform("mix", lambda m: F.least(m.blocks, periods * m.share))
-
-    total = lambda a: F.aggregate(a, F.lit(0).cast("bigint"), lambda x, y: x + y)
-    counts = F.zip_with(read(F.col("first") + 1), read(F.col("first")), lambda a, b: a - b)
-    kinds = kinds.withColumns({"counts": counts, "before": total(read(F.col("first")))}).filter(total(F.col("counts")) > 0)
-    kinds = kinds.withColumn("order", _schedule(F.col("mix"), F.col("counts")))
-    slots = kinds.select("mix", "first", "before", F.size("order").alias("size"), F.posexplode("order").alias("slot", "i"))
-    slots = slots.withColumn("source", F.get("mix", F.col("i")).source)
-    share = F.get("mix", F.col("i")).share
-    of_kind = slots.groupBy("source", share.alias("share"), "first", "before", "size").agg(
-        F.array_sort(F.collect_list("slot")).alias("slots")
-    )
-    kind = F.struct("first", "before", "size", "slots")
-    return of_kind.groupBy("source", "share").agg(F.array_sort(F.collect_list(kind)).alias("kinds"))
-
-
-def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS, period: int = PERIOD
-) -> DataFrame:
+    turns = [np.zeros(n, np.int64) for n in blocks]
+    some = [i for i, w in enumerate(weights) if w > 0]
+    none = [i for i, w in enumerate(weights) if not w > 0]
+    _serve(some, blocks, [Fraction(w) for w in weights], turns, 0)
+    _serve(none, blocks, [Fraction(1)] * len(blocks), turns, sum(blocks[i] for i in some))
+    return turns
+
+
+def _serve(sources: list[int], blocks: list[int], weights: list[Fraction], turns: list[np.ndarray], turn: int) -> None:
+    """Fills in the turns of ``sources``, from ``turn`` on."""
+    unit = math.lcm(*(weights[i].denominator for i in sources))
+    share = {i: int(weights[i] * unit) for i in sources}
+    # Sources run out in this order; after each, what they held and the shares still read.
+    out = sorted((Fraction(blocks[i], share[i]), i) for i in sources)
+    ends, held, left = [end for end, _ in out], [0], [sum(share.values())]
+    for _, i in out:
+        held.append(held[-1] + blocks[i])
+        left.append(left[-1] - share[i])
+    phase = dict.fromkeys(sources, 0)
+
+    def window(i: int, block: int) -> tuple[int, int]:
+        """Between which turns the ideal mix reads a block."""
+        at = []
+        for read in (block, block + 1):
+            k = phase[i]
+            if k < len(ends) and ends[k].numerator * share[i] <= read * ends[k].denominator:
+                k = phase[i] = bisect_right(ends, Fraction(read, share[i]), k)
+            at.append((held[k] * share[i] + read * left[k], share[i]))
+        return at[0][0] // at[0][1], -(-at[1][0] // at[1][1])
+
+    waiting, due = [], []
+    for i in sources:
+        release, deadline = window(i, 0)
+        heappush(waiting, (release, deadline, i, 0))
+    for slot in range(held[-1]):
+        while waiting and waiting[0][0] <= slot:
+            _, deadline, i, block = heappop(waiting)
+            heappush(due, (deadline, i, block))
+        _, i, block = heappop(due)
+        turns[i][block] = turn + slot
+        if block + 1 < blocks[i]:
+            release, deadline = window(i, block + 1)
+            heappush(waiting, (release, deadline, i, block + 1))
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Every document's place in a mix that holds to the sources' target weights.
 
     Returns doc_id, source (null: empty), ``block`` (number of the block in its
@@ -159,16 +140,19 @@ def mix_sources(
     out: when a source runs out the others share its time in proportion.
     """
     blocks = source_blocks(docs, block_chars)
-    sources = store(blocks.groupBy("source").agg(F.max("blocks").alias("blocks")), "mixed_sources")
-    places = period_places(target_shares(sources, weights, period))
-    # At most 2 x sources + 1 kinds of period, whatever the number of documents.
-    found = blocks.join(F.broadcast(places), "source")
-    number = F.floor(F.col("block") / F.col("share"))
-    kind = F.element_at(F.filter("kinds", lambda k: k.first <= number), -1)
-    found = found.withColumns({"kind": kind, "number": number})
-    slot = F.get(F.col("kind.slots"), F.col("block") % F.col("share"))
-    turn = F.col("kind.before") + (F.col("number") - F.col("kind.first")) * F.col("kind.size") + slot
-    return found.select("doc_id", "source", "block", turn.cast("bigint").alias("turn"), "place")
+    # One row for each source.
+    sources = dict(sorted(blocks.groupBy("source").agg(F.max("blocks")).collect()))
+    counts = list(sources.values())
+    turns = schedule(counts, list(target_weights(sources, weights).values()))
+    table = pa.table(
+        {
+            "source": pa.array(list(sources), pa.string()).take(pa.array(np.repeat(np.arange(len(counts)), counts), pa.int64())),
+            "block": pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, counts)]), pa.int64()),
+            "turn": pa.array(np.concatenate([np.zeros(0, np.int64), *turns]), pa.int64()),
+        }
+    )
+    found = blocks.join(docs.sparkSession.createDataFrame(table), ["source", "block"])
+    return found.select("doc_id", "source", "block", "turn", "place")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

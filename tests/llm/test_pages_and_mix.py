@@ -84,6 +84,16 @@ def _ideal(blocks, shares, turn):
     return {k: min(Fraction(blocks[k]), time * shares[k]) for k in blocks}
 
 
+def _assert_less_than_a_block_off(order, blocks, weights):
+    """``order`` has the source read at each turn."""
+    read = collections.Counter()
+    for turn, source in enumerate(order, 1):
+        read[source] += 1
+        ideal = _ideal(blocks, weights, turn)
+        assert all(abs(ideal[k] - read[k]) < 1 for k in blocks)
+    assert read == blocks
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_no_source_is_a_block_off(spark, weighted):
     random.seed(6)
@@ -91,17 +101,29 @@ def test_no_source_is_a_block_off(spark, weighted):
     docs = [(i, k, "x" * 10, 1) for i, k in enumerate(k for k in blocks for _ in range(blocks[k]))]
     weights = {k: random.random() + 0.1 for k in list(blocks)[:4]} if weighted else None
     table = spark.createDataFrame(docs, "doc_id long, source string, text string, turn int")
-    found = mixing.mix_sources(table, weights, block_chars=10, period=30).collect()
-    sources = spark.createDataFrame(list(blocks.items()), "source string, blocks long")
-    shares = {r.source: r.share for r in mixing.target_shares(sources, weights, 30).collect()}
+    found = mixing.mix_sources(table, weights, block_chars=10).collect()
+    exact = {k: Fraction(weights.get(k, min(weights.values())) if weighted else blocks[k] ** 0.5) for k in blocks}
     order = sorted(found, key=lambda r: r.turn)
     assert [r.turn for r in order] == list(range(len(docs)))
     read = collections.Counter()
-    for turn, r in enumerate(order, 1):
+    for r in order:
         assert r.block == read[r.source]
         read[r.source] += 1
-        ideal = _ideal(blocks, shares, turn)
-        assert all(abs(ideal[k] - read[k]) < 1 for k in blocks)
+    _assert_less_than_a_block_off([r.source for r in order], blocks, exact)
+
+
+@pytest.mark.parametrize(
+    "blocks, weights",
+    [([900, 9], [0.999, 0.001]), ([200] + [2] * 60, [0.039] + [0.961 / 60] * 60), ([300, 1, 40, 7], [1e-3, 5.0, 0.3, 0.3])],
+)
+def test_small_weights_hold_exactly(blocks, weights):
+    turns = mixing.schedule(blocks, weights)
+    order = [k for _, k in sorted((t, k) for k, of_source in enumerate(turns) for t in of_source.tolist())]
+    _assert_less_than_a_block_off(order, dict(enumerate(blocks)), {k: Fraction(w) for k, w in enumerate(weights)})
+
+
+def test_sources_of_no_weight_come_last():
+    assert [t.tolist() for t in mixing.schedule([2, 1, 2], [0.0, 1.0, 0.0])] == [[1, 3], [0], [2, 4]]
 
 
 def test_mix_keeps_odd_documents(spark):
