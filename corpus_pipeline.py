@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near-copies stays, the
 sources are mixed to their target weights, and what is left is packed into
-training sequences.  Each stage's result is a Parquet table that the next one
+training sequences that follow the mix.  Each stage's result is a Parquet table that the next one
 reads, so a stage that fails is repeated alone.
 """
 
@@ -19,6 +19,10 @@ from lattix.llm.toxicity import THRESHOLD, ToxicityModel
 from lattix.session import table_path
 
 
+#: Turns of the mix that are packed together: some 500 sequences, enough to fill them well.
+STRETCH = 20
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted toxic; the classifier learns from all labels."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
@@ -33,16 +37,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mix: part files, and rows in them, follow one another."""
+    """All documents in the order of the mix, with the ``turn`` at which it reads them."""
     places = mix_sources(docs).groupBy("doc_id").agg(F.min(F.struct("turn", "place")).alias("_at"))
-    placed = docs.join(places, "doc_id", "left")
+    placed = docs.join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     ordered = placed.repartitionByRange("_at", "doc_id").sortWithinPartitions("_at", "doc_id")
-    return ordered.select(*docs.columns)
+    return ordered.select(*docs.columns, F.col("_at.turn").alias("turn"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack(docs, default_tokenizer()).drop("tokens")
+    """Where each piece lies; sequences read in order hold to the sources' weights from stretch to stretch."""
+    return pack(docs, default_tokenizer(), stretch=F.floor(F.col("turn") / STRETCH)).drop("tokens")
 
 
 STAGES = [

@@ -5,6 +5,9 @@ with the least room that still holds it.  Documents of equal length are
 interchangeable, so the packing is worked out on how many there are of each
 length: a table no longer than a sequence, whatever the size of the corpus.
 Each document then finds its place by its rank among those of its length.
+
+Documents that come in an order worth keeping are packed stretch by stretch:
+only those of one stretch share sequences, which are numbered along the order.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattix.llm.batches import by_bytes
 from lattix.llm.ranges import default_parts
+from lattix.llm.tables import store
 from lattix.llm.tokens import encoder, read_tokenizer
 from lattix.session import output_dir, table_path
 
@@ -101,6 +105,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int = SEQUEN
     Of a cut document the first piece may be shorter.  Null texts are empty:
     their one piece is the ``end`` id.  ``tokens`` holds the ids as
     little-endian unsigned 32-bit numbers, ``ids_crc32`` their CRC-32.
+    ``stretch`` is the document's.
     """
     coded = read_tokenizer(tokenizer)
 
@@ -120,57 +125,77 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int = SEQUEN
                 tokens = [raw[a:b].tobytes() for a, b in zip(at, at + length)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(doc)),
+                        *(batch.column(c).take(pa.array(doc)) for c in ("stretch", "doc_id")),
                         *(pa.array(x.astype(np.int64)) for x in (piece, start, length)),
                         pa.array([zlib.crc32(t) for t in tokens], pa.int64()),
                         pa.array(tokens, pa.binary()),
                     ],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "tokens"],
+                    ["stretch", "doc_id", "piece", "start", "length", "ids_crc32", "tokens"],
                 )
 
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select(F.col("stretch").cast("bigint"), F.col("doc_id").cast("bigint"), "text")
     return docs.mapInArrow(
-        cut, "doc_id bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint, tokens binary"
+        cut, "stretch bigint, doc_id bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint, tokens binary"
     )
 
 
+def fit_stretches(totals: DataFrame, capacity: int) -> DataFrame:
+    """The places of ``best_fit`` for each stretch, its sequences numbered after those of earlier ones.
+
+    ``totals`` has stretch, length and count.
+    """
+    names = ["stretch", "_first", "_last", "_each", "_sequence", "_offset", "length"]
+
+    def fit(rows: pa.Table) -> pa.Table:
+        places = best_fit(dict(zip(rows["length"].to_pylist(), rows["count"].to_pylist())), capacity)
+        length, *rest = zip(*places)
+        return pa.table([pa.array(c, pa.int64()) for c in ([rows["stretch"][0].as_py()] * len(places), *rest, length)], names)
+
+    places = totals.groupBy("stretch").applyInArrow(fit, ", ".join(f"{c} bigint" for c in names))
+    places = store(places, "packed_places")
+    last = F.col("_sequence") + F.ceil((F.col("_last") - F.col("_first")) / F.col("_each"))
+    sizes = places.groupBy("stretch").agg(F.max(last).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("stretch")) - F.col("_n")  # one row for each stretch
+    places = places.join(sizes.select("stretch", earlier.alias("_earlier")), "stretch")
+    return places.withColumn("_sequence", F.col("_sequence") + F.col("_earlier")).drop("_earlier")
+
+
 def assign(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces that have a ``length``.
+    """Adds ``sequence_id`` and ``offset`` to pieces that have a ``stretch`` and a ``length``.
 
     The pieces must be stored, as they are read twice.  Ranks among pieces of
     one length are counted in many groups at once, so a common length never
     meets in one task.
     """
-    spark = pieces.sparkSession
+    alike = ["stretch", "length"]
     salts = default_parts(pieces)
     pieces = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    counts = pieces.groupBy("length", "_salt").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
+    counts = pieces.groupBy(*alike, "_salt").count()
+    before = F.sum("count").over(Window.partitionBy(*alike).orderBy("_salt")) - F.col("count")
     counts = counts.withColumn("_before", before).drop("count")
-    totals = dict(pieces.groupBy("length").count().collect())  # at most one row for each length up to capacity
-    places = spark.createDataFrame(
-        best_fit(totals, capacity),
-        "length bigint, _first bigint, _last bigint, _each bigint, _sequence bigint, _offset bigint",
-    )
-    within = Window.partitionBy("length", "_salt").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(counts, ["length", "_salt"])
+    places = fit_stretches(pieces.groupBy(*alike).count(), capacity)
+    within = Window.partitionBy(*alike, "_salt").orderBy("doc_id", "piece", "ids_crc32")
+    ranked = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(counts, [*alike, "_salt"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
-    # The places grow with the sequence length, not with the corpus.
+    # The places of a stretch grow with the sequence length, not with the corpus.
     at = F.col("_rank") - F.col("_first")
-    placed = ranked.join(F.broadcast(places), "length").filter((at >= 0) & (F.col("_rank") < F.col("_last")))
+    placed = ranked.join(places, alike).filter((at >= 0) & (F.col("_rank") < F.col("_last")))
     return placed.select(
-        *[c for c in pieces.columns if c != "_salt"],
+        *[c for c in pieces.columns if c not in ("_salt", "stretch")],
         (F.col("_sequence") + F.floor(at / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + at % F.col("_each") * F.col("length")).alias("offset"),
     )
 
 
-def pack(docs: DataFrame, tokenizer: str, end: int = 2, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end: int = 2, capacity: int = SEQUENCE_TOKENS, stretch: Column | None = None) -> DataFrame:
     """Documents as pieces with their tokens and their place in a training sequence.
 
     ``docs`` has ``doc_id`` and ``text``.  Sequences are filled without gaps
-    from offset 0 and hold ``capacity`` tokens at most.
+    from offset 0 and hold ``capacity`` tokens at most.  With ``stretch``, a
+    whole number for each document, sequences follow its order and none holds
+    documents of two stretches.
     """
+    docs = docs.withColumn("stretch", F.lit(0) if stretch is None else F.coalesce(stretch, F.lit(0)))
     stored = f"{output_dir(docs.sparkSession, 'packed_pieces')}/pieces"
     cut_pieces(docs, tokenizer, end, capacity).write.parquet(stored)
     return assign(docs.sparkSession.read.parquet(stored), capacity)
