@@ -31,9 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-copies, and all that have none."""
-    copies = near_copies(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near-copies, that with the smallest id, and all that have none."""
+    # Ids may repeat or be null, so rows are told apart by numbers of their own.
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    linked = store(near_copies(rows, "_row").filter("n_links > 0").select("_row", "class_id"), "linked_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = linked.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min(place).alias("_kept"))
+    copies = linked.join(kept.select("_kept._row"), "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
