@@ -143,16 +143,26 @@ def open_shard(name: str) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
     return WaveletMatrix(head["tokens"], head["zeros"], parts[0], parts[1]), parts[2], parts[3]
 
 
-def write_shards(docs: DataFrame, tokenizer: str, end: int, folder: str, digits: int = 16) -> DataFrame:
+def digits_of(coded: str, end: int) -> int:
+    """Binary digits of the largest id that a tokenizer, or the end, can give."""
+    read = json.loads(coded)
+    return max(end, *read["model"]["vocab"].values(), *(t["id"] for t in read.get("added_tokens") or [])).bit_length()
+
+
+def write_shards(docs: DataFrame, tokenizer: str, end: int, folder: str, digits: int | None = None) -> DataFrame:
     """Encode whole texts and write them to shard files in ascending doc_id order.
 
     Returns one row per file: its name, documents, tokens, and the number of
     tokens in all files before it.  ``digits`` is the number of binary digits
-    of the largest id.  Null texts are empty and keep their ``end`` id; rows
+    of an id, by default those that the largest one needs.  Null texts are empty and keep their ``end`` id; rows
     with a null doc_id come first, as id -1.  Texts of equal ids are ordered
     by text.
     """
     spark, coded = docs.sparkSession, read_tokenizer(tokenizer)
+    needed = digits_of(coded, end)
+    digits = digits or needed
+    if digits < needed:
+        raise ValueError(f"ids of this tokenizer need {needed} binary digits, not {digits}")
     docs = docs.select(F.coalesce("doc_id", F.lit(-1)).cast("bigint").alias("doc_id"), "text")
     bounds = range_bounds(docs, "doc_id", default_parts(docs))
     placed = docs.withColumn("part", count_below("doc_id", bounds)).repartitionById(len(bounds) + 1, "part")

@@ -59,6 +59,14 @@ def test_shards_give_back_every_document(spark, tmp_path):
     assert read_shards(write_shards(docs.limit(0), WORDS, 2, str(tmp_path))).count() == 0
 
 
+def test_shards_keep_ids_of_more_than_16_digits(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    file = write_shards(docs, WORDS, 70_000, str(tmp_path)).first().file
+    assert open_shard(file)[0].tokens()[-1] == 70_000
+    with pytest.raises(ValueError):
+        write_shards(docs, WORDS, 70_000, str(tmp_path), 16)
+
+
 def _plain_best_fit(lengths, capacity):
     rooms, sequences = [], 0
     for length in sorted(lengths, reverse=True):
