@@ -26,6 +26,9 @@ FITTING = {"": "user", "system": "user", "user": "assistant", "pairs": "user"}
 #: Insertions that complete a conversation.
 CLOSING = {"": 0, "system": 2, "user": 1, "pairs": 0}
 LEGAL_PAIRS = ("su", "ua", "au")
+#: A parse that costs more than this above another never catches up: inserting one
+#: turn and deleting one system message let the cheaper one go on in the same way.
+LEAD = INSERT + DELETE
 #: Turns read before those are handed on that all parses agree on.
 PENDING = 4096
 
@@ -85,6 +88,8 @@ class Parse:
                 if initial in SHIFT[ready]:
                     offer(SHIFT[ready][initial], spent, rank, edits + "K", node)
                 offer(SHIFT[ready][FITTING[ready][0]], spent + REROLE, rank, edits + "R", node)
+        most = LEAD + min(cost for cost, _, _, _ in best.values())
+        best = {top: head for top, head in best.items() if head[0] <= most}
         order = {key: n for n, key in enumerate(sorted((rank, edits) for _, rank, edits, _ in best.values()))}
         self.heads = {
             top: (cost, order[rank, edits], [node, edits]) for top, (cost, rank, edits, node) in best.items()
