@@ -25,7 +25,8 @@ from lattix.llm.batches import by_bytes
 from lattix.llm.files import mapped, named_file
 from lattix.llm.ranges import default_parts
 from lattix.llm.words import mix, word_hashes
-from lattix.session import output_dir, table_path
+from lattix.llm.tables import new_folder
+from lattix.session import table_path
 
 ORDER = 3
 #: Tokens that a task counts at once before it sends the sums on.
@@ -280,5 +281,5 @@ def held_out():
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of every document under a model of those not held out."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
-    model = train(docs.filter(~held_out()), output_dir(spark, "language_model"))
+    model = train(docs.filter(~held_out()), new_folder(spark, "language_model"))
     return model.score(docs.withColumn("held_out", held_out()))

@@ -24,7 +24,7 @@ from lattix.llm.batches import by_bytes
 from lattix.llm.ranges import default_parts
 from lattix.llm.tables import store
 from lattix.llm.tokens import encoder, read_tokenizer
-from lattix.session import output_dir, table_path
+from lattix.session import table_path
 
 SEQUENCE_TOKENS = 1024
 
@@ -126,7 +126,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int = SEQUEN
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(c).take(pa.array(doc)) for c in ("stretch", "doc_id")),
-                        *(pa.array(x.astype(np.int64)) for x in (piece, start, length)),
+                        pa.array(piece.astype(np.int32)),
+                        *(pa.array(x.astype(np.int64)) for x in (start, length)),
                         pa.array([zlib.crc32(t) for t in tokens], pa.int64()),
                         pa.array(tokens, pa.binary()),
                     ],
@@ -135,7 +136,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int = SEQUEN
 
     docs = docs.select(F.col("stretch").cast("bigint"), F.col("doc_id").cast("bigint"), "text")
     return docs.mapInArrow(
-        cut, "stretch bigint, doc_id bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint, tokens binary"
+        cut, "stretch bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, tokens binary"
     )
 
 
@@ -196,9 +197,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 2, capacity: int = SEQUENCE
     documents of two stretches.
     """
     docs = docs.withColumn("stretch", F.lit(0) if stretch is None else F.coalesce(stretch, F.lit(0)))
-    stored = f"{output_dir(docs.sparkSession, 'packed_pieces')}/pieces"
-    cut_pieces(docs, tokenizer, end, capacity).write.parquet(stored)
-    return assign(docs.sparkSession.read.parquet(stored), capacity)
+    return assign(store(cut_pieces(docs, tokenizer, end, capacity), "packed_pieces"), capacity)
 
 
 def default_tokenizer() -> str:

@@ -23,7 +23,8 @@ from lattix.llm.batches import by_bytes
 from lattix.llm.files import mapped, new_file
 from lattix.llm.ranges import count_below, default_parts, range_bounds
 from lattix.llm.tokens import encoder, read_tokenizer
-from lattix.session import output_dir, table_path
+from lattix.llm.tables import new_folder
+from lattix.session import table_path
 
 #: Tokens at which a shard file is closed; the document that reaches it stays whole.
 SHARD_TOKENS = 1 << 22
@@ -225,4 +226,4 @@ def shard_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = No
     """The corpus as token shards, read back: where each document's tokens lie."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    return read_shards(write_shards(docs, tokenizer, end, output_dir(spark, "token_shards")))
+    return read_shards(write_shards(docs, tokenizer, end, new_folder(spark, "token_shards")))

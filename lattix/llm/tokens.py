@@ -1,9 +1,10 @@
 """Token ids of whole texts from a stored tokenizer, quickly.
 
 Most of a text's words occur again and again, so texts are cut at white space
-and each distinct piece is encoded once and remembered by the worker.  A cut
-is made only before a single white-space character or run that the tokenizer
-starts a token with, so the joined ids equal those of the whole text.
+and each distinct piece is encoded once and remembered by the worker, in a few
+arrays of numbers.  A cut is made only before a single white-space character or
+run that the tokenizer starts a token with, so the joined ids equal those of
+the whole text.
 """
 
 from __future__ import annotations
@@ -16,21 +17,48 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lattix.llm.batches import text_array
+from lattix.llm.words import span_hashes, text_bytes
 
-#: Pieces that a worker remembers; beyond them it keeps those of its latest texts.
-REMEMBERED = 400_000
+#: Pieces that a worker remembers, some 40 bytes each; beyond them it forgets the half that it met least often.
+REMEMBERED = 3_000_000
 
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Texts where white space follows white space, or ends the text, are cut by _PIECE.
-_RUNS = f"[{_SPACE}][{_SPACE}]|[{_SPACE}]$"
-#: Marks a piece that no space goes before.
-_BARE = "\x00"
 #: Words that can be encoded many at a time, with a sign between them that has a token of its own.
 _SIGN = "|"
-_WORD = re.compile(r"[^\W_][^|\s\x00]*\Z")
+_WORD = re.compile(r" [^\W_][^|\s]*\Z")
 _JOINED = 500
+#: Has every kind of cut at the ends of words and lines.
+_PROBE = "One, two; caf\xe9: (three)!\nFour? five.\nSix it's; 7, a.b\n"
+
+
+def _class(*chars: str) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[np.frombuffer("".join(chars).encode("latin-1"), np.uint8)] = True
+    return table
+
+
+_WHITE = _class("\t\n\v\f\r ")
+_LETTER = _class("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_STOP = _class(".,;:!?")
+#: First bytes of the characters beyond ASCII that are white space.
+_WIDE_LEAD = _class("\xe1\xe2\xe3")
+
+
+def cut_places(raw: np.ndarray, offsets: np.ndarray, at_stops: bool) -> np.ndarray:
+    """Where pieces of the texts begin.
+
+    Each text begins a piece, and so does white space behind something else.
+    With ``at_stops`` punctuation behind a letter and a letter behind a
+    single line feed do too.
+    """
+    one, two, three = (np.concatenate([np.full(n, 32, np.uint8), raw[:-n]])[: len(raw)] for n in (1, 2, 3))
+    maybe_white = _WHITE[one] | (two == 0xC2) | _WIDE_LEAD[three]
+    begins = _WHITE[raw] & ~maybe_white
+    if at_stops:
+        accented = (two == 0xC3) & (one != 0x97) & (one != 0xB7)
+        begins |= _STOP[raw] & (_LETTER[one] | accented)
+        begins |= _LETTER[raw] & (one == 10) & (_LETTER | _STOP)[two]
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 def read_tokenizer(path: str) -> str:
@@ -47,6 +75,39 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[at]
 
 
+class Memory:
+    """The ids of pieces, found by a 64-bit hash of the piece."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.lengths, self.met = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands or would stand, and whether it does."""
+        at = np.searchsorted(self.hashes, hashes)
+        if not len(self.hashes):
+            return at, np.zeros(len(at), bool)
+        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes
+
+    def add(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Pieces that are new, by ascending hash."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.met = np.insert(self.met, at, 0)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(pieces), np.uint32)])
+
+    def forget(self) -> None:
+        """Keep the half that was met most often."""
+        kept = np.sort(np.argsort(self.met, kind="stable")[len(self.met) // 2 :])
+        self.ids = gather(self.ids, self.starts[kept], self.lengths[kept])
+        self.hashes, self.lengths, self.met = self.hashes[kept], self.lengths[kept], self.met[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+
 class Encoder:
     """Encodes texts; names of special tokens that stand in a text are ordinary text."""
 
@@ -59,58 +120,57 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         (self._sign,) = self._tokenizer.encode(f" {_SIGN}", add_special_tokens=False).ids
-        self._known: dict[str, bytes] = {}
+        self._known, self._at_stops = Memory(), True
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._at_stops = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """Each word's ids after a space, from one call: a sign that no word holds stands between them."""
-        made = self._tokenizer.encode_batch_fast([f" {_SIGN} ".join(["", *words, ""])[:-1]], add_special_tokens=False)
+        """The ids of words with a space before, from one call: a sign that no word holds stands between them."""
+        made = self._tokenizer.encode_batch_fast([f" {_SIGN}".join(["", *words, ""])], add_special_tokens=False)
         ids = np.array(made[0].ids, np.uint32)
         cuts = np.flatnonzero(ids == self._sign).tolist()
         coded = ids.tobytes()
         return [coded[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids."""
+        out: list[bytes] = [b""] * len(pieces)
+        easy = [n for n, p in enumerate(pieces) if _WORD.match(p)]
+        for a in range(0, len(easy), _JOINED):
+            some = easy[a : a + _JOINED]
+            for n, ids in zip(some, self._words([pieces[n] for n in some])):
+                out[n] = ids
+        hard = sorted(set(range(len(pieces))).difference(easy))
+        for n, made in zip(hard, self._tokenizer.encode_batch_fast([pieces[n] for n in hard], add_special_tokens=False)):
+            out[n] = np.array(made.ids, np.uint32).tobytes()
+        return out
+
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The pieces' ids one after another, and how many each has."""
-        coded = pieces.dictionary_encode()
-        distinct, known = coded.dictionary.to_pylist(), self._known
-        new = [p for p in distinct if p not in known]
-        easy = [p for p in new if _WORD.match(p)]
-        for at in range(0, len(easy), _JOINED):
-            known.update(zip(easy[at : at + _JOINED], self._words(easy[at : at + _JOINED])))
-        hard = [p for p in new if p not in known]
-        texts = [p[1:] if p[:1] == _BARE else " " + p for p in hard]
-        for piece, made in zip(hard, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[piece] = np.array(made.ids, np.uint32).tobytes()
-        stored = [known[p] for p in distinct]
-        if len(known) > REMEMBERED:
-            self._known = dict(zip(distinct, stored))
-        ids = np.frombuffer(b"".join(stored), np.uint32)
-        lengths = np.fromiter(map(len, stored), np.int64, len(stored)) // 4
-        codes = coded.indices.to_numpy()
-        return gather(ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes]), lengths[codes]
+        coded, known = pieces.dictionary_encode(), self._known
+        raw, offsets = text_bytes(coded.dictionary)
+        hashes = span_hashes(raw, offsets[:-1], offsets[1:], cased=True)
+        if len(known.hashes) > REMEMBERED:
+            known.forget()
+        at, found = known.find(hashes)
+        if not found.all():
+            new, first = np.unique(hashes[~found], return_index=True)
+            known.add(new, self._encoded(coded.dictionary.take(pa.array(np.flatnonzero(~found)[first])).to_pylist()))
+            at, _ = known.find(hashes)
+        known.met[at] += 1
+        codes = at[coded.indices.to_numpy()]
+        return gather(known.ids, known.starts[codes], known.lengths[codes]), known.lengths[codes]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's closed by the ``end`` id, and where each text begins."""
-        texts = text_array(texts)
-        if not len(texts):
-            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        odd = pc.or_(pc.match_substring_regex(texts, _RUNS), pc.match_substring(texts, _BARE))
-        plain = pc.if_else(odd, "", texts)
-        mark, none = (pa.scalar(x, pa.large_string()) for x in (_BARE, ""))
-        cut = pc.split_pattern(pc.binary_join_element_wise(mark, plain, none), " ")
-        values = cut.flatten().cast(pa.large_string())
-        counts = pc.list_value_length(cut).to_numpy().astype(np.int64)
-        places = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
-        if len(places):
-            own = [[_BARE + p for p in _PIECE.findall(t)] or [_BARE] for t in texts.take(pa.array(places)).to_pylist()]
-            tail = pa.array([p for pieces in own for p in pieces], pa.large_string())
-            starts = np.cumsum(counts) - counts
-            starts[places] = len(values) + np.cumsum([0, *map(len, own)])[:-1]
-            counts[places] = list(map(len, own))
-            order = gather(np.arange(len(values) + len(tail)), starts, counts)
-            values = pa.concat_arrays([values, tail]).take(pa.array(order))
-        ids, lengths = self._pieces(values)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
+        raw, offsets = text_bytes(texts)
+        if not len(raw):
+            return np.full(len(texts), end, np.uint32), np.arange(len(texts) + 1)
+        begins = cut_places(raw, offsets, self._at_stops)
+        bounds = np.append(begins, len(raw))
+        pieces = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(bounds), pa.py_buffer(raw))
+        ids, lengths = self._pieces(pieces)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(begins, offsets[1:])]
         return np.insert(ids, ends, np.uint32(end)), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 

@@ -32,10 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(cased: bool = False) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]
+    if not cased:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -91,10 +92,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(raw, starts, ends), first
 
 
-def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each of the ascending spans of bytes."""
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """A 64-bit hash of each of the ascending spans of bytes; unless ``cased``, A-Z are taken as a-z."""
     out = np.empty(len(starts), np.uint64)
-    values = _byte_values()
+    values = _byte_values(cased)
     at = 0
     while at < len(starts):
         low = starts[at]

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from lattix.llm import tokens
 from lattix.llm.packing import best_fit, pack
 from lattix.llm.shards import WaveletMatrix, open_shard, read_shards, write_shards
 from lattix.llm.tokens import encoder, read_tokenizer
@@ -115,3 +116,24 @@ def test_packed_documents_are_whole(spark, documents):
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
     assert len(sequences) <= 1.02 * total / 1024 + 1
     assert pack(docs.limit(0), BYTES).count() == 0
+
+
+def test_pieces_never_change_the_ids():
+    """Any mix of white space, marks and letters, encoded in pieces and whole."""
+    random.seed(3)
+    parts = ["a", "B", "é", "×", "ñ", " ", "  ", "\n", ".", ",", "'s", "1", "…", "\xa0", " ", "　", "\t", "|", "_", "\x00", "日", "!?", "\x85", "\r\n"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(5000)]
+    for path in (WORDS, BYTES):
+        plain = Tokenizer.from_file(path)
+        ids, starts = encoder(read_tokenizer(path)).encode(pa.array(texts), 2)
+        for n, made in enumerate(plain.encode_batch(texts, add_special_tokens=False)):
+            assert ids[starts[n] : starts[n + 1]].tolist() == [*made.ids, 2]
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    made = encoder(read_tokenizer(BYTES))
+    texts = [pa.array([f"word{n} and other{m} words" for n in range(m, m + 50)]) for m in range(0, 400, 40)]
+    expected = [made.encode(t, 2)[0].tolist() for t in texts]
+    monkeypatch.setattr(tokens, "REMEMBERED", 60)
+    assert [made.encode(t, 2)[0].tolist() for t in texts * 2] == expected * 2
+    assert len(made._known.hashes) < 400
