@@ -149,6 +149,16 @@ def np_pattern_loss(n: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def np_starting_weight(a: float, b: float) -> float:
+    if a == b:
+        return 0.0
+    if a == 0 or b == 1:
+        return -SATURATED_BITS
+    if b == 0:
+        return SATURATED_BITS
+    return float(np.log2(a / b))
+
+
 def np_scaling_change(a: float, b: float) -> float:
     if a == b:
         return 0.0

@@ -26,8 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from lattix.functions.measures import np_pattern_loss, starting_weight
+from lattix.functions.measures import np_pattern_loss, np_starting_weight
 from lattix.operators.model import Q, qcol
 
 #: Cells that a task turns into bitmaps at a time, and patterns counted at a time.
@@ -95,7 +96,7 @@ def _bitmaps(batch: pa.RecordBatch, features: Sequence[str], constants: list[tup
 def pattern_sums(cells: DataFrame, features: Sequence[str], constants: pd.DataFrame, patterns: np.ndarray) -> np.ndarray:
     """The sums of patterns, each a row of numbers of ``constants``."""
     kinds = {f.name: f.dataType for f in cells.schema.fields}
-    schema = pa.schema([(f, F_to_arrow(kinds[f])) for f in features])
+    schema = pa.schema([(f, to_arrow_type(kinds[f])) for f in features])
     sets = [(int(n), pa.array(part["value"].tolist(), schema.field(int(n)).type)) for n, part in constants.groupby("feature")]
     least = np.int32 if len(constants) > np.iinfo(np.int16).max else np.int16
     patterns = patterns.astype(least)
@@ -122,12 +123,6 @@ def pattern_sums(cells: DataFrame, features: Sequence[str], constants: pd.DataFr
     return out
 
 
-def F_to_arrow(kind):
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(kind)
-
-
 def extended(patterns: np.ndarray, feature: np.ndarray) -> np.ndarray:
     """Every pattern with one more constant, all of whose generalisations of that kind are given.
 
@@ -182,7 +177,7 @@ def best_pattern(cells: DataFrame, features: Sequence[str], known: Sequence[dict
         return None
     gain, values, (n, positives, sum_q) = best
     a, b = positives / n, sum_q / n
-    weight = cells.sparkSession.range(1).select(starting_weight(F.lit(a), F.lit(b))).first()[0]
+    weight = np_starting_weight(a, b)
     return {**dict(zip(features, values)), "support": int(n), "observation": a, "multiplier": weight, "gain": gain}
 
 

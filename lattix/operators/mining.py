@@ -31,6 +31,9 @@ from lattix.operators.model import PATS, RUN, Q, checked_broadcast, qcol, sql_na
 
 DEFAULT_SAMPLE = 100
 
+#: Up to so many features, one constant array lists the masks of all patterns.
+LISTED_FEATURES = 8
+
 
 def sample_key(p: Column, q: Column, u: Column) -> Column:
     """Rows the estimate explains best get the smallest keys."""
@@ -73,11 +76,20 @@ def expand_to_ancestors(
 ) -> DataFrame:
     """One row per (input row, ancestor); ancestor features under their own names.
 
-    The ``2^d`` bit masks are one constant array; masks that would keep a
-    NULL value as a constant (or more than ``max_constants`` constants) are
-    dropped by an ordinary, code-generated filter.
+    On a few features the ``2^d`` bit masks are one constant array; masks that
+    would keep a NULL value as a constant (or more than ``max_constants``
+    constants) are dropped by an ordinary, code-generated filter.  On more
+    features each row gets the masks of its own constants only.
     """
     d = len(features)
+    anc = [f"IF((_mask & {1 << j}L) != 0, {sql_name(f)}, NULL) AS {sql_name(f)}" for j, f in enumerate(features)]
+    src = [f"{sql_name(f)} AS {sql_name('lca_' + f)}" for f in features] if keep_source else []
+    kept = [sql_name(c) for c in carry if c not in features]
+    if d > LISTED_FEATURES:
+        own = ", ".join(f"IF({sql_name(f)} IS NULL, NULL, {1 << j}L)" for j, f in enumerate(features))
+        grow = "all" if max_constants is None else f"filter(all, m -> bit_count(m) < {max_constants})"
+        masks = f"aggregate(array_compact(array({own})), array(0L), (all, bit) -> concat(all, transform({grow}, m -> m | bit)))"
+        return df.selectExpr(*[sql_name(c) for c in df.columns], f"explode({masks}) AS _mask").selectExpr(*kept, *src, *anc)
     masks = list(range(1 << d))
     if max_constants is not None:
         masks = [m for m in masks if bin(m).count("1") <= max_constants]
@@ -85,9 +97,7 @@ def expand_to_ancestors(
     exploded = df.selectExpr(
         *[sql_name(c) for c in df.columns], f"explode(array({', '.join(map(str, masks))})) AS _mask"
     ).where(F.expr(f"(_mask & ({null_bits})) = 0"))
-    anc = [f"IF((_mask & {1 << j}) != 0, {sql_name(f)}, NULL) AS {sql_name(f)}" for j, f in enumerate(features)]
-    src = [f"{sql_name(f)} AS {sql_name('lca_' + f)}" for f in features] if keep_source else []
-    return exploded.selectExpr(*[sql_name(c) for c in carry if c not in features], *src, *anc)
+    return exploded.selectExpr(*kept, *src, *anc)
 
 
 def lca_aggregate(

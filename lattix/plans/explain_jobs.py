@@ -118,12 +118,11 @@ def binned_readings(frames: DataFrame, edges: dict[str, list[float]]) -> DataFra
     return out
 
 
-def explain_binned_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """False negatives explained over the six features plus binned raw readings.
+def frames_with_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The frames with their readings as quintile codes too.
 
-    Quintile edges come from one approximate-quantile pass over distinct
-    frames (lux's -1 error code is excluded from its edges and kept as its
-    own code); the nine features then go through the usual explanation.
+    The edges come from one approximate-quantile pass over distinct frames
+    (lux's -1 error code is excluded from its edges and kept as its own code).
     """
     frames = tables.frames(spark, sf_dir)
     dedup = frames.dropDuplicates(["id"]).withColumn(
@@ -132,9 +131,13 @@ def explain_binned_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     edges: dict[str, list[float]] = {r: [] for r in READINGS}
     for row in reading_edges(dedup).collect():
         edges[row["reading"]].append(row["edge"])
-    binned = binned_readings(frames, {r: sorted(v) for r, v in edges.items()})
+    return binned_readings(frames, {r: sorted(v) for r, v in edges.items()})
+
+
+def explain_binned_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """False negatives explained over the six features plus binned raw readings."""
     feats = [*FEATURES, *READING_BINS]
-    model = explain(binned, "target", feats)
+    model = explain(frames_with_bins(spark, sf_dir), "target", feats)
     return model.patterns.select("id", *feats, "support", "observation", "multiplier", "gain", "kl")
 
 

@@ -32,10 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lattix.functions.hashing import seeded_uniform
+from lattix.operators.best_pattern import best_pattern
 from lattix.operators.cells import run_cells
 from lattix.operators.fit import DEFAULT_MAX_STEPS, DEFAULT_THRESHOLD, fit_summary, signature_summary
 from lattix.operators.mining import (
     DEFAULT_SAMPLE,
+    LISTED_FEATURES,
     residual_sample,
     score_candidates,
     select_pattern,
@@ -374,6 +376,10 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     model = _model(states, active)
     models = model_table(prep.cells.sparkSession, model, prep.feature_fields)
     cells = estimate_joined(_restrict(prep.cells, active, len(prep.runs)), models, len(active), prep.features)
+    if settings.sample_size is None and len(prep.features) > LISTED_FEATURES:
+        cells = persist(cells.select(RUN, *[qcol(f) for f in prep.features], "rows", "positives", Q))
+        found = {r: best_pattern(cells.where(F.col(RUN) == r), prep.features, model[r]) for r in active}
+        return {r: {**best, "id": max(p["id"] for p in model[r]) + 1} for r, best in found.items() if best}
     sample = None
     sample_rows = 0
     if settings.sample_size is not None:
