@@ -18,7 +18,7 @@ spread, not on how many rows there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -123,10 +123,10 @@ def pattern_sums(cells: DataFrame, features: Sequence[str], constants: pd.DataFr
     return out
 
 
-def extended(patterns: np.ndarray, feature: np.ndarray) -> np.ndarray:
-    """Every pattern with one more constant, all of whose generalisations of that kind are given.
+def extended(patterns: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Every pattern of one more constant that two of the given ones make.
 
-    Two patterns that differ in their last constant alone, in different features, make one.
+    They differ in their last constant alone, which is of different groups.
     """
     patterns = patterns[np.lexsort(patterns.T[::-1])]
     new = np.ones(len(patterns), bool)
@@ -135,24 +135,51 @@ def extended(patterns: np.ndarray, feature: np.ndarray) -> np.ndarray:
     after = ends - np.arange(len(patterns)) - 1
     left = np.repeat(np.arange(len(patterns)), after)
     right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(after) - after, after)
-    apart = feature[patterns[left, -1]] != feature[patterns[right, -1]]
+    apart = group[patterns[left, -1]] != group[patterns[right, -1]]
     return np.column_stack([patterns[left[apart]], patterns[right[apart], -1]])
 
 
-def best_pattern(cells: DataFrame, features: Sequence[str], known: Sequence[dict]) -> dict | None:
+def sampled_constants(features: Sequence[str], sample: Sequence[dict]) -> tuple[pd.DataFrame, np.ndarray]:
+    """The constants that some sample row has, and for each which rows those are."""
+    found = [(n, v) for n, f in enumerate(features) for v in sorted({r[f] for r in sample if r[f] is not None})]
+    table = pd.DataFrame({"feature": [n for n, _ in found], "value": pd.Series([v for _, v in found], dtype=object)})
+    return table, np.array([[r[features[n]] == v for r in sample] for n, v in found], bool).reshape(len(found), len(sample))
+
+
+def best_pattern(
+    cells: DataFrame,
+    features: Sequence[str],
+    known: Sequence[dict],
+    groups: Sequence[int] | None = None,
+    sample: Sequence[dict] | None = None,
+    place: Callable[[tuple], Sequence] = list,
+) -> dict | None:
     """The pattern with the highest gain that is not among ``known``, of all that match some cell.
 
     ``cells`` holds the features, rows, positives and the estimate, and is read
-    once for each number of constants.  Equal gains go to fewer constants, then to the smaller feature
-    values, the wildcard first.  Returns the features with support,
+    once for each number of constants.  A pattern has one constant at most from features
+    of one of the ascending ``groups``, and matches a row of ``sample``, if those are given.  Equal gains go to
+    fewer constants, then to the smaller feature values (or what ``place`` makes
+    of them), the wildcard first.  Returns the features with support,
     observation, multiplier and gain, or None if every pattern is known.
     """
-    constants = constant_sums(cells, features)
-    feature = constants["feature"].to_numpy()
-    sums, patterns = constants[_SUMS].to_numpy(float), np.arange(len(constants))[:, None]
+    hits = None
+    if sample is None:
+        constants = constant_sums(cells, features)
+        sums = constants[_SUMS].to_numpy(float)
+    else:
+        constants, hits = sampled_constants(features, sample)
+        sums = pattern_sums(cells, features, constants, np.arange(len(constants))[:, None]) if len(constants) else np.zeros((0, len(_SUMS)))
+    feature, patterns = constants["feature"].to_numpy(int), np.arange(len(constants))[:, None]
+    group = feature if groups is None else np.asarray(groups)[feature]
     taken = [tuple(p[f] for f in features) for p in known]
-    best = (-1.0,)
-    if (None,) * len(features) not in taken and len(constants):
+
+    def order(candidate: tuple):
+        gain, values, _ = candidate
+        return round(gain, 6), -sum(v is not None for v in values), _Smaller(place(values))
+
+    best = None
+    if (None,) * len(features) not in taken:
         whole = cells.agg(*[F.sum(c) for c in (F.col("rows"), F.col("positives"), F.col("rows") * F.col(Q))]).first()
         best = _candidate(tuple(whole), (None,) * len(features))
     while len(patterns):
@@ -160,20 +187,26 @@ def best_pattern(cells: DataFrame, features: Sequence[str], known: Sequence[dict
         with np.errstate(invalid="ignore"):
             gains = np.where(n > 0, np_pattern_loss(n, positives / n, sum_q / n), -1.0)
         for at in np.argsort(-gains, kind="stable"):
-            if gains[at] < best[0] - TOLERANCE:
+            if gains[at] < (best[0] - TOLERANCE if best else 0):
                 break
             values = [None] * len(features)
             for constant in patterns[at]:
                 values[feature[constant]] = constants["value"].iat[constant]
             if tuple(values) not in taken:
-                best = max(best, _candidate(sums[at, :3], tuple(values)), key=_order)
-        open_ = (n > 0) & (sums[:, 3:].max(1) >= best[0] - TOLERANCE)
-        patterns = extended(patterns[open_], feature)
+                made = _candidate(sums[at, :3], tuple(values))
+                best = max(best or made, made, key=order)
+        open_ = (n > 0) & (sums[:, 3:].max(1) >= (best[0] - TOLERANCE if best else 0))
+        patterns = extended(patterns[open_], group)
+        if hits is not None and len(patterns):
+            shared = hits[patterns[:, 0]]
+            for column in patterns.T[1:]:
+                shared &= hits[column]
+            patterns = patterns[shared.any(1)]
         if len(patterns):
             # Only constants that still occur get a bitmap.
             used, number = np.unique(patterns, return_inverse=True)
             sums = pattern_sums(cells, features, constants.iloc[used], number.reshape(patterns.shape))
-    if best[0] < 0:
+    if best is None:
         return None
     gain, values, (n, positives, sum_q) = best
     a, b = positives / n, sum_q / n
@@ -197,10 +230,3 @@ class _Smaller:
 
     def __eq__(self, other):
         return self.values == other.values
-
-
-def _order(candidate: tuple):
-    if len(candidate) == 1:
-        return (candidate[0],)
-    gain, values, _ = candidate
-    return round(gain, 6), -sum(v is not None for v in values), _Smaller(values)

@@ -23,7 +23,7 @@ and, per round, the chosen patterns (one per run).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -76,6 +76,10 @@ class Prepared:
     # round where an estimate equals an outcome exactly, or when the sample
     # prefers the worst-explained rows.
     rows: DataFrame | None = None
+    # Features of which a pattern fixes one at most share a group, and how
+    # patterns of equal gain are ordered (see ``best_pattern``).
+    groups: list[int] | None = None
+    place: Callable[[tuple], Sequence] = list
 
     @property
     def features(self) -> list[str]:
@@ -376,9 +380,17 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     model = _model(states, active)
     models = model_table(prep.cells.sparkSession, model, prep.feature_fields)
     cells = estimate_joined(_restrict(prep.cells, active, len(prep.runs)), models, len(active), prep.features)
-    if settings.sample_size is None and len(prep.features) > LISTED_FEATURES:
+    if prep.groups or settings.sample_size is None and len(prep.features) > LISTED_FEATURES:
         cells = persist(cells.select(RUN, *[qcol(f) for f in prep.features], "rows", "positives", Q))
-        found = {r: best_pattern(cells.where(F.col(RUN) == r), prep.features, model[r]) for r in active}
+        samples: dict[int, list[dict]] = {}
+        if settings.sample_size is not None:
+            drawn = draw_sample(prep, models, active, settings.sample_size, exact=prep.reservoir is None or None, prefer=settings.prefer)
+            for row in drawn.collect():
+                samples.setdefault(row[RUN], []).append(row.asDict())
+        found = {
+            r: best_pattern(cells.where(F.col(RUN) == r), prep.features, model[r], prep.groups, samples.get(r), prep.place)
+            for r in active
+        }
         return {r: {**best, "id": max(p["id"] for p in model[r]) + 1} for r, best in found.items() if best}
     sample = None
     sample_rows = 0
