@@ -169,10 +169,11 @@ def explain_cumulative(
     feats = list(features) if features is not None else None
     if feats is None:
         raise ValueError("features must be given for a cumulative explanation")
+    names = _aliases(df, feats, day_col, TABLE_MEASURES)
     bound = df.where(qcol(outcome).isin(0, 1)).select(
-        qcol(id_col).alias("id"), *[qcol(f) for f in feats],
+        qcol(id_col).alias("id"), *[qcol(f).alias(alias) for alias, f in names.items()],
         qcol(outcome).cast("double").alias("p"), qcol(day_col),
     )
-    prep = prepare_cumulative(bound, feats, day_col, settings.sample_size, settings.seed, last_day)
+    prep = prepare_cumulative(bound, list(names), day_col, settings.sample_size, settings.seed, last_day)
     states = train(prep, settings)
-    return Explanation(prep, states, day_col)
+    return Explanation(prep, states, day_col, names)

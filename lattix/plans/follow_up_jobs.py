@@ -78,10 +78,13 @@ def explain_error_shift(spark: SparkSession, sf_dir: str, start: dt.datetime = S
     aliased = [F.col(f).alias(alias) for alias, f in before.names.items()]
     settings = Settings()
     rows = frames.where(later).select("id", *aliased, F.col("target").cast("double").alias("p"))
-    prep = prepare(rows, list(before.names), None, settings.sample_size, settings.seed)
-    final = train(prep, settings, initial={0: RunState(patterns=[dict(p) for p in carried])})[0].patterns
+    final, fields = carried, before.prep.feature_fields
+    # Without later frames there is nothing new to find.
+    if not rows.isEmpty():
+        prep = prepare(rows, list(before.names), None, settings.sample_size, settings.seed)
+        final = train(prep, settings, initial={0: RunState(patterns=[dict(p) for p in carried])})[0].patterns
     cells = feature_cells(frames.withColumn(RUN, later.cast("int")), FEATURES, keys=[RUN]).select(RUN, *aliased, "rows", "positives")
-    matched = pattern_measures(estimate_by_run(cells, {0: final, 1: final}, prep.feature_fields)).collect()
+    matched = pattern_measures(estimate_by_run(cells, {0: final, 1: final}, fields)).collect()
     found = {(r[RUN], r.id): (r.n, r.positives / r.n) for r in matched}
     weights = {p["id"]: p["w"] for p in carried}
     table = []

@@ -86,7 +86,8 @@ def extend_codes(spark: SparkSession, path: str, seen: DataFrame) -> DataFrame:
     known = latest(spark, path)
     if known is not None:
         seen = seen.join(known, "version", "left_anti")
-    first = 0 if known is None else (known.agg(F.max("code")).first()[0] + 1)
+    highest = None if known is None else known.agg(F.max("code")).first()[0]
+    first = 0 if highest is None else highest + 1
     # One row for each firmware version, few at any number of frames.
     number = F.row_number().over(Window.orderBy("day", "version")) - 1
     new = persist(seen.select("version", (number + first).cast("int").alias("code")))

@@ -1,10 +1,12 @@
 """Stability, length and shift of explanations, explanations by region, coded features."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from lattix.plans import explain_jobs, follow_up_jobs, ingest_jobs
-from lattix.plans.explain import explain
+from lattix.plans.explain import explain, explain_cumulative
 from lattix.plans.train import Settings
 from lattix.schema import FEATURES
 from lattix.sources import tables
@@ -78,3 +80,24 @@ def test_codes_never_change(spark, sf_small, valid, tmp_path):
     assert versions(spark, path) == [1, 2]
     texts = spark.createDataFrame([(t,) for t in ["3.1-RC ", " 3.1-rc", "3.1-Rc", "", " ", None]], "t string")
     assert [r[0] for r in texts.select(ingest_jobs.firmware_version(F.col("t"))).collect()] == ["3.1-rc"] * 3 + ["", "", None]
+
+
+def test_no_later_frames_leave_the_earlier_table(spark, sf_small):
+    end = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    got = follow_up_jobs.explain_error_shift(spark, sf_small, end).collect()
+    assert got and all((r.support, r.observation, r.gain) == (0, None, None) and r.multiplier == r.earlier_multiplier for r in got)
+
+
+def test_codes_after_an_empty_dictionary(spark, tmp_path):
+    path = str(tmp_path / "codes")
+    seen = "version string, day string"
+    assert ingest_jobs.extend_codes(spark, path, spark.createDataFrame([], seen)).count() == 0
+    found = ingest_jobs.extend_codes(spark, path, spark.createDataFrame([("b", "1"), ("a", "2")], seen)).collect()
+    assert sorted(map(tuple, found)) == [("a", 1), ("b", 0)]
+
+
+def test_cumulative_tables_take_any_feature_names(spark):
+    rows = [(n, n % 2, n % 3, dt.date(2026, 3, 1 + n % 2), int(n % 6 == 1)) for n in range(120)]
+    table = spark.createDataFrame(rows, "id int, rows int, u int, day date, target int")
+    found = explain_cumulative(table, "day", features=["rows", "u"], settings=Settings(rounds=1)).patterns
+    assert found.columns[:4] == ["day", "id", "rows", "u"] and found.select("day").distinct().count() == 2
