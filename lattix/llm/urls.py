@@ -139,13 +139,13 @@ def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every page's url; a page is labelled if the document that it shows is.
 
     The number in a page's path is the id of its document.  Good is a document
-    of good quality that is not toxic.
+    of good quality that is not toxic, by all of its labels.
     """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     good = F.when(F.col("quality").isNull() & F.col("toxic").isNull(), None).otherwise(
         (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     )
-    labels = labels.select(F.col("doc_id").alias("_doc"), good.cast("int").alias("good"))
+    labels = labels.groupBy(F.col("doc_id").alias("_doc")).agg(F.min(good.cast("int")).alias("good"))
     pages = spark.read.parquet(table_path(sf_dir, "pages")).select("page_id", "url")
     number = F.expr("try_cast(nullif(regexp_extract(url, '://[^?#]*/([0-9]+)', 1), '') as bigint)")
     return judge_urls(pages.withColumn("_doc", number).join(labels, "_doc", "left"))
