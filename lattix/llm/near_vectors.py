@@ -103,8 +103,8 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     of one label are linked if their cosine is 0.93 or more.  Returns vec_id,
     ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id that links reach) and ``kept`` (whether it is that one).
-    Vectors that are null, zero, or hold null or non-finite numbers, or have a
-    null label or another length than most, are linked with nothing.  Equal
+    Vectors of different lengths are not alike; those that are null, zero, or hold
+    null or non-finite numbers, or have a null label, are linked with nothing.  Equal
     vectors are compared once.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"), F.col("label").cast("bigint").alias("label"))
@@ -112,8 +112,13 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     fit = F.coalesce(fit & F.col("label").isNotNull() & F.col("id").isNotNull(), F.lit(False))
     distinct = rows.filter(fit).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = store(distinct, "vectors")
-    lists = described(distinct, pick_pivots(distinct))
-    found = store(cells(lists, "list", "id", CELL).mapInArrow(_links, "a bigint, n_links bigint, b bigint"), "vector_links")
+    found = distinct.sparkSession.createDataFrame([], "a bigint, n_links bigint, b bigint")
+    # Each length has pivots of its own; a table of embeddings has one or a few.
+    for (length,) in distinct.select(F.size("vector")).distinct().collect():
+        own = distinct.filter(F.size("vector") == length)
+        links = cells(described(own, pick_pivots(own)), "list", "id", CELL).mapInArrow(_links, found.schema)
+        found = found.unionAll(links)
+    found = store(found, "vector_links")
     classes = connected_components(found.select("a", "b")).withColumnRenamed("component", "component_id")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n_links").alias("linked"))
     result = distinct.join(counts, "id", "left").join(classes, "id", "left")

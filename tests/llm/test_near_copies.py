@@ -114,3 +114,12 @@ def test_every_pair_of_a_group_meets_once(spark):
             for left, right in blocks.pairs(table):
                 met.update((g[a], *sorted((i[a], i[b]))) for a, b in zip(left, right))
     assert set(met.values()) == {1} and len(met) == 23 * 22 // 2 + 1
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(n, [1.0] * (1 + n % 2) + [0.01 * n], 1) for n in range(8)]
+    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()}
+    for i, x, _ in rows:
+        alike = [y for j, y, _ in rows if j != i and len(x) == len(y) and np.dot(x, y) >= 0.93 * np.linalg.norm(x) * np.linalg.norm(y)]
+        assert found[i] == len(alike)
+    assert min(found.values()) > 0

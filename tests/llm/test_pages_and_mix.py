@@ -136,4 +136,4 @@ def test_repeated_labels_keep_each_page_once(spark, tmp_path):
     spark.createDataFrame([(1, "http://a.net/en/7"), (2, "http://a.net/en/8")], "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
     labels = [(7, 1, 0), (7, 1, 0), (7, 0, 0), (8, None, None)]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    assert sorted(r.page_id for r in judge_pages(spark, str(tmp_path)).collect()) == [1, 2]
+    assert sorted(r.page_id for r in urls.judge_pages(spark, str(tmp_path)).collect()) == [1, 2]
