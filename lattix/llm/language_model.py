@@ -1,11 +1,12 @@
 """Interpolated modified Kneser-Ney language model over words, counted in Spark.
 
 N-grams are counted highest order first.  Tasks count the n-grams of their own
-texts and send the sums, packed, to the shard that an n-gram's hash names; a
-shard adds them up, writes them as arrays sorted by hash, and passes on what
-the next lower order needs: in how many different n-grams each shorter one
-ends, and how often each context goes on, and in how many ways.  The tasks that
-score texts map these arrays into memory and look n-grams up by their hashes.
+texts and send the sums, packed, to the task that an n-gram's hash names.  It
+adds them up cell by cell, a cell being a small range of hashes, stores each
+cell as arrays sorted by hash, and passes on what the next lower order needs:
+in how many different n-grams each shorter one ends, and how often each context
+goes on, and in how many ways.  The tasks that score texts map these arrays
+into memory and look n-grams up by their hashes.
 """
 
 from __future__ import annotations
@@ -30,16 +31,21 @@ from lattix.session import table_path
 
 ORDER = 3
 #: Tokens that a task counts at once before it sends the sums on.
-COUNTED = 5_000_000
+COUNTED = 2_500_000
 #: Words are told apart by 48 bits; the first two numbers stand for a text's begin and end.
 _BITS = np.uint64((1 << 48) - 1)
 BEGIN, END = np.uint64(0), np.uint64(1)
 
-#: For each n-gram: occurrences; its count in this order's sense (occurrences in the
-#: highest order, else the different words before it); and as a context of the next
-#: higher order the sum of the counts that follow, and how many are 1, 2, or more.
+#: What is summed for each n-gram: occurrences; its count in this order's sense (occurrences
+#: in the highest order, else the different words before it); and as a context of the next
+#: higher order the sum of the counts that follow, and how many are 1, 2, or more.  The
+#: n-grams of the highest order have only their occurrences.
 STATS = ["raw", "count", "total", "ones", "twos", "more"]
-_ROW = "shard int, sizes binary, words binary, stats binary"
+_ROW = "task int, packet array<binary>"
+#: Bytes of text whose n-grams one task takes, and those that it adds up and stores at a time.
+TASK_BYTES, CELL_BYTES = 64 << 20, 8 << 20
+#: An n-gram's stats are stored as a byte that names a row of stats; rarer rows stand behind this mark.
+_RARE = 255
 
 
 def keys(words: np.ndarray) -> np.ndarray:
@@ -70,78 +76,121 @@ def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return [padded[at - back] for back in range(pad, -1, -1)], np.concatenate([[0], ends])
 
 
-def _six(column: np.ndarray) -> bytes:
-    return np.ascontiguousarray(column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all lowest bytes first, the highest ones last."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8) if len(numbers) else 1
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _eight(raw: bytes) -> np.ndarray:
-    return np.pad(np.frombuffer(raw, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").ravel()
+def restored(raw: bytes) -> np.ndarray:
+    """The numbers that ``squeezed`` was given."""
+    width, n = raw[0], int.from_bytes(raw[1:9], "little")
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :width] = np.frombuffer(pa.decompress(raw[9:], n * width, "zstd"), np.uint8).reshape(width, n).T
+    return out.view("<u8").ravel()
+
+
+def cell_of(hashed: np.ndarray, cells: int) -> np.ndarray:
+    """Cells take equal ranges of the hashes, in ascending order."""
+    low = (hashed & np.uint64(0xFFFFFFFF)) * np.uint64(cells) >> np.uint64(32)
+    return (hashed >> np.uint64(32)) * np.uint64(cells) + low >> np.uint64(32)
+
+
+def within_cell(hashed: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """What tells a hash from others of its cell: 32 bits that ascend with it, and 16 more."""
+    place = hashed * np.uint64(cells)
+    return (place >> np.uint64(32)).astype(np.uint32), (place >> np.uint64(16)).astype(np.uint16)
+
+
+def runs(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[len(ascending) > 0], ascending[1:] != ascending[:-1]])[: len(ascending)])
+
+
+def by_use(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each different value stands, the most frequent first, and each value's number in that order."""
+    order = np.argsort(values)
+    begins = runs(values[order])
+    often = np.diff(begins, append=len(values))
+    used = np.argsort(-often, kind="stable")
+    rank = np.empty(len(begins), np.uint32)
+    rank[used] = np.arange(len(begins), dtype=np.uint32)
+    number = np.empty(len(values), np.uint32)
+    number[order] = np.repeat(rank, often)
+    return order[begins[used]], number
 
 
 def add_up(words: list[np.ndarray], stats: np.ndarray | None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Equal n-grams summed: ascending keys, their words, and their stats (none: occurrences)."""
+    """Equal n-grams summed: ascending keys, their words, and their stats (a row for each; none: occurrences)."""
     hashed = keys(words)
     order = np.argsort(hashed)
     hashed = hashed[order]
-    begins = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]])) if len(hashed) else np.zeros(0, int)
+    begins = runs(hashed)
     if stats is None:
-        sums = np.zeros((len(begins), len(STATS)), np.uint32)
-        sums[:, 0] = sums[:, 1] = np.diff(np.append(begins, len(hashed)))
+        sums = np.diff(begins, append=len(hashed)).astype(np.uint64)[None]
     else:
-        sums = np.add.reduceat(stats[order], begins, axis=0) if len(begins) else stats[:0]
+        sums = np.stack([np.add.reduceat(s[order], begins) if len(begins) else s[:0] for s in stats])
     return hashed[begins], [column[order[begins]] for column in words], sums
 
 
-def packed(words: list[np.ndarray], stats: np.ndarray | None, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row for each shard: its n-grams' words and stats, ordered so that a first word is written once."""
+def packed(words: list[np.ndarray], stats: np.ndarray | None, tasks: int) -> Iterator[pa.RecordBatch]:
+    """One row for each task: its different words, then its n-grams as numbers of these words, and their stats.
+
+    The most frequent words have the lowest numbers.  The first two words make
+    one ascending number, of which only the steps are sent.
+    """
     hashed, words, sums = add_up(words, stats)
-    cuts = np.searchsorted((hashed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
-    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+    cuts = np.searchsorted(cell_of(hashed, tasks), np.arange(tasks + 1))
+    for task, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            order = np.argsort(words[0][a:b], kind="stable") + a
-            first, runs = np.unique(words[0][a:b], return_counts=True)
-            row = [
-                np.array([len(first), b - a], "<i8").tobytes() + runs.astype("<u4").tobytes(),
-                _six(first) + b"".join(_six(column[order]) for column in words[1:]),
-                np.ascontiguousarray(sums[order].T.astype("<u4")).tobytes(),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([x], pa.binary()) for x in row)], ["shard", "sizes", "words", "stats"])
-
-
-def unpacked(batches, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-grams and stats of all rows of a shard."""
-    parts = []
-    for batch in batches:
-        for sizes, words, stats in zip(*(batch.column(c).to_pylist() for c in ("sizes", "words", "stats"))):
-            distinct, n = np.frombuffer(sizes[:16], "<i8")
-            first = np.repeat(_eight(words[: 6 * distinct]), np.frombuffer(sizes[16:], "<u4"))
-            rest = [_eight(words[6 * (distinct + k * n) : 6 * (distinct + (k + 1) * n)]) for k in range(order - 1)]
-            parts.append(([first, *rest], np.frombuffer(stats, "<u4").reshape(len(STATS), n).T))
-    if not parts:
-        return [np.zeros(0, np.uint64)] * order, np.zeros((0, len(STATS)), np.uint32)
-    return [np.concatenate(c) for c in zip(*(p[0] for p in parts))], np.concatenate([p[1] for p in parts])
-
-
-def _write(name: str, hashed: np.ndarray, sums: np.ndarray, columns: list[int]) -> None:
-    """A shard: a JSON head line, the ascending hashes, then the named columns of stats."""
-    count = sums[:, 1]
+            every = np.concatenate([c[a:b] for c in words])
+            at, numbers = by_use(every)
+            numbers = numbers.reshape(len(words), b - a).astype(np.uint64)
+            lead = numbers[0] if len(words) == 1 else numbers[0] * np.uint64(len(at)) + numbers[1]
+            order = np.argsort(lead)
+            known = np.diff(every[at], prepend=np.uint64(0)) & _BITS
+            columns = [known, np.diff(lead[order], prepend=np.uint64(0)), *numbers[2:, order], *sums[:, a:b][:, order]]
+            packet = pa.array([[squeezed(c) for c in columns]], pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array([task], pa.int32()), packet], ["task", "packet"])
+
+
+def unpacked(packet: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-grams and stats of one row."""
+    known, lead, *columns = map(restored, packet)
+    known, lead = np.cumsum(known, dtype=np.uint64) & _BITS, np.cumsum(lead, dtype=np.uint64)
+    numbers = [lead] if order == 1 else [*np.divmod(lead, np.uint64(len(known))), *columns[: order - 2]]
+    return [known[c] for c in numbers], np.stack(columns[max(order - 2, 0) :])
+
+
+def _write(name: str, cells: int, hashed: np.ndarray, raw: np.ndarray, count: np.ndarray, stats: dict[str, np.ndarray]) -> None:
+    """A cell: a JSON head line, the different rows of stats, the n-grams with rare ones, the hashes, and a byte for each."""
+    rows = np.stack(list(stats.values()), axis=1)
+    at, number = by_use(keys(list(rows.T)))
+    rare = np.flatnonzero(number >= _RARE)
     head = {
         "n": len(hashed),
-        "columns": [STATS[c] for c in columns],
-        "sums": sums.sum(0, dtype=np.int64).tolist(),
-        "known": int(np.count_nonzero(sums[:, 0])),
+        "stats": list(stats),
+        "rows": len(at),
+        "rare": len(rare),
+        "occurrences": int(raw.sum()),
+        "size": int(count.sum()),
+        "known": int(np.count_nonzero(raw)),
         "counts_of_counts": [int(np.count_nonzero(count == k)) for k in (1, 2, 3, 4)] + [int(np.count_nonzero(count > 2))],
     }
+    high, low = within_cell(hashed, cells)
     with named_file(name) as out:
         out.write(json.dumps(head).ljust(1023).encode() + b"\n")
-        out.write(hashed.astype("<u8").data)
-        for c in columns:
-            out.write(np.ascontiguousarray(sums[:, c]).astype("<u4").data)
+        for values, kind in ((rows[at], "<i8"), (rare, "<u4"), (number[rare], "<u4"), (high, "<u4"), (low, "<u2"), (np.minimum(number, _RARE), "u1")):
+            out.write(np.ascontiguousarray(values.astype(kind)).data)
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
     """Count the n-grams of the column text of all rows; nulls are empty texts."""
-    shards = default_parts(docs)
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    tasks = max(default_parts(docs), -(-size // TASK_BYTES))
+    each = max(1, -(-size // (tasks * CELL_BYTES)))
+    cells = tasks * each
 
     def count(batches):
         kept, n = [], 0
@@ -150,48 +199,68 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
                 kept.append(tokens(batch.column("text"), order)[0])
                 n += len(kept[-1][0])
                 if n >= COUNTED:
-                    yield from packed([np.concatenate(c) for c in zip(*kept)], None, shards)
+                    yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks)
                     kept, n = [], 0
         if kept:
-            yield from packed([np.concatenate(c) for c in zip(*kept)], None, shards)
+            yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks)
 
     def reduce(level: int):
         def run(batches):
-            shard = TaskContext.get().partitionId()
-            hashed, words, sums = add_up(*unpacked(batches, level))
-            # The highest order is never a context, and only single words need their occurrences.
-            _write(f"{folder}/{level}-{shard}", hashed, sums, [1] if level == order > 1 else list(range(len(STATS))))
-            if level > 1:
-                count = sums[:, 1]
-                some = count > 0
-                ending, context = np.zeros((2, int(some.sum()), len(STATS)), np.uint32)
-                count = count[some]
-                ending[:, 0], ending[:, 1] = sums[some, 0], 1
-                context[:, 2], context[:, 3], context[:, 4], context[:, 5] = count, count == 1, count == 2, count > 2
-                after = [np.concatenate([a[some], b[some]]) for a, b in zip(words[1:], words[:-1])]
-                yield from packed(after, np.concatenate([ending, context]), shards)
+            packets = [packet.as_py() for batch in batches for packet in batch.column("packet")]
+            first = TaskContext.get().partitionId() * each
+            for cell in range(first, first + each):
+                parts = [([np.zeros(0, np.uint64)] * level, np.zeros((1 if level == order else len(STATS), 0), np.uint64))]
+                for packet in packets:
+                    words, sums = unpacked(packet, level)
+                    if each > 1:
+                        here = cell_of(keys(words), cells) == cell
+                        words, sums = [c[here] for c in words], sums[:, here]
+                    parts.append((words, sums))
+                words, sums = [np.concatenate(c) for c in zip(*(p[0] for p in parts))], np.concatenate([p[1] for p in parts], axis=1)
+                del parts
+                yield from stored(level, cell, *add_up(words, sums))
 
         return run
 
+    def stored(level: int, cell: int, hashed: np.ndarray, words: list[np.ndarray], sums: np.ndarray):
+        """Writes the n-grams of a cell and yields what the next lower order needs of them."""
+        raw, count = sums[0], sums[0 if level == order else 1]
+        # Only single words need their occurrences, and the highest order is never a context.
+        stats = {"raw": raw} if level == 1 else {}
+        stats |= {"count": count} | (dict(zip(STATS[2:], sums[2:])) if level < order else {})
+        _write(f"{folder}/{level}-{cell}", cells, hashed, raw, count, stats)
+        if level > 1:
+            some = count > 0
+            count, n = count[some], int(some.sum())
+            # First what each n-gram tells of its last words, then of its first ones.
+            below = np.zeros((len(STATS), 2 * n), np.uint64)
+            below[0, :n], below[1, :n] = raw[some], 1
+            below[2:, n:] = count, count == 1, count == 2, count > 2
+            after = [np.concatenate([a[some], b[some]]) for a, b in zip(words[1:], words[:-1])]
+            yield from packed(after, below, tasks)
+
     counted = docs.select("text").mapInArrow(count, _ROW)
     for level in range(order, 0, -1):
-        counted = counted.repartitionById(shards, "shard").mapInArrow(reduce(level), _ROW)
+        counted = counted.repartitionById(tasks, "task").mapInArrow(reduce(level), _ROW)
     counted.write.format("noop").mode("overwrite").save()
-    return KneserNey(folder, order, shards)
+    return KneserNey(folder, order, cells)
 
 
 class _Level:
-    """All shards of one order, memory-mapped."""
+    """All cells of one order, memory-mapped."""
 
-    def __init__(self, folder: str, level: int, shards: int):
-        self._shards, self.sums, self.known, of = [], np.zeros(len(STATS)), 0, np.zeros(5)
-        for shard in range(shards):
-            raw = mapped(f"{folder}/{level}-{shard}")
+    def __init__(self, folder: str, level: int, cells: int):
+        self._cells, self.occurrences, self.size, self.known, of = [], 0, 0, 0, np.zeros(5)
+        for cell in range(cells):
+            raw = mapped(f"{folder}/{level}-{cell}")
             head = json.loads(raw[:1024].tobytes())
-            n, at = head["n"], 1024 + 8 * head["n"]
-            columns = {c: raw[at + 4 * k * n : at + 4 * (k + 1) * n].view("<u4") for k, c in enumerate(head["columns"])}
-            self._shards.append((raw[1024:at].view("<u8"), columns))
-            self.sums, self.known, of = self.sums + head["sums"], self.known + head["known"], of + head["counts_of_counts"]
+            n, at, parts = head["n"], 1024, []
+            for size, kind in ((head["rows"] * len(head["stats"]), "<i8"), (head["rare"], "<u4"), (head["rare"], "<u4"), (n, "<u4"), (n, "<u2"), (n, "u1")):
+                parts.append(raw[at : at + size * np.dtype(kind).itemsize].view(kind))
+                at += parts[-1].nbytes
+            self._cells.append((head["stats"], parts[0].reshape(head["rows"], -1) if n else parts[0], *parts[1:]))
+            self.occurrences, self.size, self.known = self.occurrences + head["occurrences"], self.size + head["size"], self.known + head["known"]
+            of = of + head["counts_of_counts"]
         n1, n2, n3, n4, self.more = of.tolist()
         y = n1 / (n1 + 2 * n2) if n1 else 0.0
         ratio = [n2 / n1 if n1 else 0.0, n3 / n2 if n2 else 0.0, n4 / n3 if n3 else 0.0]
@@ -201,35 +270,47 @@ class _Level:
 
     def find(self, hashed: np.ndarray, columns: list[str]) -> list[np.ndarray]:
         """The stats of ascending hashes, 0 for unknown ones."""
-        out = [np.zeros(len(hashed), np.uint32) for _ in columns]
-        shards = len(self._shards)
-        cuts = np.searchsorted((hashed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
-        for (stored, stats), a, b in zip(self._shards, cuts, cuts[1:]):
-            if b > a and len(stored):
-                at = np.minimum(np.searchsorted(stored, hashed[a:b]), len(stored) - 1)
-                hit = np.flatnonzero(stored[at] == hashed[a:b])
+        out = [np.zeros(len(hashed), np.int64) for _ in columns]
+        cells = len(self._cells)
+        high, low = within_cell(hashed, cells)
+        cuts = np.searchsorted(cell_of(hashed, cells), np.arange(cells + 1))
+        for (stats, rows, rare, rare_rows, highs, lows, numbers), a, b in zip(self._cells, cuts, cuts[1:]):
+            if b > a and len(highs):
+                at = np.searchsorted(highs, high[a:b])
+                left = np.arange(b - a)
+                hits = []
+                # Nearly always one step; more where hashes of a cell share their first 32 bits.
+                while len(left := left[at[left] < len(highs)]) and len(left := left[highs[at[left]] == high[a + left]]):
+                    same = lows[at[left]] == low[a + left]
+                    hits.append(left[same])
+                    left = left[~same]
+                    at[left] += 1
+                hit = np.concatenate([np.zeros(0, int), *hits])
+                number = numbers[at[hit]].astype(np.int64)
+                beyond = np.flatnonzero(number == _RARE)
+                number[beyond] = rare_rows[np.searchsorted(rare, at[hit[beyond]])]
                 for column, values in zip(columns, out):
-                    values[a + hit] = stats[column][at[hit]]
+                    values[a + hit] = rows[number, stats.index(column)]
         return out
 
 
 @lru_cache(maxsize=1)
-def _levels(folder: str, order: int, shards: int) -> list[_Level]:
+def _levels(folder: str, order: int, cells: int) -> list[_Level]:
     """The worker's mapped model, kept between tasks; first the single words."""
-    return [_Level(folder, level, shards) for level in range(1, order + 1)]
+    return [_Level(folder, level, cells) for level in range(1, order + 1)]
 
 
 class KneserNey:
     """A counted model in the session's shared folder."""
 
-    def __init__(self, folder: str, order: int, shards: int):
-        self.folder, self.order, self.shards = folder, order, shards
+    def __init__(self, folder: str, order: int, cells: int):
+        self.folder, self.order, self.cells = folder, order, cells
 
     def score_tokens(self, texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """For each token: log10 of its probability, its occurrences in training; first token numbers."""
-        levels = _levels(self.folder, self.order, self.shards)
+        levels = _levels(self.folder, self.order, self.cells)
         words, first = tokens(texts, self.order)
-        single, size = levels[0], levels[0].sums[1]
+        single, size = levels[0], levels[0].size
         chance = context = raw = None
         for k, level in enumerate(levels, 1):
             hashed, back = np.unique(keys(words[self.order - k :]), return_inverse=True)
@@ -245,7 +326,7 @@ class KneserNey:
                 left = level.discounts[1] * ones + level.discounts[2] * twos + level.discounts[3] * more
                 discounted = count - level.discounts[np.minimum(count, 3)]
                 chance = np.where(total > 0, (discounted + left * chance) / np.maximum(total, 1), chance)
-        base = np.log10((raw + 1.0) / (single.sums[0] + single.known + 1))
+        base = np.log10((raw + 1.0) / (single.occurrences + single.known + 1))
         return {"score": np.log10(chance), "base_score": base, "known": raw > 0}, first
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -266,7 +347,7 @@ class KneserNey:
                     found, first = self.score_tokens(batch.column("text"))
                     n = np.diff(first)
                     known, base, score = (np.add.reduceat(found[c], first[:-1], dtype=float) for c in ("known", "base_score", "score"))
-                    size = int(_levels(self.folder, self.order, self.shards)[0].sums[0])
+                    size = int(_levels(self.folder, self.order, self.cells)[0].occurrences)
                     values = [n, known.astype(np.int64), np.full(len(n), size), base, score, 10 ** (-score / n)]
                     yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + list(map(pa.array, values)), schema.names)
 

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -76,6 +77,54 @@ def test_language_model_counts_and_gain(spark, documents, tmp_path):
     assert score > 0.95 * base
 
 
+def kneser_ney(texts, text, order):
+    """log10 of each token's probability by interpolated modified Kneser-Ney, counted in plain dictionaries."""
+
+    def padded(t):
+        return ["<s>"] * (order - 1) + words(t) + ["</s>"]
+
+    counts = {order: collections.Counter()}
+    for tokens in map(padded, texts):
+        counts[order].update(tuple(tokens[i - order + 1 : i + 1]) for i in range(order - 1, len(tokens)))
+    for k in range(order - 1, 0, -1):
+        counts[k] = collections.Counter(gram[1:] for gram in counts[k + 1])
+
+    def discount(k, count):
+        n = [sum(c == i for c in counts[k].values()) for i in range(5)]
+        i = min(count, 3)
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        return min(max(i - (i + 1) * y * (n[i + 1] / n[i] if n[i] else 0), 0.1), i - 0.1) if i else 0
+
+    def chance(gram):
+        k = len(gram)
+        if not k:
+            return 1 / (len(counts[1]) + 1)
+        follow = [c for g, c in counts[k].items() if g[:-1] == gram[:-1]]
+        if not follow:
+            return chance(gram[1:])
+        count = counts[k][gram]
+        return (count - discount(k, count) + sum(discount(k, c) for c in follow) * chance(gram[1:])) / sum(follow)
+
+    tokens = padded(text)
+    return [math.log10(chance(tuple(tokens[i - order + 1 : i + 1]))) for i in range(order - 1, len(tokens))]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_direct_computation(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(language_model, "CELL_BYTES", 100)
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randint(0, 12))) for _ in range(60)] + ["h " * 700, "g h " * 300, "A b"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), str(tmp_path), order)
+    for text in ["", "a b c", "h h h h", "g h g h", "new h g", "a new b", *texts[:10]]:
+        assert list(model.score_tokens(pa.array([text]))[0]["score"]) == pytest.approx(kneser_ney(texts, text, order))
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 256, 0], [1 << 47, 3], [(1 << 64) - 1]])
+def test_squeezed_numbers_return(numbers):
+    numbers = np.array(numbers, np.uint64)
+    assert (language_model.restored(language_model.squeezed(numbers)) == numbers).all()
+
+
 def test_words_further_back_count(spark, tmp_path):
     texts = ["x b c", "y b d"] * 5
     model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path))
