@@ -9,14 +9,14 @@ that of the branch above it by more than chance is merged into it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattix.llm.tables import store
 from lattix.session import table_path
 
-#: Path segments that make a template; whatever follows them is one more wildcard.
-DEPTH = 3
 #: A segment is variable if its node has so many children, with so few pages each.
 MANY_CHILDREN, PAGES_EACH = 20, 4
 #: Standard errors by which a branch has to differ from the one above to stand alone.
@@ -58,56 +58,55 @@ def rule_of(host: Column, path: Column, rules=RULES) -> Column:
     return fits if fits is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _levels() -> list[str]:
-    return [f"_level{k}" for k in range(1, DEPTH + 1)]
-
-
-def with_levels(pages: DataFrame) -> DataFrame:
-    """Adds the path's first segments, digits as wildcards; the last one tells of any more."""
-    parts = F.split(F.regexp_replace("path", "[0-9]+", "*"), "/")
-    levels = {f"_level{k}": F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(1, DEPTH + 1)}
-    more = F.when(F.size(parts) > DEPTH + 1, F.lit("/**")).otherwise(F.lit(""))
-    levels[_levels()[-1]] = F.concat(levels[_levels()[-1]], more)
-    return pages.withColumns(levels)
+def shape_of(path: Column) -> Column:
+    """The path with runs of digits as wildcards."""
+    return F.regexp_replace(path, "[0-9]+", "*")
 
 
 def template_tree(pages: DataFrame) -> DataFrame:
-    """Each template of a host, with ``good`` and ``labelled`` pages of the branch it is judged by.
+    """Each path shape of a host, its template, and ``good`` and ``labelled`` pages of the branch it is judged by.
 
-    ``pages`` has host, path and ``good`` (1, 0, or null if not labelled).
+    ``pages`` has host, path and ``good`` (1, 0, or null if not labelled).  The
+    tree grows by a level at a time, down to where a branch has one shape left.
     """
-    levels = _levels()
-    sums = [F.sum(c).alias(c) for c in ("_pages", "labelled", "good")]
-    counted = with_levels(pages).withColumns({"_pages": F.lit(1), "labelled": F.col("good").isNotNull().cast("int")})
-    # One row for each path shape: small enough to be read again at every level.
-    tree = store(counted.groupBy("host", *levels).agg(*sums), "url_tree")
-    for k, level in enumerate(levels):
-        tree = tree.withColumn(f"_own{k}", F.col(level))
-        above = ["host", *levels[:k]]
-        children = tree.groupBy(*above, level).agg(F.sum("_pages").alias("_n"))
-        wide = children.groupBy(*above).agg(F.count("*").alias("_children"), F.sum("_n").alias("_n"))
-        wide = wide.filter((F.col("_children") >= MANY_CHILDREN) & (F.col("_n") < PAGES_EACH * F.col("_children")))
-        tree = tree.join(wide.select(*above, F.lit("*").alias("_wild")), above, "left")
-        tree = tree.withColumn(level, F.coalesce("_wild", level)).drop("_wild")
-    tree = store(tree, "url_templates")
-    judged = tree.withColumns({"_good": F.lit(0), "_labelled": F.lit(0)})
-    for k in range(DEPTH + 1):
-        node = ["host", *levels[:k]]
-        branch = tree.groupBy(*node).agg(F.sum("good").alias("_g"), F.sum("labelled").alias("_l"))
-        above, own = F.try_divide(F.col("_good"), F.col("_labelled")), F.try_divide(F.col("_g"), F.col("_l"))
-        error = F.sqrt(F.try_divide(F.greatest(above * (1 - above), F.lit(0.01)), F.col("_l")))
-        alone = (F.col("_labelled") == 0) | (F.abs(own - above) > DISTINCT * error)
-        alone = F.coalesce(alone & (F.col("_l") > 0), F.lit(False))
-        judged = judged.join(branch, node).withColumns(
-            {"_good": F.when(alone, F.col("_g")).otherwise(F.col("_good")), "_labelled": F.when(alone, F.col("_l")).otherwise(F.col("_labelled"))}
-        ).drop("_g", "_l")
-    return judged.select(
-        "host",
-        *[F.col(f"_own{k}").alias(level) for k, level in enumerate(levels)],
-        F.concat_ws("/", F.lit(""), *levels).alias("template"),
-        F.col("_good").alias("good"),
-        F.col("_labelled").alias("labelled"),
+    shapes = pages.groupBy("host", shape_of(F.col("path")).alias("shape")).agg(
+        F.count("*").alias("_pages"), F.coalesce(F.sum("good"), F.lit(0)).alias("_own_good"), F.count("good").alias("_own_labelled")
+    )
+    tree = shapes.withColumns({"template": F.lit(""), "good": F.lit(0).cast("bigint"), "labelled": F.lit(0).cast("bigint")})
+    segments, finished, level = F.split("shape", "/"), [], 1
+    while True:
+        judged = store(_judged(tree).withColumn("_last", (F.col("_shapes") == 1) | (F.size(segments) <= level)), "url_tree")
+        rest = F.slice(segments, level + 1, F.greatest(F.size(segments) - level, F.lit(0)))
+        whole = F.concat_ws("/", F.array_insert(rest, 1, F.col("template")))
+        finished.append(judged.filter("_last").select("host", "shape", whole.alias("template"), "good", "labelled"))
+        tree = judged.filter("NOT _last").drop("_last", "_shapes")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionAll, finished)
+        tree = _one_level_down(tree, F.get(segments, F.lit(level)))
+        level += 1
+
+
+def _judged(tree: DataFrame) -> DataFrame:
+    """Judges each branch by its own pages if they differ from those above by more than chance."""
+    branches = tree.groupBy("host", "template").agg(
+        F.count("*").alias("_shapes"), F.sum("_own_good").alias("_g"), F.sum("_own_labelled").alias("_l")
     )
+    above, own = F.try_divide("good", "labelled"), F.try_divide("_g", "_l")
+    error = F.sqrt(F.try_divide(F.greatest(above * (1 - above), F.lit(0.01)), F.col("_l")))
+    alone = (F.col("labelled") == 0) | (F.abs(own - above) > DISTINCT * error)
+    alone = F.coalesce(alone & (F.col("_l") > 0), F.lit(False))
+    chosen = {"good": F.when(alone, F.col("_g")).otherwise(F.col("good")), "labelled": F.when(alone, F.col("_l")).otherwise(F.col("labelled"))}
+    return tree.join(branches, ["host", "template"]).withColumns(chosen).drop("_g", "_l")
+
+
+def _one_level_down(tree: DataFrame, segment: Column) -> DataFrame:
+    """Adds the next segment to each template, as a wildcard where it is variable."""
+    tree = tree.withColumn("_segment", segment)
+    children = tree.groupBy("host", "template", "_segment").agg(F.sum("_pages").alias("_n"))
+    wide = children.groupBy("host", "template").agg(F.count("*").alias("_children"), F.sum("_n").alias("_n"))
+    wide = wide.filter((F.col("_children") >= MANY_CHILDREN) & (F.col("_n") < PAGES_EACH * F.col("_children")))
+    tree = tree.join(wide.select("host", "template", F.lit("*").alias("_wild")), ["host", "template"], "left")
+    return tree.withColumn("template", F.concat_ws("/", "template", F.coalesce("_wild", "_segment"))).drop("_wild", "_segment")
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -123,9 +122,9 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     share = pages.agg(F.coalesce(F.avg("good"), F.lit(1.0)).alias("_share"))
     tree = tree.join(F.broadcast(share))
     purity = (F.coalesce("good", F.lit(0)) + PRIOR * F.col("_share")) / (F.col("labelled") + PRIOR)
-    rejected = tree.filter(purity < PURITY).select("host", *_levels(), F.lit("block").alias("_judged"))
+    rejected = tree.filter(purity < PURITY).select("host", "shape", F.lit("block").alias("_judged"))
     found = rule_of(F.col("host"), F.col("path"), rules)
-    judged = with_levels(pages).join(rejected, ["host", *_levels()], "left").withColumn("_rule", found)
+    judged = pages.withColumn("shape", shape_of(F.col("path"))).join(rejected, ["host", "shape"], "left").withColumn("_rule", found)
     return judged.select(
         "page_id",
         "host",
@@ -145,7 +144,9 @@ def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     good = F.when(F.col("quality").isNull() & F.col("toxic").isNull(), None).otherwise(
         (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     )
-    labels = labels.groupBy(F.col("doc_id").alias("_doc")).agg(F.min(good.cast("int")).alias("good"))
+    labels = labels.filter("doc_id >= 0").groupBy(F.col("doc_id").alias("_doc")).agg(F.min(good.cast("int")).alias("good"))
     pages = spark.read.parquet(table_path(sf_dir, "pages")).select("page_id", "url")
     number = F.expr("try_cast(nullif(regexp_extract(url, '://[^?#]*/([0-9]+)', 1), '') as bigint)")
-    return judge_urls(pages.withColumn("_doc", number).join(labels, "_doc", "left"))
+    # Urls without a number find no label; negative numbers spread them over the join's tasks.
+    none = -1 - F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40))
+    return judge_urls(pages.withColumn("_doc", F.coalesce(number, none)).join(labels, "_doc", "left"))

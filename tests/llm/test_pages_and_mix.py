@@ -72,6 +72,14 @@ def test_rules_and_templates(spark):
     assert {r.template for r in tree.filter("host = 'u.x'").collect()} == {"/user/*/p", "/spam/*/p"}
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    deep = "/s" * 900
+    rows = [(i, f"http://h.x/a/b/c/d/{'good' if i % 2 else 'bad'}/{i}/z", i % 2) for i in range(200)]
+    rows += [(1000 + i, f"http://long.x{deep}", 0) for i in range(60)] + [(2000 + i, f"http://long.x/t{i % 3}", 1) for i in range(60)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int")).collect()
+    assert {r.page_id: r.verdict for r in found} == {k: "allow" if good else "block" for k, _, good in rows}
+
+
 def _ideal(blocks, shares, turn):
     """Blocks that an ideal mix has read of each source after ``turn`` blocks in all."""
     time = read = Fraction(0)
