@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lattix.operators.mining import expand_to_ancestors
-from lattix.operators.model import qcol, sql_name
+from lattix.operators.model import MATCHED, Q, RUN, S, qcol, sql_name
 
 #: Features expanded in one step.
 STEP = 3
@@ -86,3 +86,25 @@ def matching_patterns(rows: DataFrame, patterns: DataFrame, features: Sequence[s
     ]
     on = reduce(lambda x, y: x & y, equal, F.col("r._set") == F.col("p._set"))
     return asked.join(keyed.alias("p"), on).select("r.*", "p.pattern").drop("_set")
+
+
+def estimate_by_tables(rows: DataFrame, patterns: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every row under every saved table, however many tables and patterns there are.
+
+    ``patterns`` has ``_run`` (the table), ``id``, the features and ``w``.  Adds
+    ``_run``, ``_matched`` (ids of the matching patterns, ascending), ``_s`` (the
+    sum of their weights) and ``_q`` (the estimate).  Rows of equal features are
+    looked up once.
+    """
+    names = [qcol(f) for f in features]
+    patterns = patterns.select(RUN, "id", *names, "w", F.lit(True).alias("_stored"))
+    # A row that matches nothing in a table meets this empty pattern, so it is estimated too.
+    nothing = patterns.select(RUN).distinct().select(
+        RUN, *[F.lit(None).cast(f.dataType).alias(f.name) for f in patterns.schema.fields[1:-1]], F.lit(False).alias("_stored")
+    )
+    found = matching_patterns(rows.select(*names).distinct(), patterns.unionByName(nothing), features)
+    stored = F.collect_list(F.when(F.col("pattern._stored"), F.struct("pattern.id", "pattern.w")))
+    found = found.groupBy(*names, F.col(f"pattern.{RUN}").alias(RUN)).agg(F.array_sort(stored).alias("_all"))
+    s = F.aggregate("_all", F.lit(0.0), lambda total, p: total + p["w"])
+    found = found.select(*names, RUN, F.col("_all.id").alias(MATCHED), s.alias(S)).withColumn(Q, 1.0 / (1.0 + F.pow(F.lit(2.0), -F.col(S))))
+    return rows.alias("r").join(found.alias("e"), same_values("r", "e", features)).select("r.*", *[f"e.{c}" for c in (RUN, MATCHED, S, Q)])

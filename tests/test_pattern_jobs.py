@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from lattix.operators.frequent import closed_only, frequent_patterns, matching_patterns
+from lattix.operators.frequent import estimate_by_tables, closed_only, frequent_patterns, matching_patterns
 from lattix.plans.pattern_jobs import closed_patterns, riskiest_known_pattern, significant_patterns
 from lattix.schema import FEATURES
 
@@ -101,3 +101,19 @@ def test_no_rows_and_no_patterns(spark):
     frequent = frequent_patterns(cells, ["a", "b"], 1)
     assert closed_only(frequent, ["a", "b"]).count() == 0
     assert matching_patterns(cells, frequent, ["a", "b"]).count() == 0
+
+
+def test_estimates_under_a_million_patterns(spark):
+    """Each row is estimated under each table, also where none of a table's patterns match it."""
+    many = spark.range(1_000_000).selectExpr("1 _run", "CAST(id AS INT) id", "CAST(id AS INT) a", "CAST(NULL AS STRING) b", "0.5D w")
+    more = spark.createDataFrame([(1, 2_000_000, None, None, 1.0), (2, 7, 3, "x", -1100.0), (2, 5, 3, None, 2.0)], "_run int, id int, a int, b string, w double")
+    rows = spark.createDataFrame([(1, 3, "x"), (2, 3, "x"), (3, None, ""), (4, 5, None)], "id int, a int, b string")
+    found = estimate_by_tables(rows, many.union(more), ["a", "b"])
+    assert {(r.id, r._run): (r._matched, r._s, r._q) for r in found.collect()} == {
+        **{(i, 1): ([3, 2_000_000], 1.5, 1 / (1 + 2**-1.5)) for i in (1, 2)},
+        **{(i, 2): ([5, 7], -1098.0, 0.0) for i in (1, 2)},
+        (3, 1): ([2_000_000], 1.0, 1 / 1.5),
+        (4, 1): ([5, 2_000_000], 1.5, 1 / (1 + 2**-1.5)),
+        (3, 2): ([], 0.0, 0.5),
+        (4, 2): ([], 0.0, 0.5),
+    }
