@@ -24,28 +24,29 @@ def _book_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _estimated_frames(spark: SparkSession, sf_dir: str, frames: DataFrame) -> DataFrame:
+def _estimated(spark: SparkSession, sf_dir: str, rows: DataFrame) -> DataFrame:
+    """Frames or their cells under every book."""
     books = tables.books(spark, sf_dir)
     patterns = books.select(F.col(BOOK).alias(RUN), F.col("pattern_no").alias("id"), *FEATURES, F.col("weight").alias("w"))
-    return estimate_by_tables(frames, patterns, FEATURES)
+    return estimate_by_tables(rows, patterns, FEATURES)
 
 
 def _estimated_cells(spark: SparkSession, sf_dir: str, keys=(), cells: DataFrame | None = None):
     cells = cells if cells is not None else frame_cells(spark, sf_dir, keys)
-    return estimate_every_run(cells, saved_tables(spark, sf_dir), frame_fields(spark, sf_dir))
+    return _estimated(spark, sf_dir, cells)
 
 
 def pattern_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(frame row, book, pattern) for every pattern a delivered row matches."""
     frames = tables.frames(spark, sf_dir).select("id", *FEATURES)
-    est = _estimated_frames(spark, sf_dir, frames)
+    est = _estimated(spark, sf_dir, frames)
     return est.select("id", F.col(RUN).alias(BOOK), F.explode(F.col(MATCHED)).alias("pattern_no"))
 
 
 def estimate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered row's estimate under every book."""
     frames = tables.frames(spark, sf_dir).select("id", *FEATURES)
-    est = _estimated_frames(spark, sf_dir, frames)
+    est = _estimated(spark, sf_dir, frames)
     return est.select(
         "id",
         F.col(RUN).alias(BOOK),
@@ -137,7 +138,7 @@ def divergence_by_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def worst_explained_rows(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
     """Per book, the valid rows with the largest loss (ties by smaller id)."""
     frames = tables.frames(spark, sf_dir).where(F.col("target").isin(0, 1)).select("id", *FEATURES, "target")
-    est = row_losses(_estimated_frames(spark, sf_dir, frames))
+    est = row_losses(_estimated(spark, sf_dir, frames))
     w = Window.partitionBy(RUN).orderBy(F.col("loss").desc(), F.col("id").asc())
     ranked = est.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
