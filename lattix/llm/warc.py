@@ -101,16 +101,18 @@ class _Source:
     """A file's bytes from a position on, read block by block."""
 
     def __init__(self, file, at: int):
-        self._file, self.at, self._held = file, at, b""
+        self._file, self.at, self._held = file, at, bytearray()
         file.seek(at)
 
-    def peek(self, n: int) -> bytes:
-        while len(self._held) < n and (more := self._file.read(_BLOCK)):
+    def peek(self, n: int, ahead: int = 0) -> bytes:
+        """The ``n`` bytes that follow the next ``ahead`` ones, fewer at the file's end."""
+        while len(self._held) < ahead + n and (more := self._file.read(_BLOCK)):
             self._held += more
-        return self._held[:n]
+        return bytes(self._held[ahead : ahead + n])
 
     def skip(self, n: int) -> None:
-        self._held, self.at = self._held[n:], self.at + n
+        del self._held[:n]
+        self.at += n
 
     def find(self, end: int) -> bool:
         """Go on to the next gzip magic number that starts before ``end``."""
@@ -130,7 +132,7 @@ class _Source:
         decoder, parts, used, first = zlib.decompressobj(31), [], 0, True
         try:
             while not decoder.eof:
-                block = self.peek(used + _BLOCK)[used:]
+                block = self.peek(_BLOCK, used)
                 if not block:
                     return None
                 parts.append(decoder.decompress(block))
@@ -140,7 +142,7 @@ class _Source:
                 first = first and len(parts[0]) < 5
         except zlib.error:
             return None
-        after = self.peek(used + len(_MAGIC))[used:]
+        after = self.peek(len(_MAGIC), used)
         record = b"".join(parts)
         return (record, used) if record.startswith(b"WARC/") and after in (b"", _MAGIC) else None
 
