@@ -1,8 +1,9 @@
 """Patterns with enough support: listing them, reducing them, matching rows to very many.
 
-Listing expands a few features at a time and groups again in between.  A
-pattern only loses rows by more constants, so what falls below the least support
-is dropped before the next features are expanded.
+A pattern only loses rows by more constants, so what falls below the least
+support is dropped before more features are expanded.  Patterns that fix the first
+feature, which has most values, are listed apart from the others: each value's
+rows are few, and the cells without that feature are few.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lattix.operators.mining import expand_to_ancestors
 from lattix.operators.model import MATCHED, Q, RUN, S, qcol, sql_name
+from lattix.session import persist
 
 #: Features expanded in one step.
 STEP = 3
@@ -26,40 +28,78 @@ def same_values(left: str, right: str, features: Sequence[str]) -> Column:
     return reduce(lambda x, y: x & y, pairs)
 
 
-def frequent_patterns(cells: DataFrame, features: Sequence[str], least: int) -> DataFrame:
+def frequent_patterns(cells: DataFrame, features: Sequence[str], least: int, implied: bool = True) -> DataFrame:
     """Every pattern that matches at least ``least`` rows, with ``support`` and ``positives``.
 
-    ``cells`` holds the features, ``rows`` and ``positives``.  Features with many
-    values are best named first: they thin out the patterns soonest.
+    ``cells`` holds the features, ``rows`` and ``positives``.  The feature with most
+    values is best named first.  Without ``implied``, patterns that fix it
+    are left out if they lack a constant that all rows of its value share; such
+    patterns are never closed.
     """
+    first, *others = features
     names = [qcol(f) for f in features]
     table = cells.select(*names, "rows", "positives")
-    for at in range(0, len(features), STEP):
-        part, done = features[at : at + STEP], features[: at + STEP]
-        others = [f for f in features if f not in part]
-        table = expand_to_ancestors(table, part, [*others, "rows", "positives"])
-        table = table.groupBy(*names).agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-        if len(done) < len(features):
-            often = table.groupBy(*[qcol(f) for f in done]).agg(F.sum("rows").alias("n")).where(F.col("n") >= least)
+    fixed = _patterns_of_each_value(table, first, others, least, implied)
+    # Over the other features, cells of all values of the first one fall together: few, and read several times.
+    sums = [F.sum("rows").alias("rows"), F.sum("positives").alias("positives")]
+    table = persist(table.groupBy(*map(qcol, others)).agg(*sums))
+    for at in range(0, len(others), STEP):
+        part, done = others[at : at + STEP], others[: at + STEP]
+        table = expand_to_ancestors(table, part, [*[f for f in others if f not in part], "rows", "positives"])
+        table = table.groupBy(*map(qcol, others)).agg(*sums)
+        if len(done) < len(others):
+            often = table.groupBy(*map(qcol, done)).agg(F.sum("rows").alias("n")).where(F.col("n") >= least)
             table = table.alias("t").join(often.alias("o"), same_values("t", "o", done), "left_semi")
-    return table.where(F.col("rows") >= least).select(*names, F.col("rows").alias("support"), "positives")
+    free = table.where(F.col("rows") >= least).withColumn(first, F.lit(None).cast(cells.schema[first].dataType))
+    return fixed.unionByName(free).select(*names, F.col("rows").alias("support"), "positives")
+
+
+def _patterns_of_each_value(table: DataFrame, first: str, others: Sequence[str], least: int, implied: bool) -> DataFrame:
+    """The patterns that fix ``first``.
+
+    The cells are dealt once by its value; all counts after that stay in their task.
+    A value that is rare among the rows of its group stands in no frequent pattern, so it
+    is dropped before the patterns are listed.
+    """
+
+    def rows_with(*also: str) -> Column:
+        return F.sum("rows").over(Window.partitionBy(qcol(first), *map(qcol, also)))
+
+    dealt = table.where(qcol(first).isNotNull()).repartition(qcol(first))
+    counted = dealt.withColumn("_rows", rows_with()).where(F.col("_rows") >= least)
+    counted = counted.select("*", *[rows_with(f).alias(f"_rows_{n}") for n, f in enumerate(others)])
+    shared = [F.when(qcol(f).isNotNull() & (F.col(f"_rows_{n}") == F.col("_rows")), F.lit(1 << n)).otherwise(0) for n, f in enumerate(others)]
+    kept = [F.when(F.col(f"_rows_{n}") >= least, qcol(f)).alias(f) for n, f in enumerate(others)]
+    cells = counted.select(qcol(first), *kept, "rows", "positives", reduce(lambda x, y: x + y, shared, F.lit(0)).cast("bigint").alias("_shared"))
+    sums = [F.sum("rows").alias("rows"), F.sum("positives").alias("positives")]
+    cells = cells.groupBy(qcol(first), *map(qcol, others), "_shared").agg(*sums)
+    patterns = expand_to_ancestors(cells, others, [first, "rows", "positives", "_shared"]) if others else cells
+    if not implied and others:
+        patterns = patterns.where(constant_set(others).bitwiseAND(F.col("_shared")) == F.col("_shared"))
+    return patterns.groupBy(qcol(first), *map(qcol, others)).agg(*sums).where(F.col("rows") >= least)
 
 
 def closed_only(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
     """The patterns to which no constant can be added without losing rows.
 
-    ``patterns`` are all those of some least support.  A pattern that matches the same rows
+    ``patterns`` are all those of some least support, or those of them that ``frequent_patterns``
+    lists without the implied ones.  A pattern that matches the same rows
     as one with a constant more has the same support, so that one is among them too.
     """
     number = range(len(features))
-    dropped = F.explode(F.array_compact(F.array(*[F.when(qcol(f).isNotNull(), F.lit(n)) for n, f in zip(number, features)])))
-    wider = patterns.select(*[qcol(f) for f in features], "support", dropped.alias("_dropped")).select(
-        *[F.when(F.col("_dropped") != n, qcol(f)).alias(f) for n, f in zip(number, features)], F.col("support").alias("_support")
+    # Each pattern meets those that have one constant more; -1 stands for the pattern itself.
+    dropped = F.explode(F.array_compact(F.array(F.lit(-1), *[F.when(qcol(f).isNotNull(), F.lit(n)) for n, f in zip(number, features)])))
+    met = patterns.select(*[qcol(f) for f in features], "support", "positives", dropped.alias("_dropped"))
+    itself = F.col("_dropped") == -1
+    met = met.select(
+        *[F.when(F.col("_dropped") != n, qcol(f)).alias(f) for n, f in zip(number, features)],
+        F.when(itself, F.col("support")).alias("support"),
+        F.when(itself, F.col("positives")).alias("positives"),
+        F.when(~itself, F.col("support")).alias("_support"),
     )
     # Only the largest support of a pattern's extensions can reach its own.
-    most = wider.groupBy(*[qcol(f) for f in features]).agg(F.max("_support").alias("_support"))
-    open_ = same_values("p", "w", features) & (F.col("p.support") == F.col("w._support"))
-    return patterns.alias("p").join(most.alias("w"), open_, "left_anti")
+    most = met.groupBy(*[qcol(f) for f in features]).agg(*[F.max(c).alias(c) for c in ("support", "positives", "_support")])
+    return most.where(F.col("support") > F.coalesce("_support", F.lit(0))).drop("_support")
 
 
 def constant_set(features: Sequence[str]) -> Column:

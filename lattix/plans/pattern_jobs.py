@@ -31,7 +31,7 @@ def closed_patterns(spark: SparkSession, sf_dir: str, least: int = LEAST_SUPPORT
     features = ["home_id", *HOME_FEATURES, *FEATURES]
     homes = tables.homes(spark, sf_dir).select("home_id", *HOME_FEATURES)
     cells = feature_cells(tables.frames(spark, sf_dir), ["home_id", *FEATURES]).join(homes, "home_id", "left")
-    frequent = persist(frequent_patterns(cells, features, least))
+    frequent = frequent_patterns(cells, features, least, implied=False)
     return closed_only(frequent, features).select(*FEATURES, "home_id", *HOME_FEATURES, "support", "positives")
 
 

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import hashlib
 import math
+import re
 
 import pytest
 
@@ -96,6 +97,20 @@ def test_a_million_patterns(spark):
     assert sorted(map(tuple, found)) == [(1, 6, 1, None, None), (2, 2, 2, 2, None)]
 
 
+def test_rows_of_a_home_are_dealt_once(spark):
+    """All patterns that fix the first feature are counted where its rows lie, and give the closed ones without the implied ones."""
+    rows = [(h, h % 2 or None, str(i % 3), i % (h + 1), 1 + i % 2, i % 2) for h in range(4) for i in range(12)]
+    cells = spark.createDataFrame([*rows, (None, 1, "0", 0, 5, 2)], "home int, region int, a string, b int, rows bigint, positives bigint")
+    features = ["home", "region", "a", "b"]
+    frequent = frequent_patterns(cells, features, 5)
+    plan = frequent._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bhome#", plan)) == 1
+    few = frequent_patterns(cells, features, 5, implied=False)
+    assert few.count() < frequent.count()
+    closed = set(map(tuple, closed_only(frequent, features).collect()))
+    assert closed and closed == set(map(tuple, closed_only(few, features).collect()))
+
+
 def test_no_rows_and_no_patterns(spark):
     cells = spark.createDataFrame([], "a int, b string, rows bigint, positives bigint")
     frequent = frequent_patterns(cells, ["a", "b"], 1)
