@@ -110,16 +110,20 @@ def constant_set(features: Sequence[str]) -> Column:
 def matching_patterns(rows: DataFrame, patterns: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each row with every pattern that it matches, by equality of values, however many patterns there are.
 
-    A row is looked up once for each set of features that some pattern fixes:
-    it meets only the patterns whose constants are its own values.  The row
+    A row is looked up once for each set of features that some pattern of
+    its value of the first feature fixes: it meets only the patterns whose constants are its own values.  The row
     keeps its columns; the pattern's are in the struct ``pattern``.
     """
+    first = qcol(features[0])
     keyed = patterns.select(constant_set(features).alias("_set"), F.struct("*").alias("pattern"))
-    # As many as there are sets of features, not patterns.
-    sets = sorted(r[0] for r in keyed.select("_set").distinct().collect())
+    sets = patterns.groupBy(first.alias("_first")).agg(F.collect_set(constant_set(features)).alias("_sets"))
     own = constant_set(features)
-    tried = F.explode(F.filter(F.array(*map(F.lit, sets)).cast("array<bigint>"), lambda s: s.bitwiseAND(F.col("_own")) == s))
-    asked = rows.withColumn("_own", own).withColumn("_set", tried).drop("_own").alias("r")
+    # Sets of patterns that leave the first feature open hold for every row.
+    open_ = sets.where(F.col("_first").isNull()).select(F.col("_sets").alias("_open"))
+    asked = rows.join(sets.where(F.col("_first").isNotNull()), first == F.col("_first"), "left").join(F.broadcast(open_), how="left")
+    none = F.array().cast("array<bigint>")
+    tried = F.explode(F.filter(F.concat(F.coalesce("_sets", none), F.coalesce("_open", none)), lambda s: s.bitwiseAND(F.col("_own")) == s))
+    asked = asked.withColumn("_own", own).withColumn("_set", tried).drop("_own", "_first", "_sets", "_open").alias("r")
     equal = [
         F.when(F.col("r._set").bitwiseAND(F.lit(1 << n)) != 0, F.col(f"r.{sql_name(f)}")).eqNullSafe(F.col(f"p.pattern.{sql_name(f)}"))
         for n, f in enumerate(features)

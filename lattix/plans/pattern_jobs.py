@@ -14,9 +14,8 @@ from lattix.functions.patterns import constants
 from lattix.operators.cells import feature_cells
 from lattix.operators.frequent import closed_only, frequent_patterns, matching_patterns, same_values
 from lattix.operators.mining import expand_to_ancestors
-from lattix.operators.model import checked_broadcast
 from lattix.operators.profiles import cube, score_against_rate
-from lattix.plans.common import deduplicated_frames, frame_cells, overall, valid_frames
+from lattix.plans.common import frame_cells, overall, valid_frames
 from lattix.schema import FEATURES, HOME_FEATURES
 from lattix.session import persist
 from lattix.sources import tables
@@ -38,23 +37,29 @@ def closed_patterns(spark: SparkSession, sf_dir: str, least: int = LEAST_SUPPORT
 def riskiest_known_pattern(spark: SparkSession, sf_dir: str, since: dt.datetime = NEW_FROM, least: int = LEAST_SUPPORT) -> DataFrame:
     """For every frame from ``since`` on, the pattern of earlier frames with the highest outcome rate that it matches.
 
-    Frames of equal features are looked up once.
+    Frames of equal features are looked up once: in the patterns of their home, and, whatever
+    their home, in those that hold for all homes.
     """
     features = ["home_id", *FEATURES]
     new = F.unix_micros("slot_start") >= F.lit(int(since.timestamp() * 1_000_000))
     known = persist(frequent_patterns(feature_cells(valid_frames(spark, sf_dir).where(~new), features), features, least))
-    frames = deduplicated_frames(spark, sf_dir).where(new).select("id", *features)
-    matched = matching_patterns(frames.select(*features).distinct(), known, features)
+    frames = tables.frames(spark, sf_dir).where(new).dropDuplicates(["id"]).select("id", *features)
     place = F.struct(
         (-F.col("pattern.positives") / F.col("pattern.support")).alias("rate"),
         (-F.col("pattern.support")).alias("support"),
         constants([F.col(f"pattern.{f}") for f in features]).alias("constants"),
         *[F.col(f"pattern.{f}").alias(f) for f in features],
     )
-    best = persist(matched.groupBy(*features).agg(F.min(place).alias("best")))
-    side = checked_broadcast(best.alias("b"), best.count())
-    found = frames.alias("f").join(side, same_values("f", "b", features), "left")
-    return found.select("f.id", *[F.col(f"best.{f}").alias(f) for f in features], (-F.col("best.support")).alias("support"), (-F.col("best.rate")).alias("rate"))
+
+    def best(patterns: DataFrame, by: list[str]) -> DataFrame:
+        asked = tables.frames(spark, sf_dir).where(new).select(*by).distinct()
+        return matching_patterns(asked, patterns, by).groupBy(*by).agg(F.min(place).alias("best"))
+
+    at_home = best(known.where(F.col("home_id").isNotNull()), features)
+    anywhere = best(known.where(F.col("home_id").isNull()), FEATURES)
+    found = frames.alias("f").join(at_home.alias("h"), same_values("f", "h", features), "left").join(anywhere.alias("a"), same_values("f", "a", FEATURES), "left")
+    found = found.select("f.id", F.least("h.best", "a.best").alias("best"))
+    return found.select("id", *[F.col(f"best.{f}").alias(f) for f in features], (-F.col("best.support")).alias("support"), (-F.col("best.rate")).alias("rate"))
 
 
 def shuffle_ends(rows: DataFrame, n_rows: int, positives: int, shuffles: int) -> DataFrame:

@@ -111,6 +111,14 @@ def test_rows_of_a_home_are_dealt_once(spark):
     assert closed and closed == set(map(tuple, closed_only(few, features).collect()))
 
 
+def test_rows_meet_only_patterns_of_their_home(spark):
+    """A row is not looked up for sets of features that no pattern of its home fixes."""
+    patterns = spark.createDataFrame([(1, 1, None), (2, None, 2), (None, 3, 2)], "home int, a int, b int")
+    rows = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 3, 2), (None, 3, 2)], "home int, a int, b int")
+    found = matching_patterns(rows, patterns, ["home", "a", "b"]).select("home", "a", "b", "pattern.*").collect()
+    assert set(map(tuple, found)) == {(1, 1, 2, 1, 1, None), (2, 1, 2, 2, None, 2), (3, 3, 2, None, 3, 2), (None, 3, 2, None, 3, 2)}
+
+
 def test_no_rows_and_no_patterns(spark):
     cells = spark.createDataFrame([], "a int, b string, rows bigint, positives bigint")
     frequent = frequent_patterns(cells, ["a", "b"], 1)
