@@ -1,21 +1,18 @@
 """Feature cells of label-derived false negatives, kept current from two streams.
 
-Frames and label revisions arrive in any order.  The state of a frame is its
-cell, its prediction and its latest revision, so a batch that changes what the
-frame counts for sends out two changes: the former count taken back, and the
-new one.  Changes are summed by cell and added to the table together with the
-number of their batch, so a batch that runs again after a failure changes nothing.
+Frames and label revisions arrive in any order.  The stream's state holds each
+frame's cell, its prediction and its latest revision.  What a frame counts for is
+written down for each batch that touches it, so the next such batch can take
+the former count back and add the new one.  Changes are summed by cell and added to
+the table together with the number of their batch, so a batch that runs again after
+a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lattix.plans.ingest_jobs import ERROR_OUTCOMES_SQL
 from lattix.schema import FEATURES, FRAMES, LABELS
@@ -23,9 +20,8 @@ from lattix.session import output_dir, stream_source, table_path
 from lattix.sources.versioned import latest, write_next
 from lattix.streaming.jobs import run_to_end
 
-#: Before any frame or revision of an id has come, and the code of a prediction or label that is not 0 or 1.
-_NEVER, _UNKNOWN = -(1 << 63), -1
-_STATE = "cell string, pred int, labeled_at bigint, label_id bigint, occupied int"
+#: The code of a prediction or label that is not 0 or 1.
+_UNKNOWN = -1
 _CHANGE = "cell string, frames bigint, positives bigint"
 _CELL = T.StructType([FRAMES[f] for f in FEATURES])
 
@@ -41,45 +37,34 @@ def _flag(name: str) -> F.Column:
 
 
 def arrivals(frames: DataFrame, labels: DataFrame) -> DataFrame:
-    """Frames and revisions as one stream by frame id; a revision has no cell.
+    """Frames and revisions as one stream by frame id: each row has a ``frame`` or a ``revision``."""
+    cell = F.to_json(F.struct(*FEATURES), {"ignoreNullFields": "false"})
+    came = frames.select(F.col("id").alias("frame_id"), F.struct(cell.alias("cell"), _flag("pred").alias("pred")).alias("frame"))
+    revised = labels.select("frame_id", F.struct("labeled_at", "label_id", _flag("occupied").alias("occupied")).alias("revision"))
+    return came.unionByName(revised, allowMissingColumns=True)
+
+
+def counted_frames(both: DataFrame) -> DataFrame:
+    """Each frame with the cell it counts in, NULL if in none, and whether as a false negative."""
+    state = both.groupBy("frame_id").agg(F.max("frame").alias("frame"), F.max("revision").alias("revision"))
+    known = (F.col("frame.pred") != _UNKNOWN) & (F.col("revision.occupied") != _UNKNOWN)
+    missed = (F.col("frame.pred") == 0) & (F.col("revision.occupied") == 1)
+    return state.select("frame_id", F.when(known, F.col("frame.cell")).alias("cell"), F.when(known, missed.cast("bigint")).alias("positives"))
 
-    No column is null, so whole numbers keep all their digits on the way to Python.
+
+def changes_of_batch(spark: SparkSession, counts: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes in the cells: the former counts of its frames taken back, and the new ones.
+
+    ``counts`` is the folder that keeps what frames count for, one folder for each batch.
     """
-    cell = F.to_json(F.struct(*FEATURES), {"ignoreNullFields": "false"})
-    never = F.lit(_NEVER)
-    came = frames.select(
-        F.col("id").alias("frame_id"), cell.alias("cell"), _flag("pred").alias("pred"),
-        never.alias("labeled_at"), never.alias("label_id"), F.lit(_UNKNOWN).alias("occupied"),
-    )
-    revised = labels.select(
-        "frame_id", F.lit("").alias("cell"), F.lit(_UNKNOWN).alias("pred"),
-        F.unix_micros("labeled_at").alias("labeled_at"), "label_id", _flag("occupied").alias("occupied"),
-    )
-    return came.unionByName(revised)
-
-
-def _counted(cell: str, pred: int, occupied: int) -> tuple[str, int] | None:
-    """The cell that a frame counts in, and whether as a false negative."""
-    if not cell or _UNKNOWN in (pred, occupied):
-        return None
-    return cell, int(pred == 0 and occupied == 1)
-
-
-def follow_frame(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Bring one frame's state up to date and send what changes in the cells."""
-    cell, pred, *label = state.get if state.exists else ("", _UNKNOWN, _NEVER, _NEVER, _UNKNOWN)
-    before = _counted(cell, pred, label[2])
-    for rows in batches:
-        for new_cell, new_pred, *revision in zip(*(rows[c].tolist() for c in rows.columns if c != "frame_id")):
-            if new_cell:
-                cell, pred = new_cell, new_pred
-            else:
-                label = max(label, revision)
-    after = _counted(cell, pred, label[2])
-    state.update((cell, pred, *label))
-    if before != after:
-        changes = [(c[0], n, n * c[1]) for c, n in ((before, -1), (after, 1)) if c]
-        yield pd.DataFrame(changes, columns=["cell", "frames", "positives"])
+    batch.write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+    kept = spark.read.schema("frame_id bigint, cell string, positives bigint, batch bigint").parquet(counts)
+    now = kept.where(F.col("batch") == batch_id)
+    ids = now.select(F.col("frame_id").alias("_id"))
+    before = kept.where(F.col("batch") < batch_id).join(ids, F.col("frame_id").eqNullSafe(F.col("_id")), "left_semi")
+    before = before.groupBy("frame_id").agg(F.max(F.struct("batch", "cell", "positives")).alias("last"))
+    back = before.select("last.cell", F.lit(-1).cast("bigint").alias("frames"), (-F.col("last.positives")).alias("positives"))
+    return back.unionByName(now.select("cell", F.lit(1).cast("bigint").alias("frames"), "positives")).where(F.col("cell").isNotNull())
 
 
 def add_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id: int) -> None:
@@ -107,13 +92,11 @@ def run_labelled_cells(spark: SparkSession, frames: str, labels: str, base: str,
         return reader.parquet(stream_source(spark, path))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        add_changes(batch.sparkSession, f"{base}/cells", batch, batch_id)
+        session = batch.sparkSession
+        add_changes(session, f"{base}/cells", changes_of_batch(session, f"{base}/counts", batch, batch_id), batch_id)
 
     both = arrivals(stream(frames, FRAMES), stream(labels, LABELS))
-    changes = both.groupBy("frame_id").applyInPandasWithState(
-        follow_frame, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    run_to_end(changes, f"{base}/checkpoint", batch_fn=emit, mode="update")
+    run_to_end(counted_frames(both), f"{base}/checkpoint", batch_fn=emit, mode="update")
     table = latest(spark, f"{base}/cells")
     if table is None:
         table = spark.createDataFrame([], f"{_CHANGE}, batch bigint")

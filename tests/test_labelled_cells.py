@@ -5,7 +5,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
-from lattix.streaming.labelled_cells import STREAM_LABELLED_CELLS_SQL, add_changes, run_labelled_cells
+from lattix.streaming.labelled_cells import STREAM_LABELLED_CELLS_SQL, add_changes, changes_of_batch, counted_frames, run_labelled_cells
 from lattix.sources.versioned import latest
 
 
@@ -40,3 +40,24 @@ def test_a_repeated_batch_changes_nothing(spark):
     assert latest(spark, table).where("batch IS NULL").count() == 0
     add_changes(spark, table, changes, 2)
     assert latest(spark, table).where("batch IS NULL").count() == 0
+
+
+def test_frames_are_counted_without_python(spark):
+    """The state of millions of frames is brought up to date by Spark's own aggregation."""
+    both = spark.createDataFrame(
+        [(1, ("x", 0), None), (1, None, (5, 1, 0)), (1, None, (5, 2, 1)), (2, None, (1, 3, 1)), (3, ("y", 1), None), (3, None, (1, 4, -1))],
+        "frame_id bigint, frame struct<cell string, pred int>, revision struct<labeled_at bigint, label_id bigint, occupied int>",
+    )
+    counted = counted_frames(both)
+    assert "Python" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [(1, "x", 1), (2, None, None), (3, None, None)]
+
+
+def test_a_batch_takes_back_the_latest_count(spark):
+    counts = tempfile.mkdtemp(prefix="lattix-labelled-") + "/counts"
+    schema = "frame_id bigint, cell string, positives bigint"
+    batches = [[(1, "x", 1), (2, "x", 0)], [(1, "y", 0)], [(1, None, None)], [(1, "x", 1)]]
+    expected = [[("x", 1, 0), ("x", 1, 1)], [("x", -1, -1), ("y", 1, 0)], [("y", -1, 0)], [("x", 1, 1)]]
+    for n, (rows, changes) in enumerate(zip(batches, expected)):
+        for _ in range(2):
+            assert sorted(map(tuple, changes_of_batch(spark, counts, spark.createDataFrame(rows, schema), n).collect())) == changes
