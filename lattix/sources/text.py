@@ -60,6 +60,9 @@ def as_text(df: DataFrame) -> DataFrame:
 
 NULL_MARK = "\\N"
 
+#: Rows of one CSV file: where values span lines, one task reads a whole file.
+FILE_ROWS = 250_000
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str = NULL_MARK,
@@ -93,15 +96,16 @@ def read_csv(
     return typed.csv(path).select(*[f"`{f.name}`" for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARK) -> None:
+def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARK, file_rows: int = FILE_ROWS) -> None:
     """Write a header CSV that :func:`read_csv` reads back unchanged.
 
     NULLs are written as ``null_value`` and empty strings as empty fields;
     white space is kept, quotes inside values are doubled and values may
-    span lines.
+    span lines.  No file has more than ``file_rows`` rows, however many a task writes.
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", file_rows)
         .option("header", True)
         .option("nullValue", null_value)
         .option("escape", '"')

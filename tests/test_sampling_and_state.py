@@ -160,6 +160,18 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, data_dir):
     assert back.where(F.col("firmware") == "").count() == frames.where(F.col("firmware") == "").count()
 
 
+def test_csv_files_hold_few_rows(spark):
+    """A file whose values span lines is read by one task, so one large partition becomes several files."""
+    from lattix.sources.text import read_csv, write_csv
+
+    path = os.path.join(tempfile.mkdtemp(prefix="lattix-csv-"), "notes")
+    notes = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line\\n', id) AS note")
+    write_csv(notes, path, file_rows=300)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    back = read_csv(spark, path, notes.schema, multi_line=True)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, notes.collect()))
+
+
 def test_replayed_reservoir_equals_per_day_first_rows(spark, sf_small):
     from lattix.functions.dates import utc_date
 
