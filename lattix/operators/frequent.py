@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lattix.operators.mining import expand_to_ancestors
-from lattix.operators.model import MATCHED, Q, RUN, S, qcol, sql_name
+from lattix.operators.model import MATCHED, Q, RUN, S, checked_broadcast, qcol, sql_name
 from lattix.session import persist
 
 #: Features expanded in one step.
 STEP = 3
+#: Up to so many values of the first feature, every task gets the sets of features fixed with each.
+FEW_VALUES = 10_000
 
 
 def same_values(left: str, right: str, features: Sequence[str]) -> Column:
@@ -120,7 +122,9 @@ def matching_patterns(rows: DataFrame, patterns: DataFrame, features: Sequence[s
     own = constant_set(features)
     # Sets of patterns that leave the first feature open hold for every row.
     open_ = sets.where(F.col("_first").isNull()).select(F.col("_sets").alias("_open"))
-    asked = rows.join(sets.where(F.col("_first").isNotNull()), first == F.col("_first"), "left").join(F.broadcast(open_), how="left")
+    # A feature of few values would deal the rows to few tasks.
+    fixed = sets.where(F.col("_first").isNotNull())
+    asked = rows.join(checked_broadcast(fixed, fixed.count(), FEW_VALUES), first == F.col("_first"), "left").join(F.broadcast(open_), how="left")
     none = F.array().cast("array<bigint>")
     tried = F.explode(F.filter(F.concat(F.coalesce("_sets", none), F.coalesce("_open", none)), lambda s: s.bitwiseAND(F.col("_own")) == s))
     asked = asked.withColumn("_own", own).withColumn("_set", tried).drop("_own", "_first", "_sets", "_open").alias("r")
