@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from lattix.operators.best_pattern import best_pattern
+from lattix.operators.best_pattern import best_pattern, constant_sums
 from lattix.operators.mining import expand_to_ancestors, score_candidates, select_pattern
 from lattix.operators.model import Q, RUN, model_table, feature_fields_of
 from lattix.plans.explain import explain
@@ -61,3 +61,17 @@ def test_ancestors_of_mostly_null_rows(spark):
     assert expand_to_ancestors(row, features, ["n"]).groupBy(*features).count().count() == 8
     assert expand_to_ancestors(row, features, ["n"], max_constants=1).groupBy(*features).count().count() == 4
     assert time.time() - began < 30
+
+
+def test_constants_of_all_features_are_counted_in_one_pass(spark):
+    features = [f"f{n}" for n in range(12)]
+    cells = spark.range(50).select(*[(F.col("id") % (n + 2)).alias(f) for n, f in enumerate(features)], F.lit(1).alias("rows"), F.lit(0).alias("positives"), F.lit(0.5).alias(Q))
+    jobs = []
+    for some in (features[:1], features):
+        group = f"constants of {len(some)}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = constant_sums(cells, some)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    assert [list(part["value"]) for _, part in found.groupby("feature")] == [list(range(n + 2)) for n in range(12)]
