@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from lattix.operators import best_pattern as search
 from lattix.operators.best_pattern import best_pattern, constant_sums
 from lattix.operators.mining import expand_to_ancestors, score_candidates, select_pattern
 from lattix.operators.model import Q, RUN, model_table, feature_fields_of
@@ -75,3 +76,14 @@ def test_constants_of_all_features_are_counted_in_one_pass(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
     assert [list(part["value"]) for _, part in found.groupby("feature")] == [list(range(n + 2)) for n in range(12)]
+
+
+def test_constants_that_all_rows_share_are_not_combined(spark, monkeypatch):
+    features = [f"f{n}" for n in range(14)]
+    rows = [(*[7] * 13, n % 4, 10, 9 if n % 4 == 2 else 1, 0.3) for n in range(40)]
+    cells = spark.createDataFrame(rows, f"{', '.join(f'{f} int' for f in features)}, rows bigint, positives bigint, {Q} double")
+    asked, count = [], search.pattern_sums
+    monkeypatch.setattr(search, "pattern_sums", lambda *a: asked.append(len(a[3])) or count(*a))
+    found = best_pattern(cells, features, [dict.fromkeys(features)])
+    assert {f: found[f] for f in features if found[f] is not None} == {"f13": 2}
+    assert sum(asked) < 100
