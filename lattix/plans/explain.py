@@ -115,7 +115,7 @@ def explain(
     Rows whose outcome is not 0 or 1 are set aside (or rejected when
     ``drop_invalid`` is False).  Saved state below ``state_dir`` is taken up
     only by a run of the same input, outcome, features and settings.  With ``run_col`` one table is built per
-    value of that column, all in the same Spark jobs; with ``seed_by_run`` the
+    value of that column (of each element, if it holds arrays), all in the same Spark jobs; with ``seed_by_run`` the
     n-th value's samples are drawn with seed n (from 0).
     """
     settings = settings or Settings()

@@ -187,7 +187,9 @@ def prepare(
 ) -> Prepared:
     """Persist cells and sample reservoir of bound rows ``(id, features, p)``.
 
-    With ``run_col``, each distinct value (NULL included) is its own run.
+    With ``run_col``, each distinct value (NULL included) is its own run.  If
+    that column holds arrays, a row belongs to the run of each of their
+    elements; such rows are counted before they are repeated.
     """
     spark = bound.sparkSession
     fields = _feature_fields(bound, features)
@@ -198,9 +200,15 @@ def prepare(
         rows = bound.select(F.lit(0).cast("int").alias(RUN), *cols)
     else:
         run_field = next(f for f in bound.schema.fields if f.name == run_col)
-        # Often the result of a join: written once, narrow, and read by every step below.
-        bound = persist(bound)
-        values = [r[0] for r in bound.select(qcol(run_col)).distinct().limit(MAX_RUNS + 1).collect()]
+        shared = isinstance(run_field.dataType, T.ArrayType)
+        each = qcol(run_col)
+        if shared:
+            run_field = T.StructField(run_col, run_field.dataType.elementType)
+            each = F.explode(each).alias(run_col)
+        else:
+            # Often the result of a join: written once, narrow, and read by every step below.
+            bound = persist(bound)
+        values = [r[0] for r in bound.select(qcol(run_col)).distinct().select(each).distinct().limit(MAX_RUNS + 1).collect()]
         if len(values) > MAX_RUNS:
             raise ValueError(f"more than {MAX_RUNS} runs")
         runs = sorted(values, key=lambda v: (v is not None, v))
@@ -208,11 +216,20 @@ def prepare(
             [(i, v) for i, v in enumerate(runs)],
             T.StructType([T.StructField(RUN, T.IntegerType()), T.StructField("_value", run_field.dataType)]),
         )
-        rows = bound.join(
-            F.broadcast(mapping), qcol(run_col).eqNullSafe(F.col("_value")), "inner"
-        ).select(F.col(RUN), *cols)
+
+        def by_run(df: DataFrame, columns: Sequence) -> DataFrame:
+            own = df.select(*columns, each)
+            return own.join(F.broadcast(mapping), qcol(run_col).eqNullSafe(F.col("_value")), "inner").drop(run_col, "_value")
+
+        rows = by_run(bound, cols)
     rows = rows.withColumn("u", seeded_uniform(F.col("id"), seed))
-    cells = persist(run_cells(rows, features))
+    if run_col is not None and shared:
+        names = [qcol(f) for f in features]
+        counted = bound.groupBy(qcol(run_col), *names).agg(F.count(F.lit(1)).alias("rows"), F.sum("p").cast("long").alias("positives"))
+        totals = by_run(counted, [*names, "rows", "positives"]).groupBy(RUN, *names)
+        cells = persist(totals.agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives")))
+    else:
+        cells = persist(run_cells(rows, features))
     n_cells = cells.count()
     if n_cells == 0:
         raise ValueError("no rows with a 0/1 outcome to explain")

@@ -101,3 +101,26 @@ def test_cumulative_tables_take_any_feature_names(spark):
     table = spark.createDataFrame(rows, "id int, rows int, u int, day date, target int")
     found = explain_cumulative(table, "day", features=["rows", "u"], settings=Settings(rounds=1)).patterns
     assert found.columns[:4] == ["day", "id", "rows", "u"] and found.select("day").distinct().count() == 2
+
+
+def test_rows_of_several_tables(spark):
+    rows = [(n, n % 3, n % 2, [0, 1] if n % 5 else [1], int(n % 6 == 1)) for n in range(120)] + [(200, 1, 1, [], 1)]
+    table = spark.createDataFrame(rows, "id int, a int, b int, part array<int>, target int")
+    found, repeated = (
+        explain(t, "target", ["a", "b"], run_col="part", settings=Settings(rounds=2), seed_by_run=True).patterns.orderBy("part", "id").collect()
+        for t in (table, table.withColumn("part", F.explode("part")))
+    )
+    assert found == repeated and {r.part: r.support for r in found if r.id == 0} == {0: 96, 1: 120}
+
+
+@pytest.mark.parametrize("job", [follow_up_jobs.seed_stability])
+def test_frames_are_handed_over_once(spark, sf_small, valid, monkeypatch, job):
+    class Handed(Exception):
+        pass
+
+    def take(df, *_, **__):
+        raise Handed(df.count())
+
+    monkeypatch.setattr(follow_up_jobs, "explain", take)
+    with pytest.raises(Handed, match=f"^{valid.count()}$"):
+        job(spark, sf_small)
