@@ -42,7 +42,7 @@ def seed_stability(spark: SparkSession, sf_dir: str, seeds: int = SEEDS) -> Data
 def choose_pattern_count(spark: SparkSession, sf_dir: str, folds: int = FOLDS, most: int = MOST_PATTERNS) -> DataFrame:
     """Divergence on homes trained on and on homes left out, by the number of patterns."""
     frames = valid_frames(spark, sf_dir).select("id", *FEATURES, "target", F.pmod("home_id", F.lit(folds)).cast("int").alias("own"))
-    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("own")))
+    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("own"))
     model = explain(frames.withColumn("fold", others), "target", FEATURES, run_col="fold", settings=Settings(rounds=most - 1))
     # One table for each fold and number of patterns: folds x most in all.
     stages, train_kl = {}, {}

@@ -113,7 +113,7 @@ def test_rows_of_several_tables(spark):
     assert found == repeated and {r.part: r.support for r in found if r.id == 0} == {0: 96, 1: 120}
 
 
-@pytest.mark.parametrize("job", [follow_up_jobs.seed_stability])
+@pytest.mark.parametrize("job", [follow_up_jobs.seed_stability, follow_up_jobs.choose_pattern_count])
 def test_frames_are_handed_over_once(spark, sf_small, valid, monkeypatch, job):
     class Handed(Exception):
         pass
