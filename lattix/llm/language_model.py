@@ -1,7 +1,8 @@
 """Interpolated modified Kneser-Ney language model over words, counted in Spark.
 
 N-grams are counted highest order first.  Tasks count the n-grams of their own
-texts and send the sums, packed, to the task that an n-gram's hash names.  It
+texts and send the sums, packed, to the task that an n-gram's hash names; words
+that are common in a part of the texts go by short numbers there.  That task
 adds them up cell by cell, a cell being a small range of hashes, stores each
 cell as arrays sorted by hash, and passes on what the next lower order needs:
 in how many different n-grams each shorter one ends, and how often each context
@@ -42,6 +43,8 @@ BEGIN, END = np.uint64(0), np.uint64(1)
 #: n-grams of the highest order have only their occurrences.
 STATS = ["raw", "count", "total", "ones", "twos", "more"]
 _ROW = "task int, packet array<binary>"
+#: Bytes of text from which the common words are taken.  They only shorten what tasks send: any choice of them gives the same model.
+NAMING_BYTES = 64 << 20
 #: Bytes of text whose n-grams one task takes, and those that it adds up and stores at a time.
 TASK_BYTES, CELL_BYTES = 64 << 20, 8 << 20
 #: An n-gram's stats are stored as a byte that names a row of stats; rarer rows stand behind this mark.
@@ -134,33 +137,75 @@ def add_up(words: list[np.ndarray], stats: np.ndarray | None) -> tuple[np.ndarra
     return hashed[begins], [column[order[begins]] for column in words], sums
 
 
-def packed(words: list[np.ndarray], stats: np.ndarray | None, tasks: int) -> Iterator[pa.RecordBatch]:
-    """One row for each task: its different words, then its n-grams as numbers of these words, and their stats.
+class CommonWords:
+    """Words that all tasks know by number, the most frequent ones by the lowest."""
 
-    The most frequent words have the lowest numbers.  The first two words make
-    one ascending number, of which only the steps are sent.
+    #: A word's first bits name its place in a table; the most frequent word of a place has it.
+    _REST = np.uint64(48 - 21)
+
+    def __init__(self, words: np.ndarray):
+        place, rank = words >> self._REST, np.arange(len(words))
+        table = np.full(1 << 21, -1, np.int32)
+        table[place[::-1]] = rank[::-1]
+        self.words = words[table[place] == rank]
+        table[self.words >> self._REST] = np.arange(len(self.words))
+        self._table = table
+
+    def __reduce__(self):
+        return CommonWords, (self.words,)
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Each word's number, -1 for those that are not common."""
+        number = self._table[words >> self._REST]
+        return np.where(self.words[number] == words, number, -1)
+
+
+def common_words(texts: DataFrame, size: int) -> CommonWords:
+    """The words that occur repeatedly in about ``NAMING_BYTES`` of the texts, which have ``size`` bytes."""
+
+    def count(batches):
+        for whole in batches:
+            for batch in by_bytes(whole, ["text"]):
+                words, often = np.unique(tokens(batch.column("text"), 1)[0][0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(often)], ["word", "n"])
+
+    some = texts.select("text").sample(min(1.0, NAMING_BYTES / max(size, 1)), seed=0)
+    counted = some.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counted.where((F.col("n") > 1) & (F.col("word") > int(END))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return CommonWords(np.concatenate([[BEGIN, END], found.column("word").to_numpy().astype(np.uint64)]))
+
+
+def packed(words: list[np.ndarray], stats: np.ndarray | None, tasks: int, common: CommonWords) -> Iterator[pa.RecordBatch]:
+    """One row for each task: its words that are not common, then its n-grams as numbers of words, and their stats.
+
+    The first two words make one ascending number, of which only the steps are
+    sent.  Equal stats are sent once.
     """
     hashed, words, sums = add_up(words, stats)
     cuts = np.searchsorted(cell_of(hashed, tasks), np.arange(tasks + 1))
+    known = [common.numbers(c) for c in words]
     for task, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            every = np.concatenate([c[a:b] for c in words])
-            at, numbers = by_use(every)
+            numbers = np.concatenate([n[a:b] for n in known]).astype(np.int64)
+            other = np.flatnonzero(numbers < 0)
+            others, number = np.unique(np.concatenate([c[a:b] for c in words])[other], return_inverse=True)
+            numbers[other] = number + len(common.words)
             numbers = numbers.reshape(len(words), b - a).astype(np.uint64)
-            lead = numbers[0] if len(words) == 1 else numbers[0] * np.uint64(len(at)) + numbers[1]
+            lead = numbers[0] if len(words) == 1 else numbers[0] * np.uint64(len(common.words) + len(others)) + numbers[1]
             order = np.argsort(lead)
-            known = np.diff(every[at], prepend=np.uint64(0)) & _BITS
-            columns = [known, np.diff(lead[order], prepend=np.uint64(0)), *numbers[2:, order], *sums[:, a:b][:, order]]
+            at, kind = by_use(keys(list(sums[:, a:b])))
+            steps = [np.diff(c, prepend=np.uint64(0)) for c in (others, lead[order])]
+            columns = [*steps, *numbers[2:, order], kind[order], sums[:, a:b][:, at].ravel()]
             packet = pa.array([[squeezed(c) for c in columns]], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([pa.array([task], pa.int32()), packet], ["task", "packet"])
 
 
-def unpacked(packet: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def unpacked(packet: list[bytes], order: int, common: CommonWords) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-grams and stats of one row."""
-    known, lead, *columns = map(restored, packet)
-    known, lead = np.cumsum(known, dtype=np.uint64) & _BITS, np.cumsum(lead, dtype=np.uint64)
-    numbers = [lead] if order == 1 else [*np.divmod(lead, np.uint64(len(known))), *columns[: order - 2]]
-    return [known[c] for c in numbers], np.stack(columns[max(order - 2, 0) :])
+    others, lead, *rest, kind, sums = map(restored, packet)
+    known, lead = np.concatenate([common.words, np.cumsum(others, dtype=np.uint64)]), np.cumsum(lead, dtype=np.uint64)
+    numbers = [lead] if order == 1 else [*np.divmod(lead, np.uint64(len(known))), *rest]
+    return [known[c] for c in numbers], sums.reshape(-1, int(kind.max()) + 1)[:, kind]
 
 
 def _write(name: str, cells: int, hashed: np.ndarray, raw: np.ndarray, count: np.ndarray, stats: dict[str, np.ndarray]) -> None:
@@ -191,6 +236,7 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
     tasks = max(default_parts(docs), -(-size // TASK_BYTES))
     each = max(1, -(-size // (tasks * CELL_BYTES)))
     cells = tasks * each
+    common = common_words(docs, size)
 
     def count(batches):
         kept, n = [], 0
@@ -199,10 +245,10 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
                 kept.append(tokens(batch.column("text"), order)[0])
                 n += len(kept[-1][0])
                 if n >= COUNTED:
-                    yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks)
+                    yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks, common)
                     kept, n = [], 0
         if kept:
-            yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks)
+            yield from packed([np.concatenate(c) for c in zip(*kept)], None, tasks, common)
 
     def reduce(level: int):
         def run(batches):
@@ -211,7 +257,7 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
             for cell in range(first, first + each):
                 parts = [([np.zeros(0, np.uint64)] * level, np.zeros((1 if level == order else len(STATS), 0), np.uint64))]
                 for packet in packets:
-                    words, sums = unpacked(packet, level)
+                    words, sums = unpacked(packet, level, common)
                     if each > 1:
                         here = cell_of(keys(words), cells) == cell
                         words, sums = [c[here] for c in words], sums[:, here]
@@ -237,7 +283,7 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
             below[0, :n], below[1, :n] = raw[some], 1
             below[2:, n:] = count, count == 1, count == 2, count > 2
             after = [np.concatenate([a[some], b[some]]) for a, b in zip(words[1:], words[:-1])]
-            yield from packed(after, below, tasks)
+            yield from packed(after, below, tasks, common)
 
     counted = docs.select("text").mapInArrow(count, _ROW)
     for level in range(order, 0, -1):

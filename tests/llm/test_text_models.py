@@ -132,6 +132,22 @@ def test_words_further_back_count(spark, tmp_path):
     assert right > wrong + 0.1
 
 
+def test_packets_name_common_words_by_number():
+    rng = np.random.default_rng(3)
+    every = np.sort(rng.integers(2, 1 << 48, 3000, dtype=np.uint64))
+    words = [rng.choice(every, 5000) for _ in range(3)]
+    rows, sums = language_model.add_up(words, None)[1:]
+    size = {}
+    for known in (0, 2500):
+        common = language_model.CommonWords(np.concatenate([[language_model.BEGIN, language_model.END], every[:known]]))
+        packets = [r.column("packet")[0].as_py() for r in language_model.packed(words, None, 4, common)]
+        size[known] = sum(len(c) for p in packets for c in p)
+        parts = [language_model.unpacked(p, 3, common) for p in packets]
+        back = language_model.add_up([np.concatenate(c) for c in zip(*(w for w, _ in parts))], np.concatenate([s for _, s in parts], axis=1))
+        assert all((a == b).all() for a, b in zip(rows, back[1])) and (sums == back[2]).all()
+    assert size[2500] < 0.7 * size[0]
+
+
 def test_language_model_of_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(empty, str(tmp_path))
