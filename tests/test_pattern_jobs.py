@@ -6,10 +6,14 @@ import hashlib
 import math
 import re
 
+import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from lattix.functions.hashing import seeded_numbers, seeded_uniform
 from lattix.operators.frequent import estimate_by_tables, closed_only, frequent_patterns, matching_patterns
-from lattix.plans.pattern_jobs import closed_patterns, riskiest_known_pattern, significant_patterns
+from lattix.plans.pattern_jobs import closed_patterns, riskiest_known_pattern, shuffled_cells, significant_patterns
 from lattix.schema import FEATURES
 
 
@@ -89,6 +93,30 @@ def test_significant_patterns(spark, sf_small):
         assert values == pytest.approx(expected[p])
 
 
+def test_numbers_of_many_seeds_are_those_of_each(spark):
+    ids = [0, 7, -5, 5_000_000_000_001, 2**63 - 1, -(2**63)]
+    for seed, numbers in zip(range(8, 102), seeded_numbers(np.array(ids), range(8, 102))):
+        assert numbers.tolist() == [int(hashlib.md5(f"{seed}:{i}".encode()).hexdigest()[:8], 16) for i in ids]
+    drawn = spark.createDataFrame([(i,) for i in ids], "id long").select(seeded_uniform(F.col("id"), 101)).collect()
+    assert [r[0] * 2**32 for r in drawn] == numbers.tolist()
+
+
+@pytest.mark.parametrize("copies", [1, 400])
+def test_shuffles_give_the_outcome_to_the_first_rows(spark, copies):
+    """Also where many copies of a row lie on both sides of the last one."""
+    rows = [(i, i % 3, None, 1, 0, i % 2, "v" if i % 5 else None) for i in range(40) for _ in range(copies if i % 4 else 1)]
+    frames = spark.createDataFrame(rows, "id long, room int, mode int, light int, motion int, door int, firmware string")
+    positives, expected = len(rows) // 3, collections.defaultdict(lambda: [0] * 13)
+    for _, *values in rows:
+        expected[tuple(values)][0] += 1
+    for shuffle in range(1, 13):
+        order = sorted(rows, key=lambda r: (hashlib.md5(f"{shuffle}:{r[0]}".encode()).hexdigest()[:8], r[0]))
+        for _, *values in order[:positives]:
+            expected[tuple(values)][shuffle] += 1
+    found = shuffled_cells(frames, len(rows), positives, 12).collect()
+    assert {tuple(r)[:6]: r.counts for r in found} == expected
+
+
 def test_a_million_patterns(spark):
     """Rows are looked up by their own values, so the number of patterns hardly matters."""
     patterns = spark.range(1_000_000).selectExpr("CAST(id AS INT) a", "IF(id % 2 = 0, CAST(id % 7 AS INT), NULL) b", "CAST(NULL AS INT) c")
