@@ -49,6 +49,10 @@ NAMING_BYTES = 64 << 20
 TASK_BYTES, CELL_BYTES = 64 << 20, 8 << 20
 #: An n-gram's stats are stored as a byte that names a row of stats; rarer rows stand behind this mark.
 _RARE = 255
+#: Types of the arrays that a cell's file holds.
+_KINDS = ("<i8", "<u4", "<u4", "<u4", "<u4", "<u2", "u1")
+#: How many different first 16 bits hashes have.
+_BEGINNINGS = 1 << 16
 
 
 def keys(words: np.ndarray) -> np.ndarray:
@@ -101,9 +105,23 @@ def cell_of(hashed: np.ndarray, cells: int) -> np.ndarray:
 
 
 def within_cell(hashed: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """What tells a hash from others of its cell: 32 bits that ascend with it, and 16 more."""
+    """What tells a hash from others of its cell: 16 bits that ascend with it, and the 32 below them."""
     place = hashed * np.uint64(cells)
-    return (place >> np.uint64(32)).astype(np.uint32), (place >> np.uint64(16)).astype(np.uint16)
+    return (place >> np.uint64(48)).astype(np.uint16), (place >> np.uint64(16)).astype(np.uint32)
+
+
+def first_not_below(values: np.ndarray, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each wanted number the first place from ``begin`` on whose value is not below it, else ``end``.
+
+    The values ascend between the two, which are never the same place.
+    """
+    below, last = begin - 1, end - 1
+    step = 1 << int((end - begin).max(initial=0)).bit_length() >> 1
+    while step:
+        place = np.minimum(below + step, last)
+        below = np.where(values[place] < wanted, place, below)
+        step >>= 1
+    return below + 1
 
 
 def runs(ascending: np.ndarray) -> np.ndarray:
@@ -209,12 +227,23 @@ def unpacked(packet: list[bytes], order: int, common: CommonWords) -> tuple[list
 
 
 def _write(name: str, cells: int, hashed: np.ndarray, raw: np.ndarray, count: np.ndarray, stats: dict[str, np.ndarray]) -> None:
-    """A cell: a JSON head line, the different rows of stats, the n-grams with rare ones, the hashes, and a byte for each."""
+    """A cell: a JSON head line, the different rows of stats, the n-grams with rare ones, the hashes, and a byte for each.
+
+    The first bits that many hashes share are not repeated: a table tells where the hashes of each
+    such beginning stand.  It has all 65,536 beginnings, or if that is shorter, names those that occur.
+    """
     rows = np.stack(list(stats.values()), axis=1)
     at, number = by_use(keys(list(rows.T)))
     rare = np.flatnonzero(number >= _RARE)
+    high, low = within_cell(hashed, cells)
+    begun = np.append(runs(high), len(hashed))
+    named = high[begun[:-1]]
+    if 3 * len(named) > 2 * _BEGINNINGS:
+        begun, named = np.searchsorted(high, np.arange(_BEGINNINGS + 1)), named[:0]
     head = {
         "n": len(hashed),
+        "begun": len(begun),
+        "named": len(named),
         "stats": list(stats),
         "rows": len(at),
         "rare": len(rare),
@@ -223,10 +252,10 @@ def _write(name: str, cells: int, hashed: np.ndarray, raw: np.ndarray, count: np
         "known": int(np.count_nonzero(raw)),
         "counts_of_counts": [int(np.count_nonzero(count == k)) for k in (1, 2, 3, 4)] + [int(np.count_nonzero(count > 2))],
     }
-    high, low = within_cell(hashed, cells)
+    parts = [rows[at], rare, number[rare], begun, low, named, np.minimum(number, _RARE)]
     with named_file(name) as out:
         out.write(json.dumps(head).ljust(1023).encode() + b"\n")
-        for values, kind in ((rows[at], "<i8"), (rare, "<u4"), (number[rare], "<u4"), (high, "<u4"), (low, "<u2"), (np.minimum(number, _RARE), "u1")):
+        for values, kind in zip(parts, _KINDS):
             out.write(np.ascontiguousarray(values.astype(kind)).data)
 
 
@@ -298,10 +327,11 @@ class _Level:
     def __init__(self, folder: str, level: int, cells: int):
         self._cells, self.occurrences, self.size, self.known, of = [], 0, 0, 0, np.zeros(5)
         for cell in range(cells):
-            raw = mapped(f"{folder}/{level}-{cell}")
+            raw = np.asarray(mapped(f"{folder}/{level}-{cell}"))
             head = json.loads(raw[:1024].tobytes())
             n, at, parts = head["n"], 1024, []
-            for size, kind in ((head["rows"] * len(head["stats"]), "<i8"), (head["rare"], "<u4"), (head["rare"], "<u4"), (n, "<u4"), (n, "<u2"), (n, "u1")):
+            sizes = (head["rows"] * len(head["stats"]), head["rare"], head["rare"], head["begun"], n, head["named"], n)
+            for size, kind in zip(sizes, _KINDS):
                 parts.append(raw[at : at + size * np.dtype(kind).itemsize].view(kind))
                 at += parts[-1].nbytes
             self._cells.append((head["stats"], parts[0].reshape(head["rows"], -1) if n else parts[0], *parts[1:]))
@@ -320,21 +350,20 @@ class _Level:
         cells = len(self._cells)
         high, low = within_cell(hashed, cells)
         cuts = np.searchsorted(cell_of(hashed, cells), np.arange(cells + 1))
-        for (stats, rows, rare, rare_rows, highs, lows, numbers), a, b in zip(self._cells, cuts, cuts[1:]):
-            if b > a and len(highs):
-                at = np.searchsorted(highs, high[a:b])
-                left = np.arange(b - a)
-                hits = []
-                # Nearly always one step; more where hashes of a cell share their first 32 bits.
-                while len(left := left[at[left] < len(highs)]) and len(left := left[highs[at[left]] == high[a + left]]):
-                    same = lows[at[left]] == low[a + left]
-                    hits.append(left[same])
-                    left = left[~same]
-                    at[left] += 1
-                hit = np.concatenate([np.zeros(0, int), *hits])
-                number = numbers[at[hit]].astype(np.int64)
+        for (stats, rows, rare, rare_rows, begun, lows, named, numbers), a, b in zip(self._cells, cuts, cuts[1:]):
+            if b > a and len(lows):
+                if len(named):
+                    begin, end = (begun[np.searchsorted(named, high[a:b], side)].astype(np.int64) for side in ("left", "right"))
+                else:
+                    begin, end = (begun[high[a:b].astype(np.int64) + k].astype(np.int64) for k in (0, 1))
+                hit = np.flatnonzero(begin < end)
+                begin, end = begin[hit], end[hit]
+                at = first_not_below(lows, low[a + hit], begin, end)
+                same = np.flatnonzero((at < end) & (lows[np.minimum(at, end - 1)] == low[a + hit]))
+                hit, at = hit[same], at[same]
+                number = numbers[at].astype(np.int64)
                 beyond = np.flatnonzero(number == _RARE)
-                number[beyond] = rare_rows[np.searchsorted(rare, at[hit[beyond]])]
+                number[beyond] = rare_rows[np.searchsorted(rare, at[beyond])]
                 for column, values in zip(columns, out):
                     values[a + hit] = rows[number, stats.index(column)]
         return out

@@ -148,6 +148,20 @@ def test_packets_name_common_words_by_number():
     assert size[2500] < 0.7 * size[0]
 
 
+@pytest.mark.parametrize("n, most", [(500_000, 6), (20_000, 12)])
+def test_stored_ngrams_are_small_and_found(tmp_path, n, most):
+    hashed = np.unique(np.random.default_rng(4).integers(0, 1 << 64, n, dtype=np.uint64))
+    known, count = hashed[::2], np.arange(len(hashed[::2]), dtype=np.uint64) % np.uint64(250) + np.uint64(1)
+    known, count = np.concatenate([known, known + np.uint64(1 << 17)]), np.concatenate([count, count])
+    order = np.argsort(known)
+    known, count = known[order], count[order]
+    language_model._write(f"{tmp_path}/1-0", 1, known, count, count, {"count": count})
+    assert (tmp_path / "1-0").stat().st_size < most * len(known)
+    level = language_model._Level(str(tmp_path), 1, 1)
+    assert (level.find(known, ["count"])[0] == count.astype(np.int64)).all()
+    assert not level.find(hashed[1::2], ["count"])[0].any()
+
+
 def test_language_model_of_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(empty, str(tmp_path))
