@@ -27,6 +27,8 @@ from lattix.llm.tokens import encoder, read_tokenizer
 from lattix.session import table_path
 
 SEQUENCE_TOKENS = 1024
+#: Bytes of text encoded at once; workers keep their tokenizer beside the arrays made from them.
+ENCODED_BYTES = 2 << 20
 
 
 class OpenRooms:
@@ -111,7 +113,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int = SEQUEN
 
     def cut(batches):
         for whole in batches:
-            for batch in by_bytes(whole, ["text"]):
+            for batch in by_bytes(whole, ["text"], ENCODED_BYTES):
                 ids, starts = encoder(coded).encode(batch.column("text"), end)
                 sizes = np.diff(starts)
                 pieces = -(-sizes // capacity)

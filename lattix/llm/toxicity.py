@@ -32,6 +32,8 @@ LEAST_TEXTS, LEAST_SHARE, LEAST_ODDS = 3, 0.01, 20.0
 STEM_BYTES, NEAR_WORDS = 5, 5
 #: Scores from here on are predicted toxic.
 THRESHOLD = 0.7
+#: Bytes of text worked on at once; the arrays made from them take some twelve times as much.
+WORKED_BYTES = 2 << 20
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = (
@@ -59,7 +61,7 @@ def _features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     words, stems, first = _terms(texts)
 
     def total(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(marks)])[bounds])
+        return np.diff(np.searchsorted(np.flatnonzero(marks), bounds))
 
     hits, stem_hits = np.isin(words, lexicon), np.isin(stems, lexicon)
     you = np.concatenate([[0], np.cumsum(np.isin(words, word_hashes(pa.array([SECOND_PERSON]))[0]))])
@@ -94,7 +96,7 @@ def with_features(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
         for whole in batches:
             texts = pa.RecordBatch.from_arrays([whole.column("row").field("text")], ["text"])
             at = 0
-            for batch in by_bytes(texts, ["text"]):
+            for batch in by_bytes(texts, ["text"], WORKED_BYTES):
                 values = _features(batch.column("text"), lexicon)
                 columns = [whole.column("row").slice(at, len(batch)), *(pa.array(np.ascontiguousarray(v)) for v in values.T)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
@@ -108,7 +110,7 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
 
     def terms(batches):
         for whole in batches:
-            for batch in by_bytes(whole, ["text"]):
+            for batch in by_bytes(whole, ["text"], WORKED_BYTES):
                 words, stems, first = _terms(batch.column("text"))
                 toxic = batch.column("toxic").to_pylist()
                 for a, b, label in zip(first, first[1:], toxic):

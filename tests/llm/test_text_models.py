@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,16 @@ def test_toxicity_on_texts_not_learned_from(spark):
     assert model.score(odd.limit(0)).count() == 0
 
 
+def test_toxicity_features_take_little_memory():
+    texts = pa.array(["You zorgface! Some w0rds, and m0re of them. " * 50] * 1000)
+    toxicity._features(texts[:1], np.zeros(1, np.uint64))
+    tracemalloc.start()
+    toxicity._features(texts, np.zeros(1, np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * texts.nbytes
+
+
 @pytest.mark.parametrize("label, expected", [(0, 0.0), (1, 1.0), (None, 0.0)])
 def test_toxicity_with_one_class_or_none(spark, label, expected):
     docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
