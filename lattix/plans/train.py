@@ -14,7 +14,8 @@ number of runs, and every job works on two inputs prepared once:
   the group's size, so only about ``s + 6 sqrt(s) + 20`` rows per group are
   shuffled, and a group that came out short is recomputed exactly.  In the
   rare round where an estimate equals an outcome exactly (all keys 0, drawn
-  by id), the sample is taken from a scan of the rows instead.
+  by id), the sample is taken from a scan of the rows instead.  If most
+  rows would be kept, as with many small cells, all are.
 
 The driver keeps only the explanation tables themselves (runs x patterns)
 and, per round, the chosen patterns (one per run).
@@ -48,6 +49,8 @@ from lattix.session import persist
 # Runs are mapped to small integers on the driver; more than this many
 # independent tables in one call is a sign of a wrong run key.
 MAX_RUNS = 100_000
+#: If samples may need a larger share of the rows than this, all of them are kept for sampling.
+MOST_ROWS = 0.5
 
 @dataclass
 class Settings:
@@ -235,7 +238,13 @@ def prepare(
         raise ValueError("no rows with a 0/1 outcome to explain")
     reservoir = None
     if sample_size is not None:
-        reservoir = threshold_reservoir(rows, cells, n_cells, features, sample_size)
+        # More rows than needed give the same samples, so where cells are small nothing is sorted out.
+        n = F.col("n")
+        kept = _group_counts(cells, features, (RUN,)).agg(F.sum(F.least(n, F.lit(sample_size))) / F.sum(n)).first()[0]
+        if kept > MOST_ROWS:
+            rows = reservoir = persist(rows)
+        else:
+            reservoir = threshold_reservoir(rows, cells, n_cells, features, sample_size)
     return Prepared(cells, reservoir, fields, runs, run_field, rows=rows)
 
 
@@ -397,7 +406,9 @@ def mine_runs(prep: Prepared, states: dict[int, RunState], active: list[int], se
     model = _model(states, active)
     models = model_table(prep.cells.sparkSession, model, prep.feature_fields)
     cells = estimate_joined(_restrict(prep.cells, active, len(prep.runs)), models, len(active), prep.features)
-    if prep.groups or settings.sample_size is None and len(prep.features) > LISTED_FEATURES:
+    # On many features pairing each cell with each sample row costs more than searching their patterns.
+    searched = len(prep.features) > LISTED_FEATURES and settings.route == "auto" and len(active) == 1
+    if prep.groups or searched or settings.sample_size is None and len(prep.features) > LISTED_FEATURES:
         cells = persist(cells.select(RUN, *[qcol(f) for f in prep.features], "rows", "positives", Q))
         samples: dict[int, list[dict]] = {}
         if settings.sample_size is not None:

@@ -189,3 +189,21 @@ def test_replayed_reservoir_equals_per_day_first_rows(spark, sf_small):
     want = T._first_by_u(every_day, [F.col(c) for c in [RUN, *FEATURES, "p"]], 3)
     key = lambda df: sorted((r[RUN], r["id"]) for r in df.select(RUN, "id").collect())
     assert key(got) == key(want)
+
+
+def test_many_small_cells_are_sampled_without_sorting_rows_out(spark, monkeypatch):
+    from lattix.plans import explain as plan, train
+
+    def refused(*args, **kwargs):
+        raise AssertionError("rows of small cells were sorted out")
+
+    features = [f"f{i}" for i in range(9)]
+    rows = [(i, *[(i * 7 + i // (j + 2)) % 3 for j in range(9)], int(i % 5 == 0 or i % 3 == 1)) for i in range(400)]
+    frames = spark.createDataFrame(rows, f"id long, {', '.join(f'{f} int' for f in features)}, target int")
+    asked = {"rounds": 2, "sample_size": 10}
+    monkeypatch.setattr(train, "MOST_ROWS", 2.0)
+    sorted_out = plan.explain(frames, "target", features, settings=train.Settings(route="lca", **asked)).patterns.collect()
+    monkeypatch.undo()
+    monkeypatch.setattr(train, "threshold_reservoir", refused)
+    found = plan.explain(frames, "target", features, settings=train.Settings(**asked)).patterns.collect()
+    assert [r[: len(features) + 2] for r in found] == [r[: len(features) + 2] for r in sorted_out]
